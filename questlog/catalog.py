@@ -12,9 +12,12 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from questlog.operators import stats
+from questlog.config import fresh_work_dir
+from questlog.operators import analytics, daily, quality, reports, stats
+from questlog.plans import warehouse
 from questlog.plans.telemetry import Telemetry
 from questlog.rules import AS_CODED, CORRECTED, Rules
+from questlog.sources import lines
 from questlog.sources import rates as rate_source
 
 # Parameters of the single-key queries when none are given: the busiest country, a day in the
@@ -60,11 +63,6 @@ def clean_events_as_coded(spark: SparkSession, folder: str) -> DataFrame:
     return telemetry(spark, folder, AS_CODED, with_rates=False).clean
 
 
-def quarantine_bad_events(spark: SparkSession, folder: str) -> DataFrame:
-    """Log rows without payload, user, type or timestamp, with the reason."""
-    return telemetry(spark, folder, with_rates=False).cleaning.quarantined
-
-
 def dedup_events(spark: SparkSession, folder: str) -> DataFrame:
     """First copy of each (event_type, event_timestamp, user_id) and its number of copies."""
     deduped = telemetry(spark, folder, with_rates=False).cleaning.deduped
@@ -171,3 +169,215 @@ def user_stat_on_date(
 ) -> DataFrame:
     t = telemetry(spark, folder, with_rates=False)
     return stats.user_stat_on_date(t.user_level_stat, t.dim_gamer, user_id, date)
+
+
+# ---- daily components -----------------------------------------------------------------------
+
+
+def user_daily_logins(spark: SparkSession, folder: str) -> DataFrame:
+    return daily.user_daily_logins(telemetry(spark, folder, with_rates=False).user_days)
+
+
+def user_daily_sessions(spark: SparkSession, folder: str) -> DataFrame:
+    return daily.user_daily_sessions(telemetry(spark, folder, with_rates=False).user_days)
+
+
+def country_daily_logins(spark: SparkSession, folder: str) -> DataFrame:
+    return daily.country_daily_logins(telemetry(spark, folder, with_rates=False).user_days)
+
+
+def daily_revenue_usd(spark: SparkSession, folder: str) -> DataFrame:
+    return daily.daily_revenue_usd(telemetry(spark, folder).user_days)
+
+
+def daily_campaign_registrations(spark: SparkSession, folder: str) -> DataFrame:
+    return daily.daily_campaign_registrations(telemetry(spark, folder, with_rates=False).user_days)
+
+
+def daily_session_stats(spark: SparkSession, folder: str) -> DataFrame:
+    return daily.daily_session_stats(telemetry(spark, folder, with_rates=False).game_level_stat)
+
+
+def login_gap_days(spark: SparkSession, folder: str) -> DataFrame:
+    t = telemetry(spark, folder, with_rates=False)
+    return daily.login_gap_days(t.user_level_stat, t.user_days)
+
+
+def dataset_end_date(spark: SparkSession, folder: str) -> DataFrame:
+    return daily.dataset_end_date(telemetry(spark, folder, with_rates=False).user_days)
+
+
+def user_inactive_days(spark: SparkSession, folder: str) -> DataFrame:
+    return daily.user_inactive_days(telemetry(spark, folder, with_rates=False).user_days)
+
+
+def reconcile_facts(spark: SparkSession, folder: str) -> DataFrame:
+    t = telemetry(spark, folder)
+    return daily.reconcile_facts(t.user_level_stat, t.dim_gamer, t.game_level_stat)
+
+
+# ---- raw-log reports ------------------------------------------------------------------------
+
+
+def invalid_value_report(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.invalid_value_report(telemetry(spark, folder, with_rates=False).cleaning.complete)
+
+
+def duplicate_event_report(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.duplicate_event_report(telemetry(spark, folder, with_rates=False).cleaning.complete)
+
+
+def registration_conflicts(spark: SparkSession, folder: str) -> DataFrame:
+    c = telemetry(spark, folder, with_rates=False).cleaning
+    return reports.registration_conflicts(c.deduped, c.first_registration)
+
+
+def late_arrival_report(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.late_arrival_report(telemetry(spark, folder, with_rates=False).cleaning.flat)
+
+
+def heavy_users(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.heavy_users(telemetry(spark, folder, with_rates=False).cleaning.flat)
+
+
+def orphan_user_events(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.orphan_user_events(telemetry(spark, folder, with_rates=False).cleaning.registered)
+
+
+# ---- analytics ------------------------------------------------------------------------------
+
+
+def rolling_active_users(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.rolling_active_users(telemetry(spark, folder, with_rates=False).user_days)
+
+
+def approx_daily_active_users(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.approx_daily_active_users(telemetry(spark, folder, with_rates=False).user_days)
+
+
+def user_lifetime_value(spark: SparkSession, folder: str) -> DataFrame:
+    return telemetry(spark, folder).lifetime_value
+
+
+def top_spenders(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.top_spenders(telemetry(spark, folder).lifetime_value)
+
+
+def revenue_concentration(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.revenue_concentration(telemetry(spark, folder).lifetime_value)
+
+
+def campaign_performance(spark: SparkSession, folder: str) -> DataFrame:
+    t = telemetry(spark, folder)
+    return analytics.campaign_performance(t.players, t.user_days)
+
+
+def revenue_by_device_os(spark: SparkSession, folder: str) -> DataFrame:
+    t = telemetry(spark, folder)
+    return analytics.revenue_by_device_os(t.transactions_usd, t.players)
+
+
+def revenue_by_currency(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.revenue_by_currency(telemetry(spark, folder).transactions_usd)
+
+
+def first_purchase_latency(spark: SparkSession, folder: str) -> DataFrame:
+    t = telemetry(spark, folder, with_rates=False)
+    return analytics.first_purchase_latency(t.clean, t.players)
+
+
+def login_hour_heatmap(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.login_hour_heatmap(telemetry(spark, folder, with_rates=False).clean)
+
+
+def new_users_by_country(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.new_users_by_country(telemetry(spark, folder, with_rates=False).players)
+
+
+def daily_kpis(spark: SparkSession, folder: str) -> DataFrame:
+    return telemetry(spark, folder).daily_kpis
+
+
+def daily_kpi_anomalies(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.daily_kpi_anomalies(telemetry(spark, folder).daily_kpis)
+
+
+def retention_cohorts(spark: SparkSession, folder: str) -> DataFrame:
+    t = telemetry(spark, folder, with_rates=False)
+    return analytics.retention_cohorts(t.user_days, t.players)
+
+
+def churned_users(spark: SparkSession, folder: str) -> DataFrame:
+    t = telemetry(spark, folder, with_rates=False)
+    return analytics.churned_users(daily.user_inactive_days(t.user_days), t.dim_gamer)
+
+
+def user_sessions(spark: SparkSession, folder: str) -> DataFrame:
+    return telemetry(spark, folder).user_sessions
+
+
+def session_length_percentiles(spark: SparkSession, folder: str) -> DataFrame:
+    t = telemetry(spark, folder)
+    return analytics.session_length_percentiles(t.user_sessions, t.dim_gamer)
+
+
+def approx_session_length_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    t = telemetry(spark, folder)
+    return analytics.approx_session_length_quantiles(t.user_sessions, t.dim_gamer)
+
+
+def concurrent_users_peak(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.concurrent_users_peak(telemetry(spark, folder).user_sessions)
+
+
+# ---- raw deliveries -------------------------------------------------------------------------
+
+
+def parse_event_log_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """The well-formed events of the raw JSON-lines deliveries, flattened."""
+    return lines.parsed_lines(lines.read_log_lines(spark, table_path(folder, "event_log_lines")))
+
+
+def quarantine_corrupt_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Unusable raw lines with the reason, written to a quarantine table and read back."""
+    corrupt = lines.corrupt_lines(lines.read_log_lines(spark, table_path(folder, "event_log_lines")))
+    return warehouse.write_quarantine(corrupt, fresh_work_dir(spark, "corrupt-lines"))
+
+
+def quarantine_bad_events(spark: SparkSession, folder: str) -> DataFrame:
+    """Log rows without payload, user, type or timestamp, written to a quarantine table."""
+    bad = telemetry(spark, folder, with_rates=False).cleaning.quarantined
+    return warehouse.write_quarantine(bad, fresh_work_dir(spark, "bad-events"))
+
+
+# ---- warehouse ------------------------------------------------------------------------------
+
+
+def _built(spark: SparkSession, folder: str) -> str:
+    target = fresh_work_dir(spark, "warehouse")
+    warehouse.build_warehouse(spark, telemetry(spark, folder), target)
+    return target
+
+
+def build_warehouse(spark: SparkSession, folder: str) -> DataFrame:
+    """Build the five-table star schema into a fresh folder; rows stored per table."""
+    target = fresh_work_dir(spark, "warehouse")
+    return warehouse.build_warehouse(spark, telemetry(spark, folder), target)
+
+
+def check_constraints(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.check_constraints(warehouse.read_warehouse(spark, _built(spark, folder)))
+
+
+def check_foreign_keys(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.check_foreign_keys(warehouse.read_warehouse(spark, _built(spark, folder)))
+
+
+def export_user_stats_json(spark: SparkSession, folder: str) -> DataFrame:
+    target = _built(spark, folder)
+    return warehouse.export_user_stats_json(spark, target, fresh_work_dir(spark, "user-stats-json"))
+
+
+def export_game_stats_json(spark: SparkSession, folder: str) -> DataFrame:
+    target = _built(spark, folder)
+    return warehouse.export_game_stats_json(spark, target, fresh_work_dir(spark, "game-stats-json"))

@@ -80,6 +80,7 @@ def user_days(clean_bucketed: DataFrame, rates: DataFrame, rules: Rules = CORREC
         F.sum("amount_usd_dec").alias("revenue_usd_dec"),
         F.count_if(_is(TRANSACTION)).alias("purchases"),
         F.count_if(campaign_registration()).alias("paid_users"),
+        F.count_if(_is(REGISTRATION)).alias("registrations"),
     )
 
 

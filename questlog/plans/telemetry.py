@@ -11,7 +11,7 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
-from questlog.operators import dimensions, facts, sessions
+from questlog.operators import analytics, dimensions, facts, sessions
 from questlog.operators.cleaning import Cleaning
 from questlog.rules import CORRECTED, Rules
 from questlog.sources.events import read_event_log
@@ -89,6 +89,19 @@ class Telemetry:
     def game_level_stat(self) -> DataFrame:
         return facts.game_level_stat_from_days(self.user_days, self.rules)
 
+    @cached_property
+    def players(self) -> DataFrame:
+        """One row per cleaned player with the kept registration's day and payload."""
+        return analytics.players(self.clean)
+
+    @cached_property
+    def lifetime_value(self) -> DataFrame:
+        return analytics.user_lifetime_value(self.user_days)
+
+    @cached_property
+    def daily_kpis(self) -> DataFrame:
+        return analytics.daily_kpis(self.user_days)
+
     @cached_property
     def dim_gamer(self) -> DataFrame:
         return dimensions.dim_gamer(self.clean)

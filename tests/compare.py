@@ -6,6 +6,7 @@ import math
 import os
 
 import duckdb
+import numpy as np
 import pandas as pd
 
 from questlog.sqlref import reference_sql
@@ -29,12 +30,14 @@ def duckdb_result(sql: str, folder: str) -> pd.DataFrame:
 
 
 def _normalise(value):
-    if value is None or value is pd.NaT:
+    if value is None or value is pd.NaT or value is pd.NA:
         return None
     if isinstance(value, (float, pd.Timestamp)) and pd.isna(value):
         return None
     if isinstance(value, float):
         return None if math.isnan(value) else value
+    if isinstance(value, (list, tuple, np.ndarray)):
+        return tuple(_normalise(v) for v in value)
     if hasattr(value, "item") and not isinstance(value, (str, bytes)):
         try:
             value = value.item()
@@ -70,9 +73,20 @@ def _same(a, b, rel: float) -> bool:
 
 def assert_same_rows(spark_df, sql: str, folder: str, rel: float = 1e-9) -> int:
     """Assert the Spark DataFrame and the DuckDB statement hold the same multiset of rows."""
+    from pyspark.sql import functions as F
+    from pyspark.sql.types import TimestampType
+
     columns = spark_df.columns
-    got = spark_df.toPandas()
+    # Instants compare as epoch microseconds, whatever the session time zone.
+    stamps = [f.name for f in spark_df.schema.fields if isinstance(f.dataType, TimestampType)]
+    got = spark_df.select(
+        *[F.unix_micros(c).alias(c) if c in stamps else F.col(c) for c in columns]
+    ).toPandas()
     want = duckdb_result(sql, folder)
+    for c in stamps:
+        if c in want.columns:
+            utc = pd.to_datetime(want[c], utc=True).dt.tz_localize(None)
+            want[c] = [None if pd.isna(v) else (v - pd.Timestamp(0)) // pd.Timedelta(microseconds=1) for v in utc]
     assert list(want.columns) == columns, (list(want.columns), columns)
     got_rows = sorted(rows_of(got, columns), key=repr)
     want_rows = sorted(rows_of(want, columns), key=repr)

@@ -14,10 +14,15 @@ from pyspark.sql import DataFrame, SparkSession
 
 from questlog.config import fresh_work_dir
 from questlog.operators import analytics, daily, quality, reports, stats
-from questlog.plans import warehouse
+from questlog.plans import incremental, warehouse
 from questlog.plans.telemetry import Telemetry
 from questlog.rules import AS_CODED, CORRECTED, Rules
 from questlog.sources import lines
+from questlog.streaming import counts as stream_counts
+from questlog.streaming import dedup as stream_dedup
+from questlog.streaming import ingest
+from questlog.streaming import logins as stream_logins
+from questlog.streaming import sessions as stream_sessions
 from questlog.sources import rates as rate_source
 
 # Parameters of the single-key queries when none are given: the busiest country, a day in the
@@ -381,3 +386,77 @@ def export_user_stats_json(spark: SparkSession, folder: str) -> DataFrame:
 def export_game_stats_json(spark: SparkSession, folder: str) -> DataFrame:
     target = _built(spark, folder)
     return warehouse.export_game_stats_json(spark, target, fresh_work_dir(spark, "game-stats-json"))
+
+
+# ---- loads, merges and streams over the delivered lines --------------------------------------
+
+
+def load_event_log_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """The event log after landing every usable delivered line exactly once."""
+    work = fresh_work_dir(spark, "event-log-load")
+    return incremental.load_event_log_lines(
+        spark, table_path(folder, "game_events"), table_path(folder, "event_log_lines"), work
+    )
+
+
+def _merged_warehouse(spark: SparkSession, folder: str) -> str:
+    work = fresh_work_dir(spark, "incremental-merge")
+    rates = rate_source.read_exchange_rates(spark, table_path(folder, "exchange_rates"))
+    return incremental.build_then_merge(
+        spark, table_path(folder, "game_events"), rates, table_path(folder, "event_log_lines"), work
+    )
+
+
+def incremental_merge_user_stats(spark: SparkSession, folder: str) -> DataFrame:
+    """The per-player daily fact after merging the deliveries into a warehouse built before."""
+    return warehouse.read_warehouse(spark, _merged_warehouse(spark, folder))["user_level_stat"]
+
+
+def incremental_merge_game_stats(spark: SparkSession, folder: str) -> DataFrame:
+    """The per-country daily fact after merging the deliveries into a warehouse built before."""
+    return warehouse.read_warehouse(spark, _merged_warehouse(spark, folder))["game_level_stat"]
+
+
+def streaming_ingest_event_log(spark: SparkSession, folder: str) -> DataFrame:
+    """Stream the delivered lines into an events table and a quarantine; the landed events."""
+    work = fresh_work_dir(spark, "stream-ingest")
+    d = incremental.Deliveries(work)
+    ingest.start_ingest(spark, table_path(folder, "event_log_lines"), d.events_dir, d.quarantine_dir, d.checkpoint)
+    return ingest.ingested_events(spark, d.events_dir)
+
+
+def streaming_dedup_events(spark: SparkSession, folder: str) -> DataFrame:
+    work = fresh_work_dir(spark, "stream-dedup")
+    out = os.path.join(work, "out")
+    stream_dedup.start_dedup(spark, table_path(folder, "event_log_lines"), out, os.path.join(work, "_progress"))
+    return stream_dedup.deduplicated(spark, out)
+
+
+def streaming_daily_event_counts(spark: SparkSession, folder: str) -> DataFrame:
+    work = fresh_work_dir(spark, "stream-counts")
+    out = os.path.join(work, "out")
+    stream_counts.start_daily_counts(
+        spark, table_path(folder, "event_log_lines"), out, os.path.join(work, "_progress")
+    )
+    return stream_counts.daily_counts(spark, out)
+
+
+def streaming_session_close(spark: SparkSession, folder: str) -> DataFrame:
+    work = fresh_work_dir(spark, "stream-sessions")
+    dirs = {name: os.path.join(work, name) for name in ("events", "touched", "out")}
+    base = incremental.read_event_log(spark, table_path(folder, "game_events"))
+    stream_sessions.start_session_close(
+        spark, table_path(folder, "event_log_lines"), base, dirs, os.path.join(work, "_progress")
+    )
+    return stream_sessions.closed_sessions(spark, dirs)
+
+
+def streaming_watermarked_country_logins(spark: SparkSession, folder: str) -> DataFrame:
+    """Live logins per country and day over the deliveries, ignoring logins over a day late."""
+    work = fresh_work_dir(spark, "stream-logins")
+    out = os.path.join(work, "out")
+    gamer = telemetry(spark, folder, with_rates=False).dim_gamer
+    stream_logins.start_country_logins(
+        spark, table_path(folder, "event_log_lines"), gamer, out, os.path.join(work, "_progress")
+    )
+    return stream_logins.country_logins(spark, out)

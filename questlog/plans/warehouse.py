@@ -21,6 +21,7 @@ from questlog.config import ensure_checkpoint_dir
 from questlog.operators import facts, quality
 from questlog.plans.telemetry import Telemetry
 from questlog.rules import CORRECTED, Rules
+from questlog.schemas import GAME_LEVEL_STAT_COLUMNS, USER_LEVEL_STAT_COLUMNS
 
 DIMENSIONS = ("gamer", "country", "time")
 FACTS = ("user_level_stat", "game_level_stat")
@@ -71,8 +72,21 @@ def write_quarantine(rows: DataFrame, path: str) -> DataFrame:
     return rows.sparkSession.read.parquet(path)
 
 
+TABLE_COLUMNS = {
+    "gamer": ["user_id", "name", "country"],
+    "country": ["name"],
+    "time": ["day"],
+    "user_level_stat": list(USER_LEVEL_STAT_COLUMNS),
+    "game_level_stat": list(GAME_LEVEL_STAT_COLUMNS),
+}
+
+
 def read_warehouse(spark: SparkSession, target: str) -> dict[str, DataFrame]:
-    return {name: spark.read.parquet(os.path.join(target, name)) for name in TABLES}
+    """The five tables of a built warehouse, columns in their documented order."""
+    return {
+        name: spark.read.parquet(os.path.join(target, name)).select(*TABLE_COLUMNS[name])
+        for name in TABLES
+    }
 
 
 def build_warehouse(

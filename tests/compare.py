@@ -36,6 +36,8 @@ def _normalise(value):
         return None
     if isinstance(value, float):
         return None if math.isnan(value) else value
+    if isinstance(value, dict):
+        return tuple(_normalise(v) for v in value.values())
     if isinstance(value, (list, tuple, np.ndarray)):
         return tuple(_normalise(v) for v in value)
     if hasattr(value, "item") and not isinstance(value, (str, bytes)):

@@ -13,7 +13,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from questlog.config import fresh_work_dir
-from questlog.operators import analytics, daily, quality, reports, stats
+from questlog.operators import analytics, daily, models, quality, reports, stats
 from questlog.plans import incremental, warehouse
 from questlog.plans.telemetry import Telemetry
 from questlog.rules import AS_CODED, CORRECTED, Rules
@@ -460,3 +460,25 @@ def streaming_watermarked_country_logins(spark: SparkSession, folder: str) -> Da
         spark, table_path(folder, "event_log_lines"), gamer, out, os.path.join(work, "_progress")
     )
     return stream_logins.country_logins(spark, out)
+
+
+# ---- models ---------------------------------------------------------------------------------
+
+
+def churn_prediction(spark: SparkSession, folder: str) -> DataFrame:
+    t = telemetry(spark, folder, with_rates=False)
+    return models.churn_prediction(t.user_days, t.players)
+
+
+def payer_propensity(spark: SparkSession, folder: str) -> DataFrame:
+    t = telemetry(spark, folder)
+    return models.payer_propensity(t.user_days, t.players)
+
+
+def player_segments(spark: SparkSession, folder: str) -> DataFrame:
+    t = telemetry(spark, folder)
+    return models.player_segments(t.lifetime_value, t.user_days)
+
+
+def revenue_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    return models.revenue_forecast(telemetry(spark, folder).game_level_stat)

@@ -31,7 +31,8 @@ def previous_non_null(
 ) -> DataFrame:
     """Add, per row, the last non-null value of each expression among the earlier rows of its key.
 
-    `df` should already be partitioned by (key, bucket); the scan then adds no shuffle of the
+    `key` must not be null: a key is joined back to its carried values by equality. `df` should
+    already be partitioned by (key, bucket); the scan then adds no shuffle of the
     rows, only of the per-bucket summary. `first_bucket_default`, if given, has the column `key`
     and a column for some of the value names; it fills those values where a key has no earlier
     non-null value at all.

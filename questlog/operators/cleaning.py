@@ -232,12 +232,26 @@ class Cleaning:
             "registrations",
         )
 
+    @cached_property
+    def valid_bucketed(self) -> DataFrame:
+        """Stage-2 rows with their (user, hour) bucket, hash-partitioned by (user, bucket).
+
+        This is the only shuffle of whole event rows after deduplication: the registration
+        lookup and the timeline scans all reuse this partitioning.
+        """
+        rows = self.valid.withColumn(
+            BUCKET, utc_hour_bucket("event_timestamp", self.rules.bucket_seconds)
+        ).repartition("user_id", BUCKET)
+        return rows
+
     @cached_property
     def registration_checked(self) -> DataFrame:
         """Stages 3 and 4 labels: extra_registration, before_registration or null.
 
         The kept registration travels with every row of its player; players without one keep
-        null registration columns (they are removed at stage 6).
+        null registration columns (they are removed at stage 6). It is attached through the
+        player's (user, bucket) pairs, so the event rows stay where they are and a player with
+        a huge history is spread over its buckets rather than sent to one join partition.
         """
         kept = self.first_registration.select(
             "user_id",
@@ -246,7 +260,9 @@ class Cleaning:
             F.col("country").alias("reg_country"),
             F.col("name").alias("reg_name"),
         )
-        joined = self.valid.join(kept, "user_id", "left")
+        pairs = self.valid_bucketed.select("user_id", BUCKET).distinct()
+        per_bucket = pairs.join(kept, "user_id")
+        joined = self.valid_bucketed.join(per_bucket, ["user_id", BUCKET], "left")
         rule = F.when(_is(REGISTRATION) & (F.col("ingest_seq") != F.col("reg_seq")), "extra_registration").when(
             F.col("date") < F.col("reg_date"), "before_registration"
         )
@@ -254,10 +270,8 @@ class Cleaning:
 
     @cached_property
     def registered(self) -> DataFrame:
-        """Rows left after stage 4, partitioned by (user, hour bucket) for the timeline."""
-        rows = self.registration_checked.filter(F.col("rule").isNull()).drop("rule")
-        rows = rows.withColumn(BUCKET, utc_hour_bucket("event_timestamp", self.rules.bucket_seconds))
-        return rows.repartition("user_id", BUCKET)
+        """Rows left after stage 4, still partitioned by (user, hour bucket) for the timeline."""
+        return self.registration_checked.filter(F.col("rule").isNull()).drop("rule")
 
     @cached_property
     def with_previous(self) -> DataFrame:

@@ -13,7 +13,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from questlog.operators import analytics, dimensions, facts, sessions
 from questlog.operators.cleaning import Cleaning
+from questlog.config import ensure_checkpoint_dir
 from questlog.rules import CORRECTED, Rules
+from questlog.schemas import CLEAN_COLUMNS
 from questlog.sources.events import read_event_log
 from questlog.sources.rates import read_exchange_rates
 
@@ -25,11 +27,13 @@ class Telemetry:
         log: DataFrame,
         rates: DataFrame | None = None,
         rules: Rules = CORRECTED,
+        materialize: bool = True,
     ) -> None:
         self.spark = spark
         self.log = log
         self._rates = rates
         self.rules = rules
+        self.materialize = materialize
 
     @classmethod
     def from_paths(
@@ -53,13 +57,25 @@ class Telemetry:
     def cleaning(self) -> Cleaning:
         return Cleaning(self.log, self.rules)
 
-    @property
-    def clean(self) -> DataFrame:
-        return self.cleaning.clean
+    @cached_property
+    def clean_bucketed(self) -> DataFrame:
+        """Cleaned events with their time bucket, partitioned by (user, bucket).
+
+        Sessions, both facts, the dimensions and the analytics all read this table, so by
+        default it is checkpointed once (eagerly, into the cluster's checkpoint folder): every
+        later branch of a plan reads the checkpoint instead of re-running the cleaning, and a
+        lost executor does not send the job back to the raw log. The checkpoint keeps the
+        (user, bucket) partitioning, so the per-player scans after it add no shuffle.
+        """
+        rows = self.cleaning.clean_bucketed
+        if not self.materialize:
+            return rows
+        ensure_checkpoint_dir(self.spark)
+        return rows.checkpoint(eager=True)
 
     @property
-    def clean_bucketed(self) -> DataFrame:
-        return self.cleaning.clean_bucketed
+    def clean(self) -> DataFrame:
+        return self.clean_bucketed.select(*CLEAN_COLUMNS)
 
     @cached_property
     def session_durations(self) -> DataFrame:

@@ -482,3 +482,9 @@ def player_segments(spark: SparkSession, folder: str) -> DataFrame:
 
 def revenue_forecast(spark: SparkSession, folder: str) -> DataFrame:
     return models.revenue_forecast(telemetry(spark, folder).game_level_stat)
+
+
+def cohort_revenue(spark: SparkSession, folder: str) -> DataFrame:
+    """Revenue and cumulative revenue per player of each registration cohort, by day offset."""
+    t = telemetry(spark, folder)
+    return analytics.cohort_revenue(t.user_days, t.players)

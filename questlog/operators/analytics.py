@@ -370,3 +370,43 @@ def concurrent_users_peak(sessions: DataFrame) -> DataFrame:
         F.col("peak").cast("long").alias("peak_sessions"),
         F.col("peak_at").cast("long").alias("peak_at"),
     )
+
+
+def cohort_revenue(days: DataFrame, player_rows: DataFrame, horizon: int = 28) -> DataFrame:
+    """Revenue per registration cohort and day offset (0..horizon), with the cumulative revenue
+    per cohort member (ARPU curve). Offsets after the end of the data are left out."""
+    end = days.agg(F.max("date").alias("_end"))
+    cohorts = player_rows.groupBy(F.col("reg_date").alias("cohort_date")).agg(
+        F.count(F.lit(1)).alias("cohort_size")
+    )
+    spend = (
+        days.filter(F.col("purchases") > 0)
+        .join(player_rows.select("user_id", "reg_date"), "user_id")
+        .select(
+            F.col("reg_date").alias("cohort_date"),
+            F.datediff("date", "reg_date").alias("day_offset"),
+            "revenue_usd_dec",
+        )
+        .filter((F.col("day_offset") >= 0) & (F.col("day_offset") <= horizon))
+        .groupBy("cohort_date", "day_offset")
+        .agg(F.sum("revenue_usd_dec").alias("_revenue"))
+    )
+    grid = cohorts.crossJoin(F.broadcast(end)).select(
+        "cohort_date",
+        "cohort_size",
+        F.explode(F.sequence(F.lit(0), F.lit(horizon))).alias("day_offset"),
+        "_end",
+    ).filter(F.date_add("cohort_date", F.col("day_offset")) <= F.col("_end"))
+    # At most horizon + 1 rows per cohort.
+    upto = Window.partitionBy("cohort_date").orderBy("day_offset").rowsBetween(Window.unboundedPreceding, 0)
+    joined = grid.join(spend, ["cohort_date", "day_offset"], "left").withColumn(
+        "_revenue", F.coalesce(F.col("_revenue").cast("double"), F.lit(0.0))
+    )
+    return joined.select(
+        "cohort_date",
+        F.col("day_offset").cast("int"),
+        F.col("cohort_size").cast("long"),
+        F.col("_revenue").alias("revenue_usd"),
+        F.sum("_revenue").over(upto).alias("cumulative_revenue_usd"),
+        (F.sum("_revenue").over(upto) / F.col("cohort_size")).alias("cumulative_arpu"),
+    )

@@ -99,40 +99,67 @@ def top_spenders(ltv: DataFrame, n: int = 100) -> DataFrame:
     return top.select(rank.cast("int").alias("rank"), "user_id", "country", "revenue_usd")
 
 
+# Revenue bands per factor e: band = floor(ln(revenue) * BANDS_PER_E). Bands are 0.1% wide, so
+# their number is bounded by the range of revenues, not by the number of buyers.
+BANDS_PER_E = 1000
+TOP_FRACTIONS = (("top1_share", 0.01), ("top10_share", 0.10))
+
+
 def revenue_concentration(ltv: DataFrame) -> DataFrame:
     """Share of revenue from the top 1% and top 10% of buyers (ceil of the buyer count).
 
-    Buyers are grouped by revenue value first; the top-k sum is then the revenue above the k-th
-    largest value plus the needed copies of that value, so ties do not matter.
+    The top-k sum is the revenue above the k-th largest value plus the copies of that value the
+    top k still need, so ties do not matter. Buyers are grouped by exact revenue, the values into
+    narrow logarithmic bands, and running totals are carried from band to band; exact values are
+    ordered only inside the one band that holds the k-th largest buyer.
     """
-    buyers = ltv.filter(F.col("revenue_usd") > 0).select("revenue_usd")
-    histogram = buyers.groupBy("revenue_usd").agg(F.count(F.lit(1)).alias("n"))
-    from_top = Window.orderBy(F.col("revenue_usd").desc()).rowsBetween(Window.unboundedPreceding, 0)
-    cumulative = histogram.select(
-        "revenue_usd",
-        "n",
-        F.sum("n").over(from_top).alias("cum_n"),
-        F.sum(F.col("revenue_usd") * F.col("n")).over(from_top).alias("cum_rev"),
-    )
+    buyers = ltv.filter(F.col("revenue_usd") > 0).select(F.col("revenue_usd").alias("r"))
     totals = buyers.agg(
-        F.count(F.lit(1)).alias("buyers"), F.sum("revenue_usd").alias("total_revenue_usd")
-    )
-    staged = cumulative.crossJoin(F.broadcast(totals))
-
-    def top_sum(fraction: float) -> Column:
-        k = F.ceil(F.col("buyers") * F.lit(fraction))
-        before_n = F.col("cum_n") - F.col("n")
-        before_rev = F.col("cum_rev") - F.col("revenue_usd") * F.col("n")
-        # The value that holds the k-th largest buyer contributes what the top k still need.
-        holds_k = (before_n < k) & (F.col("cum_n") >= k)
-        return F.max(F.when(holds_k, before_rev + (k - before_n) * F.col("revenue_usd")))
-
-    shares = staged.groupBy().agg(top_sum(0.01).alias("_top1"), top_sum(0.10).alias("_top10"))
+        F.count(F.lit(1)).alias("buyers"), F.sum("r").alias("total_revenue_usd")
+    )
+    values = (
+        buyers.groupBy("r")
+        .agg(F.count(F.lit(1)).alias("c"))
+        .withColumn("band", F.floor(F.log(F.col("r")) * F.lit(BANDS_PER_E)).cast("long"))
+    )
+    bands = values.groupBy("band").agg(
+        F.sum("c").alias("bc"), F.sum(F.col("r") * F.col("c")).alias("bs")
+    )
+    # One row per band (bounded, see above): totals of all higher bands.
+    higher = Window.orderBy(F.col("band").desc()).rowsBetween(Window.unboundedPreceding, -1)
+    bands = bands.select(
+        "band",
+        "bc",
+        F.coalesce(F.sum("bc").over(higher), F.lit(0)).alias("above_n"),
+        F.coalesce(F.sum("bs").over(higher), F.lit(0.0)).alias("above_s"),
+    )
+    fractions = ltv.sparkSession.createDataFrame(list(TOP_FRACTIONS), "name string, f double")
+    wanted = fractions.crossJoin(F.broadcast(totals)).select(
+        "name", F.ceil(F.col("buyers") * F.col("f")).alias("k")
+    )
+    # The band holding the k-th largest buyer, for each fraction (two rows).
+    target = wanted.join(bands, (F.col("above_n") < F.col("k")) & (F.col("k") <= F.col("above_n") + F.col("bc")))
+    inside = values.join(F.broadcast(target.select("name", "k", "band", "above_n", "above_s")), "band")
+    within = Window.partitionBy("name").orderBy(F.col("r").desc()).rowsBetween(Window.unboundedPreceding, -1)
+    ranked = inside.select(
+        "name",
+        "k",
+        "r",
+        "c",
+        "above_n",
+        "above_s",
+        (F.col("above_n") + F.coalesce(F.sum("c").over(within), F.lit(0))).alias("before_n"),
+        (F.col("above_s") + F.coalesce(F.sum(F.col("r") * F.col("c")).over(within), F.lit(0.0))).alias("before_s"),
+    )
+    holds_k = (F.col("before_n") < F.col("k")) & (F.col("k") <= F.col("before_n") + F.col("c"))
+    sums = ranked.filter(holds_k).select(
+        "name", (F.col("before_s") + (F.col("k") - F.col("before_n")) * F.col("r")).alias("top_sum")
+    )
+    shares = sums.groupBy().pivot("name", [n for n, _ in TOP_FRACTIONS]).agg(F.first("top_sum"))
     return totals.crossJoin(shares).select(
         F.col("buyers").cast("long"),
         F.coalesce(F.col("total_revenue_usd"), F.lit(0.0)).alias("total_revenue_usd"),
-        F.try_divide("_top1", "total_revenue_usd").alias("top1_share"),
-        F.try_divide("_top10", "total_revenue_usd").alias("top10_share"),
+        *[F.try_divide(F.col(n), F.col("total_revenue_usd")).alias(n) for n, _ in TOP_FRACTIONS],
     )
 
 

@@ -28,6 +28,7 @@ from functools import cached_property
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from questlog.config import ensure_checkpoint_dir
 from questlog.functions.columns import utc_date, utc_hour_bucket
 from questlog.operators.timeline import previous_non_null
 from questlog.rules import (
@@ -123,6 +124,9 @@ class Cleaning:
 
     log: DataFrame
     rules: Rules = CORRECTED
+    # Checkpoint the deduplicated, bucketed rows once, so that the registration lookup and the
+    # timeline scans read them back instead of each re-reading and re-deduplicating the log.
+    materialize: bool = False
 
     @cached_property
     def flat(self) -> DataFrame:
@@ -237,11 +241,14 @@ class Cleaning:
         """Stage-2 rows with their (user, hour) bucket, hash-partitioned by (user, bucket).
 
         This is the only shuffle of whole event rows after deduplication: the registration
-        lookup and the timeline scans all reuse this partitioning.
+        lookup and the timeline scans all reuse this partitioning (a checkpoint keeps it).
         """
         rows = self.valid.withColumn(
             BUCKET, utc_hour_bucket("event_timestamp", self.rules.bucket_seconds)
         ).repartition("user_id", BUCKET)
+        if self.materialize:
+            ensure_checkpoint_dir(self.log.sparkSession)
+            rows = rows.checkpoint(eager=True)
         return rows
 
     @cached_property

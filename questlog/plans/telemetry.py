@@ -55,7 +55,7 @@ class Telemetry:
 
     @cached_property
     def cleaning(self) -> Cleaning:
-        return Cleaning(self.log, self.rules)
+        return Cleaning(self.log, self.rules, materialize=self.materialize)
 
     @cached_property
     def clean_bucketed(self) -> DataFrame:

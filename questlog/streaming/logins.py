@@ -1,9 +1,10 @@
 """Live logins per country and UTC day, with a lateness limit.
 
-Event time is the client's event_timestamp. A watermark trails the latest event time seen by
-`lateness`; a day's count is final once the watermark passes the end of the day, and logins
-arriving later than that are ignored. The player's country comes from a static player table
-(stream-static join), so players not in it yet are not counted.
+Event time is the client's event_timestamp. A login received more than `lateness` after it
+happened is ignored, whichever micro-batch it lands in, so the counts do not depend on how the
+stream is cut into batches. A watermark trailing the latest event time by the same `lateness`
+lets the state of finished days be dropped. The player's country comes from a static player
+table (stream-static join), so players not in it yet are not counted.
 """
 
 from __future__ import annotations
@@ -23,7 +24,8 @@ def login_count_changes(stream: DataFrame, gamer: DataFrame, lateness: str) -> D
     logins = (
         parsed_lines(stream)
         .filter(F.col("event_type") == F.lit(LOGIN))
-        .select("user_id", F.timestamp_seconds("event_timestamp").alias("event_time"))
+        .select("user_id", "received_at", F.timestamp_seconds("event_timestamp").alias("event_time"))
+        .filter(F.col("received_at") <= F.col("event_time") + F.expr(f"INTERVAL {lateness}"))
         .withWatermark("event_time", lateness)
     )
     joined = logins.join(gamer.select("user_id", "country"), "user_id")

@@ -64,7 +64,7 @@ def clean_events(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def clean_events_as_coded(spark: SparkSession, folder: str) -> DataFrame:
-    """The cleaning as originally coded (cross-player lag, purchases unchecked)."""
+    """The cleaning under the legacy rule set (cross-player lag, purchases unchecked)."""
     return telemetry(spark, folder, AS_CODED, with_rates=False).clean
 
 

@@ -12,13 +12,12 @@ Scale notes:
 
 from __future__ import annotations
 
-import math
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from questlog.functions.columns import SECONDS_PER_DAY, utc_date
-from questlog.rules import LOGIN, LOGOUT, REGISTRATION, TRANSACTION
+from questlog.rules import LOGIN, REGISTRATION, TRANSACTION
 
 ACTIVITY_WINDOWS = {"dau": 1, "wau": 7, "mau": 30}
 

@@ -210,8 +210,11 @@ class Cleaning:
 
     @cached_property
     def first_registration(self) -> DataFrame:
-        """Stage 3: per player, the registration with the earliest day, then log position."""
-        regs = self.valid.filter(_is(REGISTRATION))
+        """Stage 3: per player, the registration with the earliest day, then log position.
+
+        Read from the bucketed rows, so that a materialized cleaning scans the log only once.
+        """
+        regs = self.valid_bucketed.filter(_is(REGISTRATION))
         picked = regs.groupBy("user_id").agg(
             F.min(
                 F.struct(
@@ -313,7 +316,7 @@ class Cleaning:
     def country_checked(self) -> DataFrame:
         """Stage 6 labels: bad_country for players without a two-character registration country.
 
-        Under the coded rules a player's registration can itself be dropped at stage 5 (as a
+        Under the legacy rules a player's registration can itself be dropped at stage 5 (as a
         repeat of the previous player's last event); such a player has no country at all.
         """
         rows = self.sequenced

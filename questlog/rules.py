@@ -1,7 +1,7 @@
 """Cleaning rules and the two rule presets.
 
-`CORRECTED` is the default: it applies the cleaning rules as they are meant. `AS_CODED`
-reproduces the historical behaviour of the original pandas job, for parity checks:
+`CORRECTED` is the default: it applies the cleaning rules as they are meant. `AS_CODED` is the
+legacy rule set, kept so that results can be compared with tables built under it:
 
 - `lag_per_user=False`: the "previous event" of a player's first event is the last event of the
   player before it in user_id order, so a player can lose an event to another player's history.

@@ -2,15 +2,42 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import os
+
+from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from questlog.llm.ngram_join import ngram_jaccard_join
+from questlog.llm.packing import pack_documents
+from questlog.llm.substrings import drop_repeated_passages
+from questlog.llm.vectors import near_duplicate_vectors
+
+
+def tokenizer_path() -> str:
+    """The byte-level BPE vocabulary in the folder that TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
+def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents packed into 1024-token sequences, with a checksum of each piece's ids."""
+    pieces = pack_documents(_table(spark, folder, "documents"), tokenizer_path())
+    return pieces.withColumn("ids_crc32", F.crc32("token_ids")).drop("token_ids")
+
+
 def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Documents grouped by 5-word shingle similarity of at least 0.8."""
     return ngram_jaccard_join(_table(spark, folder, "documents"))
+
+
+def near_duplicate_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Embeddings of equal label grouped by cosine similarity of at least 0.93."""
+    return near_duplicate_vectors(_table(spark, folder, "embeddings"))
+
+
+def texts_without_repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of each document once 20-word passages that occur earlier are cut."""
+    left = drop_repeated_passages(_table(spark, folder, "documents"))
+    return left.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))

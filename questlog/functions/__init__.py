@@ -2,10 +2,9 @@
 
 from questlog.functions.columns import (
     amount_decimal,
-    is_type,
     round_half_even,
     utc_date,
     utc_hour_bucket,
 )
 
-__all__ = ["amount_decimal", "is_type", "round_half_even", "utc_date", "utc_hour_bucket"]
+__all__ = ["amount_decimal", "round_half_even", "utc_date", "utc_hour_bucket"]

@@ -10,15 +10,18 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 SECONDS_PER_DAY = 86400
+# From the start of year 1 to the end of year 9999.
+FIRST_SECOND, LAST_SECOND = -62_135_596_800, 253_402_300_799
 # Exact money types: amounts have two places, rates eight.
 AMOUNT_TYPE = "decimal(12,2)"
 RATE_TYPE = "decimal(18,8)"
 
 
 def utc_date(seconds: Column | str) -> Column:
-    """UTC calendar day of a Unix time in seconds."""
+    """UTC calendar day of a Unix time in seconds; null for a time that no date can hold."""
     seconds = F.col(seconds) if isinstance(seconds, str) else seconds
-    return F.date_from_unix_date(F.floor(seconds / SECONDS_PER_DAY).cast("int"))
+    possible = seconds.between(FIRST_SECOND, LAST_SECOND)
+    return F.when(possible, F.date_from_unix_date(F.floor(seconds / SECONDS_PER_DAY).try_cast("int")))
 
 
 def utc_hour_bucket(seconds: Column | str, width: int = 3600) -> Column:
@@ -27,11 +30,6 @@ def utc_hour_bucket(seconds: Column | str, width: int = 3600) -> Column:
     return F.floor(seconds / F.lit(width)).cast("long")
 
 
-def is_type(name: str) -> Column:
-    """Exact event-type match; never null for a non-null event_type."""
-    return F.col("event_type") == F.lit(name)
-
-
 def round_half_even(x: Column, places: int = 3) -> Column:
     """Round to `places` decimals, ties to even, on the scaled double (as NumPy rounds)."""
     scale = float(10**places)

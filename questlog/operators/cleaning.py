@@ -2,7 +2,8 @@
 
 Stages, in order (the order matters):
 
-0. set aside rows without a payload, user_id, event_type or event_timestamp;
+0. set aside rows without a payload, user_id, event_type or event_timestamp, or with a time that
+   no date can hold (a client that counts in nanoseconds);
 1. deduplicate: of rows equal in (event_type, event_timestamp, user_id) keep the first in the log;
 2. validate values: registrations need an accepted device_os, purchases an accepted amount and
    currency;
@@ -29,7 +30,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from questlog.config import ensure_checkpoint_dir
-from questlog.functions.columns import utc_date, utc_hour_bucket
+from questlog.functions.columns import FIRST_SECOND, LAST_SECOND, utc_date, utc_hour_bucket
 from questlog.operators.timeline import previous_non_null
 from questlog.rules import (
     BOUNDARY_TYPES,
@@ -85,6 +86,10 @@ def quarantine_reason() -> Column:
         F.when(F.col("user_id").isNull(), "missing_user_id")
         .when(F.col("event_type").isNull(), "missing_event_type")
         .when(F.col("event_timestamp").isNull(), "missing_event_timestamp")
+        .when(
+            ~F.col("event_timestamp").between(FIRST_SECOND, LAST_SECOND),
+            "impossible_event_timestamp",
+        )
     )
 
 

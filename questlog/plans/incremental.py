@@ -3,12 +3,11 @@
 Every cleaning rule and per-player window depends only on that player's events, and the one
 global input, the data's end day, is recomputed from the user-day table. So a merge recomputes
 the user-day rows of the players that have new events (over their whole history), keeps every
-other player's rows, and rebuilds both facts from the merged user-day table. Only the date
-partitions that changed are rewritten, unless the end day moved (which changes inactive_days
-everywhere) or a date lost all its rows; then the fact is rewritten whole.
+other player's rows, and derives all tables from the merged user-day table.
 
-All writes replace (never append) and the load keeps its progress in a streaming checkpoint, so
-a rerun or a restart after a stop gives the same tables.
+A merge reads the published version of the warehouse and writes the next one beside it (see
+`warehouse`); the load keeps its progress in a streaming checkpoint. A rerun or a restart after a
+stop at any point therefore gives the same tables.
 """
 
 from __future__ import annotations
@@ -56,27 +55,6 @@ def combined_log(spark: SparkSession, base_log_path: str, work_dir: str) -> Data
     return base.unionByName(appended_event_log(spark, Deliveries(work_dir).events_dir))
 
 
-def _dates(df: DataFrame) -> set:
-    # One row per calendar day at most.
-    return {r[0] for r in df.select("date").distinct().collect()}
-
-
-def _upsert_by_date(new: DataFrame, path: str, touched: set, rewrite_all: bool) -> None:
-    present = _dates(new.filter(F.col("date").isin(list(touched)))) if touched else set()
-    if rewrite_all or present != touched:
-        warehouse.write_table(new, path, "date")
-        return
-    if not touched:
-        return
-    (
-        new.filter(F.col("date").isin(list(touched)))
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("date")
-        .parquet(path)
-    )
-
-
 def merge_deliveries(
     spark: SparkSession,
     target: str,
@@ -94,29 +72,15 @@ def merge_deliveries(
     )
     history = log.join(affected, log["event_data.user_id"] == affected["user_id"], "left_semi")
     recomputed = Telemetry(spark, history, rates, rules).user_days
-    stored = spark.read.parquet(os.path.join(target, warehouse.INTERNAL_USER_DAY))
-    old_touched = stored.join(affected, "user_id", "left_semi")
+    version = warehouse.published_version(spark, target)
+    days_path = os.path.join(warehouse.current_path(spark, target), warehouse.INTERNAL_USER_DAY)
+    stored = spark.read.parquet(days_path)
     new_days = (
         stored.join(affected, "user_id", "left_anti")
         .unionByName(recomputed.select(*stored.columns))
         .checkpoint(eager=True)
     )
-    touched = _dates(old_touched) | _dates(recomputed)
-    old_end = stored.agg(F.max("date")).first()[0]
-    new_end = new_days.agg(F.max("date")).first()[0]
-
-    tables = warehouse.tables_from_days(new_days, rules)
-    for name in warehouse.FACTS:
-        tables[name] = tables[name].checkpoint(eager=True)
-    warehouse.check_before_write(tables)
-
-    _upsert_by_date(new_days, os.path.join(target, warehouse.INTERNAL_USER_DAY), touched, False)
-    _upsert_by_date(
-        tables["user_level_stat"], os.path.join(target, "user_level_stat"), touched, old_end != new_end
-    )
-    _upsert_by_date(tables["game_level_stat"], os.path.join(target, "game_level_stat"), touched, False)
-    for name in warehouse.DIMENSIONS:
-        warehouse.write_table(tables[name].checkpoint(eager=True), os.path.join(target, name))
+    warehouse.write_version(spark, target, version + 1, new_days, rules)
 
 
 def build_then_merge(
@@ -129,7 +93,7 @@ def build_then_merge(
 ) -> str:
     """Build the warehouse from the stored log, load the deliveries and merge them in."""
     target = os.path.join(work_dir, "warehouse")
-    if not os.path.isdir(os.path.join(target, "user_level_stat")):
+    if not warehouse.published_version(spark, target):
         base = Telemetry(spark, read_event_log(spark, base_log_path), rates, rules)
         warehouse.build_warehouse(spark, base, target)
     log = load_event_log_lines(spark, base_log_path, lines_path, work_dir)

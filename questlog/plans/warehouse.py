@@ -1,13 +1,18 @@
 """The batch job that builds the star schema, and readers and exports of a built warehouse.
 
-Layout of a warehouse folder: `gamer/`, `country/`, `time/` (dimensions), `user_level_stat/`
-and `game_level_stat/` (facts, partitioned by date), and `user_day/`, the internal user-day
-table both facts derive from, kept so that later loads can merge into the facts.
-
-The build writes with overwrite, so running it again, or again after a stop midway, leaves the
-same tables. The cleaned user-day table is checkpointed once (lineage cut in the cluster's
-checkpoint folder), so that checks and all five writes reuse it and a lost executor does not
-send the job back to the raw log.
+Layout of a warehouse folder: one folder `version-N/` for each version, and in `_published/` an
+empty marker file for each version that is complete. A version holds `gamer/`, `country/`, `time/`
+(dimensions), `user_level_stat/` and `game_level_stat/` (facts, partitioned by date), and
+`user_day/`, the internal user-day table both facts derive from, kept so that later loads can
+merge into the facts.
+
+Readers take the latest published version, so they see all tables old or all new. A build or
+merge that stops midway leaves no marker: run again, it starts from the same published version
+and writes the same new one. Older versions stay until their owner deletes them.
+
+The cleaned user-day table is checkpointed once (lineage cut in the cluster's checkpoint folder),
+so that checks and all writes reuse it and a lost executor does not send the job back to the raw
+log.
 """
 
 from __future__ import annotations
@@ -17,6 +22,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from questlog import storage
 from questlog.config import ensure_checkpoint_dir
 from questlog.operators import facts, quality
 from questlog.plans.telemetry import Telemetry
@@ -28,12 +34,39 @@ FACTS = ("user_level_stat", "game_level_stat")
 TABLES = DIMENSIONS + FACTS
 INTERNAL_USER_DAY = "user_day"
 QUARANTINE = "quarantine"
+PUBLISHED = "_published"
 
 
 class WarehouseCheckError(RuntimeError):
     """The tables about to be written break a key, not-null or length rule."""
 
 
+class NoWarehouseError(FileNotFoundError):
+    """Nothing has been published in a warehouse folder yet."""
+
+
+def published_version(spark: SparkSession, target: str) -> int:
+    """The number of the latest complete version of a warehouse; 0 if there is none."""
+    return max(map(int, storage.names_in(spark, f"{target}/{PUBLISHED}")), default=0)
+
+
+def version_path(target: str, version: int) -> str:
+    return f"{target}/version-{version:06d}"
+
+
+def current_path(spark: SparkSession, target: str) -> str:
+    """The folder that holds the tables readers should see."""
+    version = published_version(spark, target)
+    if not version:
+        raise NoWarehouseError(f"no published warehouse in {target}")
+    return version_path(target, version)
+
+
+def publish(spark: SparkSession, target: str, version: int) -> None:
+    """Switch readers to a version whose tables are all written."""
+    storage.put_marker(spark, f"{target}/{PUBLISHED}/{version:06d}")
+
+
 def dimensions_from_days(days: DataFrame) -> dict[str, DataFrame]:
     return {
         "gamer": days.groupBy("user_id").agg(
@@ -60,6 +93,17 @@ def check_before_write(tables: dict[str, DataFrame]) -> None:
 
 
 def write_table(df: DataFrame, path: str, partition_by: str | None = None) -> None:
+    """Write a table, replacing what a stopped run may have left there.
+
+    A partitioned table is spread by its partition column first: small partitions get one file each
+    and large ones several, however many tasks computed them. Rows are sorted by key within files,
+    so a lookup by key skips most of the data.
+    """
+    keys = [c for c in (partition_by, "user_id") if c in df.columns]
+    if partition_by:
+        df = df.hint("rebalance", F.col(partition_by))
+    if keys:
+        df = df.sortWithinPartitions(*keys)
     writer = df.write.mode("overwrite")
     if partition_by:
         writer = writer.partitionBy(partition_by)
@@ -83,8 +127,9 @@ TABLE_COLUMNS = {
 
 def read_warehouse(spark: SparkSession, target: str) -> dict[str, DataFrame]:
     """The five tables of a built warehouse, columns in their documented order."""
+    current = current_path(spark, target)
     return {
-        name: spark.read.parquet(os.path.join(target, name)).select(*TABLE_COLUMNS[name])
+        name: spark.read.parquet(os.path.join(current, name)).select(*TABLE_COLUMNS[name])
         for name in TABLES
     }
 
@@ -100,18 +145,27 @@ def build_warehouse(
     """
     telemetry.rates  # the rate list was validated when it was read; fail here if it is missing
     ensure_checkpoint_dir(spark)
-    write_table(telemetry.cleaning.quarantined, os.path.join(target, QUARANTINE))
-    days = telemetry.user_days.checkpoint(eager=True)
-    tables = tables_from_days(days, telemetry.rules)
-    tables["user_level_stat"] = tables["user_level_stat"].checkpoint(eager=True)
-    tables["game_level_stat"] = tables["game_level_stat"].checkpoint(eager=True)
+    version = published_version(spark, target) + 1
+    write_table(telemetry.cleaning.quarantined, os.path.join(version_path(target, version), QUARANTINE))
+    write_version(spark, target, version, telemetry.user_days.checkpoint(eager=True), telemetry.rules)
+    return written_counts(spark, target)
+
+
+def write_version(
+    spark: SparkSession, target: str, version: int, days: DataFrame, rules: Rules
+) -> None:
+    """Derive all tables from the user-day table, check them, write them and publish the version."""
+    tables = tables_from_days(days, rules)
+    for name in FACTS:
+        tables[name] = tables[name].checkpoint(eager=True)
     check_before_write(tables)
-    write_table(days, os.path.join(target, INTERNAL_USER_DAY), "date")
+    path = version_path(target, version)
+    write_table(days, os.path.join(path, INTERNAL_USER_DAY), "date")
     for name in DIMENSIONS:
-        write_table(tables[name], os.path.join(target, name))
+        write_table(tables[name], os.path.join(path, name))
     for name in FACTS:
-        write_table(tables[name], os.path.join(target, name), "date")
-    return written_counts(spark, target)
+        write_table(tables[name], os.path.join(path, name), "date")
+    publish(spark, target, version)
 
 
 def written_counts(spark: SparkSession, target: str) -> DataFrame:

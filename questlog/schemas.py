@@ -47,15 +47,6 @@ LOG_LINES = T.StructType(
     ]
 )
 
-# Flattened event columns every cleaning step works on.
-FLAT_COLUMNS = (
-    "ingest_seq",
-    "received_at",
-    "event_type",
-    "event_timestamp",
-    *PAYLOAD_FIELDS,
-)
-
 CLEAN_COLUMNS = (
     "ingest_seq",
     "user_id",
@@ -94,13 +85,3 @@ GAME_LEVEL_STAT_COLUMNS = (
     "time_spent_sum",
     "time_spent_users_count",
 )
-
-# The six headline metrics of the game statistics queries.
-HEADLINE_METRICS = (
-    "number_of_logins",
-    "active_users",
-    "total_revenue_usd",
-    "paid_users",
-    "avg_session_num",
-    "avg_time_spent",
-)

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
+from questlog import storage
 from questlog.schemas import LOG_LINES
 
 BATCH_COLUMN = "batch"
@@ -21,7 +22,7 @@ def read_lines_stream(
     reader = spark.readStream.schema(LOG_LINES)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    if os.path.isfile(path):
+    if storage.is_file(spark, path):
         reader = reader.option("pathGlobFilter", os.path.basename(path))
         path = os.path.dirname(path)
     return reader.parquet(path)
@@ -38,7 +39,7 @@ def write_batch(df: DataFrame, root: str, batch_id: int) -> None:
 
 def read_batches(spark: SparkSession, root: str, schema: StructType) -> DataFrame:
     """All batch folders under `root` with their batch number (empty if none was written)."""
-    if "://" not in root and not os.path.isdir(root):
+    if not storage.exists(spark, root):
         return spark.createDataFrame([], schema).withColumn(BATCH_COLUMN, F.lit(0).cast("long"))
     return spark.read.schema(schema).parquet(root).withColumn(
         BATCH_COLUMN, F.col(BATCH_COLUMN).cast("long")

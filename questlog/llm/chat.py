@@ -46,7 +46,7 @@ def _count_tokens(tokenizer_path: str):
     def run(batches):
         tokenizer = tokenizer_for(tokenizer_path)
         for batch in batches:
-            counts = [len(tokenizer.encode(x.as_py())) // 4 for x in batch.column("turn_text")]
+            counts = [len(tokenizer.encode(x.as_py())) for x in batch.column("turn_text")]
             yield batch.append_column("tokens", pa.array(counts, pa.int64()))
 
     return run

@@ -10,12 +10,11 @@ number of tasks.
 from __future__ import annotations
 
 import bisect
-import os
-import re
+from array import array
 from collections.abc import Iterator
 
-import numpy as np
 import pyarrow as pa
+import tiktoken
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, functions as F
 from tokenizers import Tokenizer
@@ -29,56 +28,49 @@ ROWS_OUT = 4096
 _TASK_BITS = 33
 _ID_BYTES = 4
 
-#: White space before which a pre-tokenizer may look further than the next space.
-_LONG_SPACE = re.compile(r"\s (?!\S)")
+#: How byte-level BPE vocabularies of this family cut a text before merging bytes.
+SPLIT_PATTERN = (
+    r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+)
+
+
+def _byte_letters() -> dict[str, int]:
+    """The letters that stand for bytes in such vocabularies: printable ones for themselves."""
+    plain = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
+    others = [b for b in range(256) if b not in plain]
+    return {chr(b): b for b in plain} | {chr(256 + i): b for i, b in enumerate(others)}
 
 
-class WordTokenizer:
-    """Token ids of a text by a byte-level BPE tokenizer, with the words met so far remembered.
+class ByteTokenizer:
+    """Token ids by the vocabulary file of a byte-level BPE tokenizer.
 
-    Its pre-tokenizer splits before each single space, so texts are encoded word by word (the space
-    counts with the word behind it). Texts with longer white space are encoded whole.
+    Merging follows the ids of the vocabulary, which gives the tokenizer's own ids at several times
+    its speed. Texts that hold one of its special tokens go to the tokenizer itself.
     """
 
-    def __init__(self, path: str, remembered: int = 300_000, longest: int = 40):
+    def __init__(self, path: str):
         self.tokenizer = Tokenizer.from_file(path)
-        self.remembered, self.longest = remembered, longest
-        self.recent: dict[str, bytes] = {}
-        self.older: dict[str, bytes] = {}
-
-    def _whole(self, text: str) -> bytes:
-        ids = self.tokenizer.encode(text, add_special_tokens=False).ids
-        return np.array(ids, "<u4").tobytes()
-
-    def _new(self, word: str) -> bytes:
-        ids = self.older.get(word)
-        if ids is None:
-            ids = self._whole(" " + word)
-        if len(word) <= self.longest:
-            if len(self.recent) >= self.remembered:
-                self.older, self.recent = self.recent, {}
-            self.recent[word] = ids
-        return ids
-
-    def encode(self, text: str) -> bytes:
-        """The ids as little-endian unsigned 32-bit numbers."""
-        if _LONG_SPACE.search(text):
-            return self._whole(text)
-        first, *words = text.split(" ")
-        found = list(map(self.recent.get, words))
-        if None in found:
-            found = [ids if ids is not None else self._new(w) for w, ids in zip(words, found)]
-        return self._whole(first) + b"".join(found)
-
-
-_tokenizers: dict[str, WordTokenizer] = {}
-
-
-def tokenizer_for(path: str) -> WordTokenizer:
+        self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
+        letters, words = _byte_letters(), self.tokenizer.get_vocab(with_added_tokens=False)
+        ranks = {bytes(letters[x] for x in w): i for w, i in words.items() if w not in self.special}
+        self.merges = tiktoken.Encoding(
+            "byte-level", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={}
+        )
+
+    def encode(self, text: str) -> array:
+        """The ids as unsigned 32-bit numbers."""
+        if any(token in text for token in self.special):
+            return array("I", self.tokenizer.encode(text, add_special_tokens=False).ids)
+        return array("I", self.merges.encode_ordinary(text))
+
+
+_tokenizers: dict[str, ByteTokenizer] = {}
+
+
+def tokenizer_for(path: str) -> ByteTokenizer:
     """One for each worker process, kept from task to task."""
-    os.environ["TOKENIZERS_PARALLELISM"] = "false"
     if path not in _tokenizers:
-        _tokenizers[path] = WordTokenizer(path)
+        _tokenizers[path] = ByteTokenizer(path)
     return _tokenizers[path]
 
 
@@ -155,8 +147,6 @@ class _Packer:
 
 
 def _pack(tokenizer_path: str, size: int, end_id: int):
-    end = np.array([end_id], "<u4").tobytes()
-
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokenizer = tokenizer_for(tokenizer_path)
         packer = _Packer(size, TaskContext.get().partitionId() << _TASK_BITS)
@@ -164,7 +154,9 @@ def _pack(tokenizer_path: str, size: int, end_id: int):
         for batch in batches:
             kind = batch.schema.field(0).type
             for doc, text in zip(batch.column(0), batch.column(1)):
-                packer.add(doc.as_py(), tokenizer.encode(text.as_py() or "") + end)
+                ids = tokenizer.encode(text.as_py() or "")
+                ids.append(end_id)
+                packer.add(doc.as_py(), ids.tobytes())
                 if len(packer.rows) >= ROWS_OUT:
                     yield packer.take(kind)
         packer.finish()

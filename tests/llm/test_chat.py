@@ -57,7 +57,7 @@ def test_digests(windows):
 def test_windows_keep_to_the_budget_and_repeat_context(windows):
     count = tokenizer_for(PATH).encode
     rows = [w for w in windows.orderBy("conv_id", "window").collect() if w.conv_id in (1, 6)]
-    assert all(len(count(w.text)) // 4 <= 205 for w in rows)
+    assert all(len(count(w.text)) <= 205 for w in rows)
     later = [w for w in rows if w.conv_id == 1][1:]
     assert later and all(w.text.startswith("<|im_start|>system\nBe brief.<|im_end|>\n") for w in later)
     assert sum(w.target_start > 0 for w in rows if w.conv_id == 6) > 5

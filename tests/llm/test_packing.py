@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
-from questlog.llm.packing import WordTokenizer, pack_documents
+from questlog.llm.packing import ByteTokenizer, pack_documents
 
 PATH = os.path.join(os.environ.get("TOKENIZER_DIR", ""), "byte_bpe_50k.json")
 ODD_TEXTS = [
@@ -21,10 +21,10 @@ def tokenizer():
     return Tokenizer.from_file(PATH)
 
 
-def test_words_give_the_ids_of_the_whole_text(tokenizer):
-    words = WordTokenizer(PATH, remembered=3)
-    for text in [t for t in ODD_TEXTS if t] * 2:
-        assert np.frombuffer(words.encode(text), "<u4").tolist() == tokenizer.encode(text, add_special_tokens=False).ids
+def test_ids_are_those_of_the_tokenizer(tokenizer):
+    own = ByteTokenizer(PATH)
+    for text in filter(None, ODD_TEXTS):
+        assert own.encode(text).tolist() == tokenizer.encode(text, add_special_tokens=False).ids
 
 
 def check(rows, pieces, tokenizer, size):

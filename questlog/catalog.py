@@ -11,13 +11,15 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from questlog.config import fresh_work_dir
-from questlog.operators import analytics, daily, models, quality, reports, stats
+from questlog.operators import analytics, daily, dimensions, facts, models, quality, reports, stats
 from questlog.plans import incremental, warehouse
+from questlog.plans.stored_stats import StoredStatistics, requests_from_events
 from questlog.plans.telemetry import Telemetry
 from questlog.rules import AS_CODED, CORRECTED, Rules
-from questlog.sources import lines
+from questlog.sources import events, lines
 from questlog.streaming import counts as stream_counts
 from questlog.streaming import dedup as stream_dedup
 from questlog.streaming import ingest
@@ -76,7 +78,7 @@ def dedup_events(spark: SparkSession, folder: str) -> DataFrame:
 
 def first_registration(spark: SparkSession, folder: str) -> DataFrame:
     """Each player's kept registration among those with an accepted device."""
-    return telemetry(spark, folder, with_rates=False).cleaning.first_registration
+    return telemetry(spark, folder, with_rates=False).cleaning.registrations_only.first_registration
 
 
 def previous_event_type(spark: SparkSession, folder: str) -> DataFrame:
@@ -90,6 +92,11 @@ def cleaning_funnel(spark: SparkSession, folder: str) -> DataFrame:
     return telemetry(spark, folder, with_rates=False).cleaning.funnel(spark)
 
 
+def funnel_by_country(spark: SparkSession, folder: str) -> DataFrame:
+    """The cleaning funnel for each registration country, to see which markets send dirty data."""
+    return telemetry(spark, folder, with_rates=False).cleaning.funnel_by_country(spark)
+
+
 def cleaning_rejections(spark: SparkSession, folder: str) -> DataFrame:
     """Every dropped log row with the first rule that dropped it."""
     return telemetry(spark, folder, with_rates=False).cleaning.rejections
@@ -165,14 +172,20 @@ def rollup_user_stats(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def user_stat_all_time(spark: SparkSession, folder: str, user_id: str = DEFAULT_USER) -> DataFrame:
+    """One player's totals. Only the end of the data needs the other players' events."""
     t = telemetry(spark, folder, with_rates=False)
-    return stats.user_stat_all_time(t.user_level_stat, t.dim_gamer, user_id)
+    mine = t.clean_bucketed.filter(F.col("user_id") == user_id)
+    days = Telemetry.days_of(mine, t.rules)
+    stat = facts.user_level_stat_from_days(days, t.rules, all_dates=t.clean)
+    return stats.user_stat_all_time(stat, dimensions.dim_gamer(mine), user_id)
 
 
 def user_stat_on_date(
     spark: SparkSession, folder: str, user_id: str = DEFAULT_USER, date: str = DEFAULT_DATE
 ) -> DataFrame:
-    t = telemetry(spark, folder, with_rates=False)
+    """One player's day. All rules look at each player alone, so only their events are read."""
+    log = events.read_event_log(spark, table_path(folder, "game_events"))
+    t = Telemetry(spark, log.filter(F.col("event_data.user_id") == user_id), materialize=False)
     return stats.user_stat_on_date(t.user_level_stat, t.dim_gamer, user_id, date)
 
 
@@ -233,7 +246,7 @@ def duplicate_event_report(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def registration_conflicts(spark: SparkSession, folder: str) -> DataFrame:
-    c = telemetry(spark, folder, with_rates=False).cleaning
+    c = telemetry(spark, folder, with_rates=False).cleaning.registrations_only
     return reports.registration_conflicts(c.deduped, c.first_registration)
 
 
@@ -257,7 +270,7 @@ def rolling_active_users(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def approx_daily_active_users(spark: SparkSession, folder: str) -> DataFrame:
-    return analytics.approx_daily_active_users(telemetry(spark, folder, with_rates=False).user_days)
+    return analytics.approx_daily_active_users(telemetry(spark, folder, with_rates=False).clean)
 
 
 def user_lifetime_value(spark: SparkSession, folder: str) -> DataFrame:
@@ -322,17 +335,17 @@ def user_sessions(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def session_length_percentiles(spark: SparkSession, folder: str) -> DataFrame:
-    t = telemetry(spark, folder)
-    return analytics.session_length_percentiles(t.user_sessions, t.dim_gamer)
+    return analytics.session_length_percentiles(telemetry(spark, folder, with_rates=False).session_times)
 
 
 def approx_session_length_quantiles(spark: SparkSession, folder: str) -> DataFrame:
-    t = telemetry(spark, folder)
-    return analytics.approx_session_length_quantiles(t.user_sessions, t.dim_gamer)
+    return analytics.approx_session_length_quantiles(
+        telemetry(spark, folder, with_rates=False).session_times
+    )
 
 
 def concurrent_users_peak(spark: SparkSession, folder: str) -> DataFrame:
-    return analytics.concurrent_users_peak(telemetry(spark, folder).user_sessions)
+    return analytics.concurrent_users_peak(telemetry(spark, folder, with_rates=False).session_times)
 
 
 # ---- raw deliveries -------------------------------------------------------------------------
@@ -488,3 +501,40 @@ def cohort_revenue(spark: SparkSession, folder: str) -> DataFrame:
     """Revenue and cumulative revenue per player of each registration cohort, by day offset."""
     t = telemetry(spark, folder)
     return analytics.cohort_revenue(t.user_days, t.players)
+
+
+def session_length_histogram(spark: SparkSession, folder: str) -> DataFrame:
+    """Sessions per country and length band."""
+    return analytics.session_length_histogram(telemetry(spark, folder, with_rates=False).session_times)
+
+
+def reactivated_users(spark: SparkSession, folder: str) -> DataFrame:
+    """Players who come back after at least 14 inactive days, with the day of each return."""
+    return analytics.reactivated_users(telemetry(spark, folder, with_rates=False).user_days)
+
+
+# ---- the stored warehouse -------------------------------------------------------------------
+
+
+def nightly_warehouse_update(spark: SparkSession, folder: str) -> DataFrame:
+    """Take in new deliveries, update all five stored tables and report what changed in each."""
+    rates = rate_source.read_exchange_rates(spark, table_path(folder, "exchange_rates"))
+    return incremental.nightly_update(
+        spark,
+        table_path(folder, "game_events"),
+        rates,
+        table_path(folder, "event_log_lines"),
+        fresh_work_dir(spark, "nightly-update"),
+    )
+
+
+def reset_warehouse(spark: SparkSession, folder: str) -> DataFrame:
+    """Empty a stored warehouse and report what each table held."""
+    return warehouse.reset_warehouse(spark, _built(spark, folder))
+
+
+def answer_stat_requests(spark: SparkSession, folder: str) -> DataFrame:
+    """Answer a statistics request for each attributable event from the stored warehouse."""
+    stored = StoredStatistics(spark, _built(spark, folder))
+    complete = telemetry(spark, folder, with_rates=False).cleaning.complete
+    return stored.answer(requests_from_events(complete))

@@ -6,7 +6,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 
@@ -41,3 +41,20 @@ def ensure_checkpoint_dir(spark: SparkSession) -> None:
     """Make `DataFrame.checkpoint()` usable by registering the shared folder with the context."""
     if not spark.sparkContext.getCheckpointDir():
         spark.sparkContext.setCheckpointDir(checkpoint_root(spark))
+
+
+def checkpoint_partitioned(rows: DataFrame) -> DataFrame:
+    """Checkpoint rows and keep their hash partitioning known to the plans that read them.
+
+    Adaptive execution may merge shuffle partitions at run time and then reports none, so that
+    every later join or window by the same keys would shuffle the rows again. It is off while the
+    checkpoint is written, and on again for what follows.
+    """
+    spark, adaptive = rows.sparkSession, "spark.sql.adaptive.enabled"
+    ensure_checkpoint_dir(spark)
+    before = spark.conf.get(adaptive)
+    spark.conf.set(adaptive, "false")
+    try:
+        return rows.checkpoint(eager=True)
+    finally:
+        spark.conf.set(adaptive, before)

@@ -12,10 +12,10 @@ Scale notes:
 
 from __future__ import annotations
 
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from questlog.config import ensure_checkpoint_dir
 from questlog.functions.columns import SECONDS_PER_DAY, utc_date
 from questlog.rules import LOGIN, REGISTRATION, TRANSACTION
 
@@ -42,19 +42,20 @@ def rolling_active_users(days: DataFrame) -> DataFrame:
     """Daily, weekly (7 days) and monthly (30 days) active players per day with events."""
     nxt = F.lead("date").over(Window.partitionBy("user_id").orderBy("date"))
     spans = days.select("date", nxt.alias("_next"))
-    deltas = []
+    # Each user-day opens an interval for each window and closes it again: one pass, summed by day.
+    changes = []
     for name, width in ACTIVITY_WINDOWS.items():
         stop = F.least(F.date_add("date", width), F.coalesce("_next", F.date_add("date", width)))
-        deltas.append(spans.select(F.lit(name).alias("k"), F.col("date").alias("d"), F.lit(1).alias("v")))
-        deltas.append(spans.select(F.lit(name).alias("k"), stop.alias("d"), F.lit(-1).alias("v")))
-    union = deltas[0]
-    for part in deltas[1:]:
-        union = union.unionByName(part)
-    per_day = union.groupBy("d").pivot("k", list(ACTIVITY_WINDOWS)).agg(F.sum("v"))
+        for day, by in ((F.col("date"), 1), (stop, -1)):
+            steps = [F.lit(by if k == name else 0).alias(k) for k in ACTIVITY_WINDOWS]
+            changes.append(F.struct(day.alias("d"), *steps))
+    per_day = spans.select(F.inline(F.array(*changes))).groupBy("d").agg(
+        *[F.sum(k).alias(k) for k in ACTIVITY_WINDOWS]
+    )
     # One row per calendar day with a change: the running sums need no partitioning.
     running = Window.orderBy("d").rowsBetween(Window.unboundedPreceding, 0)
     totals = per_day.select(
-        "d", *[F.sum(F.coalesce(k, F.lit(0))).over(running).alias(k) for k in ACTIVITY_WINDOWS]
+        "d", *[F.sum(k).over(running).alias(k) for k in ACTIVITY_WINDOWS]
     )
     active_days = days.select(F.col("date").alias("d")).distinct()
     out = totals.join(active_days, "d", "left_semi")
@@ -67,9 +68,12 @@ def rolling_active_users(days: DataFrame) -> DataFrame:
     )
 
 
-def approx_daily_active_users(days: DataFrame, rsd: float = 0.005) -> DataFrame:
-    """Approximate distinct players per day (HyperLogLog++, relative standard deviation `rsd`)."""
-    return days.groupBy("date").agg(
+def approx_daily_active_users(clean: DataFrame, rsd: float = 0.005) -> DataFrame:
+    """Approximate distinct players per day (HyperLogLog++, relative standard deviation `rsd`).
+
+    Works on the events themselves, so that only sketches are shuffled.
+    """
+    return clean.groupBy("date").agg(
         F.approx_count_distinct("user_id", rsd).cast("double").alias("dau_estimate")
     )
 
@@ -182,11 +186,14 @@ def campaign_performance(player_rows: DataFrame, days: DataFrame) -> DataFrame:
 
 def revenue_by_device_os(tx_usd: DataFrame, player_rows: DataFrame) -> DataFrame:
     """Revenue, buyers and purchases per registration platform and day."""
-    joined = tx_usd.join(player_rows.select("user_id", "device_os"), "user_id")
+    bought = tx_usd.groupBy("user_id", "date").agg(
+        F.sum("amount_usd").alias("amount_usd"), F.count(F.lit(1)).alias("transactions")
+    )
+    joined = bought.join(player_rows.select("user_id", "device_os"), "user_id")
     return joined.groupBy("device_os", "date").agg(
         F.coalesce(F.sum("amount_usd"), F.lit(0.0)).alias("revenue_usd"),
-        F.count_distinct("user_id").cast("long").alias("buyers"),
-        F.count(F.lit(1)).cast("long").alias("transactions"),
+        F.count(F.lit(1)).cast("long").alias("buyers"),
+        F.sum("transactions").cast("long").alias("transactions"),
     )
 
 
@@ -312,18 +319,16 @@ def churned_users(inactive: DataFrame, gamer: DataFrame, min_days: int = 14) ->
     )
 
 
-def _sessions_with_start(sessions: DataFrame, gamer: DataFrame) -> DataFrame:
-    return sessions.filter(F.col("start_ts").isNotNull()).join(
-        gamer.select("user_id", "country"), "user_id", "left"
-    )
+def _sessions_with_start(sessions: DataFrame) -> DataFrame:
+    return sessions.filter(F.col("start_ts").isNotNull())
 
 
-def session_length_percentiles(sessions: DataFrame, gamer: DataFrame) -> DataFrame:
+def session_length_percentiles(sessions: DataFrame) -> DataFrame:
     """Exact nearest-rank median, 90th and 99th percentile of session seconds per country.
 
     Equal lengths are counted first, so each country's scan runs over its distinct lengths.
     """
-    rows = _sessions_with_start(sessions, gamer)
+    rows = _sessions_with_start(sessions)
     hist = rows.groupBy("country", "seconds").agg(F.count(F.lit(1)).alias("n"))
     upto = Window.partitionBy("country").orderBy("seconds").rowsBetween(Window.unboundedPreceding, 0)
     cum = hist.select("country", "seconds", F.sum("n").over(upto).alias("cum"))
@@ -343,10 +348,10 @@ def session_length_percentiles(sessions: DataFrame, gamer: DataFrame) -> DataFra
 
 
 def approx_session_length_quantiles(
-    sessions: DataFrame, gamer: DataFrame, accuracy: int = 10000
+    sessions: DataFrame, accuracy: int = 10000
 ) -> DataFrame:
     """Approximate percentiles (Greenwald-Khanna sketch, rank error about 1/accuracy)."""
-    rows = _sessions_with_start(sessions, gamer)
+    rows = _sessions_with_start(sessions)
     q = F.percentile_approx("seconds", [0.5, 0.9, 0.99], accuracy)
     return rows.groupBy("country").agg(F.count(F.lit(1)).alias("sessions"), q.alias("_q")).select(
         "country",
@@ -361,12 +366,15 @@ def concurrent_users_peak(sessions: DataFrame) -> DataFrame:
     """Per UTC day, the most sessions open at one second ([start, end)) and the earliest such
     second; sessions spanning midnight count on every day they touch."""
     timed = sessions.filter(F.col("start_ts").isNotNull() & (F.col("end_ts") > F.col("start_ts")))
+    change = lambda at, by: F.struct(F.col(at).alias("t"), F.lit(by).alias("v"))
+    ensure_checkpoint_dir(sessions.sparkSession)
+    # One row per second with a change; read by every step below.
     deltas = (
-        timed.select(F.col("start_ts").alias("t"), F.lit(1).alias("v"))
-        .unionByName(timed.select(F.col("end_ts").alias("t"), F.lit(-1).alias("v")))
+        timed.select(F.inline(F.array(change("start_ts", 1), change("end_ts", -1))))
         .groupBy("t")
         .agg(F.sum("v").alias("v"))
         .withColumn("day", F.floor(F.col("t") / SECONDS_PER_DAY).cast("long"))
+        .checkpoint()
     )
     per_day = deltas.groupBy("day").agg(F.sum("v").alias("day_delta"))
     # Calendar days from the first to the last change, so that days fully inside a session
@@ -436,3 +444,37 @@ def cohort_revenue(days: DataFrame, player_rows: DataFrame, horizon: int = 28) -
         F.sum("_revenue").over(upto).alias("cumulative_revenue_usd"),
         (F.sum("_revenue").over(upto) / F.col("cohort_size")).alias("cumulative_arpu"),
     )
+
+
+#: Session length bands and the seconds at which each ends (itself included).
+LENGTH_BANDS = (
+    ("under_1m", 59),
+    ("1m_10m", 599),
+    ("10m_60m", 3599),
+    ("1h_6h", 21600),
+    ("over_6h", None),
+)
+
+
+def session_length_histogram(sessions: DataFrame) -> DataFrame:
+    """Sessions of known length per country and length band, with zeros for empty bands."""
+    rows = _sessions_with_start(sessions)
+    counts, low = [], -1
+    for band, high in LENGTH_BANDS:
+        inside = F.col("seconds") > low
+        inside = inside if high is None else inside & (F.col("seconds") <= high)
+        counts.append(F.count_if(inside).alias(band))
+        low = high
+    bands = [F.struct(F.lit(b).alias("band"), F.col(b).alias("sessions")) for b, _ in LENGTH_BANDS]
+    return rows.groupBy("country").agg(*counts).select("country", F.inline(F.array(*bands)))
+
+
+def reactivated_users(days: DataFrame, least_days: int = 14) -> DataFrame:
+    """Each return of a player after at least `least_days` days without an event."""
+    earlier = F.lag("date").over(Window.partitionBy("user_id").orderBy("date"))
+    gap = F.datediff("date", "last_active_date").cast("long")
+    return (
+        days.select("user_id", "date", "country", earlier.alias("last_active_date"))
+        .withColumn("inactive_days", gap)
+        .filter(F.col("inactive_days") >= least_days)
+    )

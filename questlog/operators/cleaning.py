@@ -29,7 +29,7 @@ from functools import cached_property
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from questlog.config import ensure_checkpoint_dir
+from questlog.config import checkpoint_partitioned
 from questlog.functions.columns import FIRST_SECOND, LAST_SECOND, utc_date, utc_hour_bucket
 from questlog.operators.timeline import previous_non_null
 from questlog.rules import (
@@ -189,14 +189,12 @@ class Cleaning:
             "copies",
         )
 
-    @cached_property
-    def duplicates(self) -> DataFrame:
-        """Complete rows that lost to an earlier copy (anti-join on the unique log position)."""
-        return self.complete.join(self.deduped.select("ingest_seq"), "ingest_seq", "left_anti")
-
     @cached_property
     def value_checked(self) -> DataFrame:
         """Stage 2 labels: bad_device_os, bad_transaction or null."""
+        return self.deduped.withColumn("rule", self._value_rule())
+
+    def _value_rule(self) -> Column:
         r = self.rules
         os_ok = F.coalesce(F.col("device_os").isin(list(r.device_os)), F.lit(False))
         tx_ok = F.coalesce(
@@ -204,10 +202,9 @@ class Cleaning:
             & F.col("transaction_currency").isin(list(r.currencies)),
             F.lit(False),
         )
-        rule = F.when(_is(REGISTRATION) & ~os_ok, "bad_device_os").when(
+        return F.when(_is(REGISTRATION) & ~os_ok, "bad_device_os").when(
             _is(TRANSACTION) & ~tx_ok, "bad_transaction"
         )
-        return self.deduped.withColumn("rule", rule)
 
     @cached_property
     def valid(self) -> DataFrame:
@@ -219,7 +216,19 @@ class Cleaning:
 
         Read from the bucketed rows, so that a materialized cleaning scans the log only once.
         """
-        regs = self.valid_bucketed.filter(_is(REGISTRATION))
+        return self._kept_registrations(self.valid_bucketed)
+
+    @cached_property
+    def registrations_only(self) -> Cleaning:
+        """The same cleaning over the log's registrations, for jobs that need nothing else.
+
+        The event type is part of what makes two rows copies, so other rows change nothing here.
+        """
+        return Cleaning(self.log.filter(_is(REGISTRATION)), self.rules)
+
+    @staticmethod
+    def _kept_registrations(rows: DataFrame) -> DataFrame:
+        regs = rows.filter(_is(REGISTRATION))
         picked = regs.groupBy("user_id").agg(
             F.min(
                 F.struct(
@@ -249,15 +258,15 @@ class Cleaning:
         """Stage-2 rows with their (user, hour) bucket, hash-partitioned by (user, bucket).
 
         This is the only shuffle of whole event rows after deduplication: the registration
-        lookup and the timeline scans all reuse this partitioning (a checkpoint keeps it).
+        lookup and the timeline scans all reuse this partitioning (the checkpoint keeps it).
         """
-        rows = self.valid.withColumn(
+        return self._bucketed(self.valid)
+
+    def _bucketed(self, rows: DataFrame) -> DataFrame:
+        rows = rows.withColumn(
             BUCKET, utc_hour_bucket("event_timestamp", self.rules.bucket_seconds)
         ).repartition("user_id", BUCKET)
-        if self.materialize:
-            ensure_checkpoint_dir(self.log.sparkSession)
-            rows = rows.checkpoint(eager=True)
-        return rows
+        return checkpoint_partitioned(rows) if self.materialize else rows
 
     @cached_property
     def registration_checked(self) -> DataFrame:
@@ -268,20 +277,27 @@ class Cleaning:
         player's (user, bucket) pairs, so the event rows stay where they are and a player with
         a huge history is spread over its buckets rather than sent to one join partition.
         """
-        kept = self.first_registration.select(
+        rows = self._with_registration(self.valid_bucketed, self.first_registration)
+        return rows.withColumn("rule", self._registration_rule())
+
+    @staticmethod
+    def _with_registration(rows: DataFrame, registrations: DataFrame) -> DataFrame:
+        kept = registrations.select(
             "user_id",
             F.col("ingest_seq").alias("reg_seq"),
             "reg_date",
             F.col("country").alias("reg_country"),
             F.col("name").alias("reg_name"),
         )
-        pairs = self.valid_bucketed.select("user_id", BUCKET).distinct()
-        per_bucket = pairs.join(kept, "user_id")
-        joined = self.valid_bucketed.join(per_bucket, ["user_id", BUCKET], "left")
-        rule = F.when(_is(REGISTRATION) & (F.col("ingest_seq") != F.col("reg_seq")), "extra_registration").when(
+        per_bucket = rows.select("user_id", BUCKET).distinct().join(kept, "user_id")
+        return rows.join(per_bucket, ["user_id", BUCKET], "left")
+
+    @staticmethod
+    def _registration_rule() -> Column:
+        extra = _is(REGISTRATION) & (F.col("ingest_seq") != F.col("reg_seq"))
+        return F.when(extra, "extra_registration").when(
             F.col("date") < F.col("reg_date"), "before_registration"
         )
-        return joined.withColumn("rule", rule)
 
     @cached_property
     def registered(self) -> DataFrame:
@@ -291,27 +307,34 @@ class Cleaning:
     @cached_property
     def with_previous(self) -> DataFrame:
         """Stage-4 rows with prev_type and prev_boundary over the player's timeline."""
-        values = {
+        default = None if self.rules.lag_per_user else _previous_user_last_type(self.registered)
+        return previous_non_null(
+            self.registered, "user_id", BUCKET, TIMELINE_ORDER, self._previous_values(), default
+        )
+
+    @staticmethod
+    def _previous_values() -> dict[str, Column]:
+        return {
             "prev_type": F.col("event_type"),
             "prev_boundary": F.when(F.col("event_type").isin(*BOUNDARY_TYPES), F.col("event_type")),
         }
-        default = None if self.rules.lag_per_user else _previous_user_last_type(self.registered)
-        return previous_non_null(self.registered, "user_id", BUCKET, TIMELINE_ORDER, values, default)
 
     @cached_property
     def sequence_checked(self) -> DataFrame:
         """Stage 5 labels: repeated_type, out_of_session, orphan_logout or null."""
+        return self.with_previous.withColumn("rule", self._sequence_rule())
+
+    def _sequence_rule(self) -> Column:
         prev_type = F.col("prev_type")
         repeated = ~_is(TRANSACTION) & F.coalesce(F.col("event_type") == prev_type, F.lit(False))
         in_session = F.coalesce(F.col("prev_boundary") == F.lit(LOGIN), F.lit(False))
         out_of_session = _is(TRANSACTION) & ~in_session if self.rules.require_session else F.lit(False)
         orphan = _is(LOGOUT) & F.coalesce(prev_type == F.lit(REGISTRATION), F.lit(False))
-        rule = (
+        return (
             F.when(repeated, "repeated_type")
             .when(out_of_session, "out_of_session")
             .when(orphan, "orphan_logout")
         )
-        return self.with_previous.withColumn("rule", rule)
 
     @cached_property
     def sequenced(self) -> DataFrame:
@@ -359,42 +382,89 @@ class Cleaning:
 
     # ---- audits -------------------------------------------------------------------------
 
+    @cached_property
+    def labelled(self) -> DataFrame:
+        """Every distinct complete event with `copies` and `rule`, the first rule it fails.
+
+        One pass: rows that fail a rule stay, but later rules no longer look at them. Covers the
+        rule sets that compare events within each player only.
+        """
+        if not self.rules.lag_per_user:
+            raise ValueError("audits need rules that look at each player alone")
+        passed = F.col("rule").isNull()
+        rows = self._bucketed(self.value_checked)
+        rows = self._with_registration(rows, self._kept_registrations(rows.filter(passed)))
+        rows = rows.withColumn("rule", F.coalesce("rule", self._registration_rule()))
+        values = {name: F.when(passed, value) for name, value in self._previous_values().items()}
+        rows = previous_non_null(rows, "user_id", BUCKET, TIMELINE_ORDER, values)
+        rows = rows.withColumn("rule", F.coalesce("rule", self._sequence_rule()))
+        bad_country = F.when(~F.coalesce(F.length("reg_country") == 2, F.lit(False)), "bad_country")
+        return rows.withColumn("rule", F.coalesce("rule", bad_country))
+
     @cached_property
     def rejections(self) -> DataFrame:
         """One row per log row that did not survive: ingest_seq, user_id, event_type, rule."""
         cols = ["ingest_seq", "user_id", "event_type", "rule"]
-        incomplete = self.flat.filter(quarantine_reason().isNotNull()).select(
-            "ingest_seq", "user_id", "event_type", F.lit("incomplete").alias("rule")
-        )
-        duplicate = self.duplicates.select(
-            "ingest_seq", "user_id", "event_type", F.lit("duplicate").alias("rule")
-        )
-        parts = [incomplete, duplicate]
-        for stage in (self.value_checked, self.registration_checked, self.sequence_checked, self.country_checked):
-            parts.append(stage.filter(F.col("rule").isNotNull()).select(*cols))
-        out = parts[0]
-        for p in parts[1:]:
-            out = out.unionByName(p)
-        return out
+        incomplete = self.flat.filter(quarantine_reason().isNotNull())
+        labelled = self.labelled
+        duplicates = self.complete.join(labelled.select("ingest_seq"), "ingest_seq", "left_anti")
+        return (
+            labelled.filter(F.col("rule").isNotNull()).select(*cols)
+            .unionByName(incomplete.withColumn("rule", F.lit("incomplete")).select(*cols))
+            .unionByName(duplicates.withColumn("rule", F.lit("duplicate")).select(*cols))
+        )
 
     def funnel(self, spark: SparkSession) -> DataFrame:
         """Rows remaining after each stage: seq, stage, rows (ten rows)."""
-        ends = spark.createDataFrame(list(REJECTION_RULES), "rule string, ends_stage int")
-        removed = self.rejections.groupBy("rule").agg(F.count(F.lit(1)).alias("n"))
-        removed = removed.join(F.broadcast(ends), "rule").groupBy("ends_stage").agg(
-            F.sum("n").alias("n")
-        )
-        total = self.log.agg(F.count(F.lit(1)).alias("total"))
-        stages = spark.createDataFrame(list(FUNNEL_STAGES), "seq int, stage string")
-        # Ten stages: the running total of removals needs no partitioning.
-        running = Window.orderBy("seq").rowsBetween(Window.unboundedPreceding, 0)
-        counted = stages.join(removed, stages.seq == removed.ends_stage, "left").select(
-            "seq", "stage", F.coalesce("n", F.lit(0)).alias("n")
-        )
-        counted = counted.select("seq", "stage", F.sum("n").over(running).alias("removed"))
-        return counted.crossJoin(total).select(
-            "seq", "stage", (F.col("total") - F.col("removed")).cast("long").alias("rows")
+        return self._funnel(spark, [])
+
+    def funnel_by_country(self, spark: SparkSession) -> DataFrame:
+        """The funnel for each country of the players' kept registrations, null for the others."""
+        return self._funnel(spark, ["country"])
+
+    def _funnel(self, spark: SparkSession, by: list[str]) -> DataFrame:
+        one = F.count(F.lit(1))
+        events = self.labelled.withColumn("country", F.col("reg_country")).groupBy(*by, "rule")
+        removed = events.agg(one.alias("events"), F.sum("copies").alias("rows"))
+        complete = removed.groupBy(*by).agg(
+            F.sum("rows").alias("complete"),
+            F.sum("events").alias("distinct"),
+            F.map_from_entries(
+                F.collect_list(
+                    F.when(F.col("rule").isNotNull(), F.struct("rule", "events"))
+                )
+            ).alias("removed"),
         )
+        if by:
+            lost = self.flat.filter(quarantine_reason().isNotNull()).groupBy("user_id").agg(one.alias("n"))
+            players = self.registrations_only.first_registration.select("user_id", "country")
+            lost = lost.join(players, "user_id", "left").groupBy("country").agg(F.sum("n").alias("incomplete"))
+            same = complete["country"].eqNullSafe(lost["country"])
+            counted = complete.join(lost, same, "full").select(
+                F.coalesce(complete["country"], lost["country"]).alias("country"),
+                "complete", "distinct", "removed", "incomplete",
+            )
+        else:
+            # Counting all rows reads no column of the log.
+            counted = complete.crossJoin(self.log.agg(one.alias("total"))).withColumn(
+                "incomplete", F.col("total") - F.coalesce("complete", F.lit(0))
+            )
+        left = F.coalesce("complete", F.lit(0)) + F.coalesce("incomplete", F.lit(0))
+        stages = []
+        for seq, stage in FUNNEL_STAGES:
+            if stage == "complete":
+                left = F.coalesce("complete", F.lit(0))
+            elif stage == "dedup":
+                left = F.coalesce("distinct", F.lit(0))
+            for rule, ends in REJECTION_RULES:
+                if ends == seq and rule not in ("incomplete", "duplicate"):
+                    left = left - F.coalesce(F.col("removed")[rule], F.lit(0))
+            stages.append(
+                F.struct(
+                    F.lit(seq).alias("seq"), F.lit(stage).alias("stage"), left.cast("long").alias("rows")
+                )
+            )
+        return counted.select(*by, F.inline(F.array(*stages)))
 
 
 def cleaning_for(spark: SparkSession, events_path: str, rules: Rules = CORRECTED) -> Cleaning:

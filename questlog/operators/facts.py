@@ -12,13 +12,11 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from questlog.functions.columns import amount_decimal, round_half_even
-from questlog.operators.sessions import with_session_start
-from questlog.rules import CORRECTED, LOGIN, LOGOUT, REGISTRATION, TRANSACTION, Rules
+from questlog.operators.sessions import amount_usd, with_session_start
+from questlog.rules import CORRECTED, LOGIN, LOGOUT, REGISTRATION, TRANSACTION, USD, Rules
 from questlog.schemas import GAME_LEVEL_STAT_COLUMNS, USER_LEVEL_STAT_COLUMNS
 from questlog.sources.rates import usable_rates
 
-USD = "USD"
-
 
 def _is(name: str):
     return F.col("event_type") == F.lit(name)
@@ -62,18 +60,31 @@ def transactions_usd(clean: DataFrame, rates: DataFrame, rules: Rules = CORRECTE
         "date",
         F.col("transaction_amount").alias("amount"),
         F.col("transaction_currency").alias("currency"),
-        F.when(F.col("transaction_currency") == F.lit(USD), F.col("transaction_amount"))
-        .otherwise(F.col("amount_usd_dec").cast("double"))
-        .alias("amount_usd"),
+        amount_usd().alias("amount_usd"),
     )
 
 
+USER_DAY_SCHEMA = (
+    "user_id string, date date, country string, name string, number_of_logins long, "
+    "session_num long, time_spent long, revenue_usd_dec decimal(38,10), purchases long, "
+    "paid_users long, registrations long"
+)
+USER_DAY_COUNTS = (
+    "number_of_logins",
+    "session_num",
+    "time_spent",
+    "revenue_usd_dec",
+    "purchases",
+    "paid_users",
+    "registrations",
+)
+
+
 def user_days(clean_bucketed: DataFrame, rates: DataFrame, rules: Rules = CORRECTED) -> DataFrame:
     """One row per player and day with any cleaned event, with everything both facts need."""
     timed = with_usd(with_session_start(clean_bucketed), rates, rules)
-    return timed.groupBy("user_id", "date").agg(
-        F.any_value("country").alias("country"),
-        F.any_value("name").alias("name"),
+    # Country and name are the same on all events of a player.
+    return timed.groupBy("user_id", "date", "country", "name").agg(
         F.count_if(_is(LOGIN)).alias("number_of_logins"),
         F.count_if(_is(LOGOUT)).alias("session_num"),
         F.coalesce(F.sum("seconds"), F.lit(0)).cast("long").alias("time_spent"),
@@ -81,12 +92,16 @@ def user_days(clean_bucketed: DataFrame, rates: DataFrame, rules: Rules = CORREC
         F.count_if(_is(TRANSACTION)).alias("purchases"),
         F.count_if(campaign_registration()).alias("paid_users"),
         F.count_if(_is(REGISTRATION)).alias("registrations"),
-    )
+    ).select("user_id", "date", "country", "name", *USER_DAY_COUNTS)
 
 
-def user_level_stat_from_days(days: DataFrame, rules: Rules = CORRECTED) -> DataFrame:
+def user_level_stat_from_days(
+    days: DataFrame, rules: Rules = CORRECTED, all_dates: DataFrame | None = None
+) -> DataFrame:
     """The per-player daily fact from the user-day table.
 
+    `all_dates` has the dates of all players' events in `date`, if `days` holds only some players.
+
     last_login: days since the player's previous day with a login, on days with a login, else 0.
     inactive_days: days from the player's last logout to the latest day of all cleaned events.
     """
@@ -100,7 +115,7 @@ def user_level_stat_from_days(days: DataFrame, rules: Rules = CORRECTED) -> Data
     ).otherwise(F.lit(0))
     last_logout_day = F.max(F.when(F.col("session_num") > 0, F.col("date"))).over(whole)
     # One row: the latest day of any cleaned event.
-    end = days.agg(F.max("date").alias("_end_date"))
+    end = (days if all_dates is None else all_dates).agg(F.max("date").alias("_end_date"))
     stat = days.crossJoin(F.broadcast(end)).select(
         "user_id",
         "date",

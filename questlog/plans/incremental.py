@@ -17,7 +17,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from questlog import storage
 from questlog.config import ensure_checkpoint_dir
+from questlog.operators.facts import USER_DAY_SCHEMA
 from questlog.plans import warehouse
 from questlog.plans.telemetry import Telemetry
 from questlog.rules import CORRECTED, Rules
@@ -62,6 +64,7 @@ def merge_deliveries(
     new_events: DataFrame,
     rates: DataFrame,
     rules: Rules = CORRECTED,
+    deliveries: int | None = None,
 ) -> None:
     """Merge the players of `new_events` into the warehouse at `target`, built from `log` before."""
     ensure_checkpoint_dir(spark)
@@ -74,13 +77,13 @@ def merge_deliveries(
     recomputed = Telemetry(spark, history, rates, rules).user_days
     version = warehouse.published_version(spark, target)
     days_path = os.path.join(warehouse.current_path(spark, target), warehouse.INTERNAL_USER_DAY)
-    stored = spark.read.parquet(days_path)
+    stored = spark.read.schema(USER_DAY_SCHEMA).parquet(days_path)
     new_days = (
         stored.join(affected, "user_id", "left_anti")
         .unionByName(recomputed.select(*stored.columns))
         .checkpoint(eager=True)
     )
-    warehouse.write_version(spark, target, version + 1, new_days, rules)
+    warehouse.write_version(spark, target, version + 1, new_days, rules, deliveries)
 
 
 def build_then_merge(
@@ -100,3 +103,32 @@ def build_then_merge(
     new_events = appended_event_log(spark, Deliveries(work_dir).events_dir)
     merge_deliveries(spark, target, log, new_events, rates, rules)
     return target
+
+
+def nightly_update(
+    spark: SparkSession,
+    base_log_path: str,
+    rates: DataFrame,
+    lines_path: str,
+    work_dir: str,
+    rules: Rules = CORRECTED,
+) -> DataFrame:
+    """Take in the deliveries that have arrived, update all stored tables and report the changes.
+
+    The report is stored with the version it describes. A run that stopped after publishing finds
+    its deliveries taken in already and returns the stored report.
+    """
+    target = os.path.join(work_dir, "warehouse")
+    if not warehouse.published_version(spark, target):
+        base = Telemetry(spark, read_event_log(spark, base_log_path), rates, rules)
+        warehouse.build_warehouse(spark, base, target)
+    log = load_event_log_lines(spark, base_log_path, lines_path, work_dir)
+    events_dir = Deliveries(work_dir).events_dir
+    landed = len([n for n in storage.names_in(spark, events_dir) if n.startswith("batch=")])
+    stored = os.path.join(warehouse.current_path(spark, target), warehouse.CHANGES)
+    known = storage.exists(spark, stored) and spark.read.parquet(stored).first()["deliveries"]
+    if known is False or known != landed:
+        new_events = appended_event_log(spark, events_dir)
+        merge_deliveries(spark, target, log, new_events, rates, rules, deliveries=landed)
+    path = os.path.join(warehouse.current_path(spark, target), warehouse.CHANGES)
+    return spark.read.parquet(path).drop("deliveries")

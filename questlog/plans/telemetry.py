@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from questlog.operators import analytics, dimensions, facts, sessions
 from questlog.operators.cleaning import Cleaning
-from questlog.config import ensure_checkpoint_dir
+from questlog.config import checkpoint_partitioned
 from questlog.rules import CORRECTED, Rules
 from questlog.schemas import CLEAN_COLUMNS
 from questlog.sources.events import read_event_log
@@ -70,8 +70,7 @@ class Telemetry:
         rows = self.cleaning.clean_bucketed
         if not self.materialize:
             return rows
-        ensure_checkpoint_dir(self.spark)
-        return rows.checkpoint(eager=True)
+        return checkpoint_partitioned(rows)
 
     @property
     def clean(self) -> DataFrame:
@@ -81,21 +80,31 @@ class Telemetry:
     def session_durations(self) -> DataFrame:
         return sessions.session_durations(self.clean_bucketed)
 
+    @cached_property
+    def session_times(self) -> DataFrame:
+        return sessions.session_times(self.clean_bucketed)
+
     @cached_property
     def transactions_usd(self) -> DataFrame:
         return facts.transactions_usd(self.clean, self.rates, self.rules)
 
     @cached_property
     def user_sessions(self) -> DataFrame:
-        return sessions.user_sessions(self.clean_bucketed, self.transactions_usd)
+        return sessions.user_sessions(facts.with_usd(self.clean_bucketed, self.rates, self.rules))
 
     @cached_property
     def user_days(self) -> DataFrame:
         """Internal user-day table; without a rate list its revenue column is left null."""
-        if self._rates is None:
-            empty = self.spark.createDataFrame([], "currency string, rate_to_usd decimal(18,8)")
-            return facts.user_days(self.clean_bucketed, empty, self.rules)
-        return facts.user_days(self.clean_bucketed, self.rates, self.rules)
+        return self.days_of(self.clean_bucketed, self.rules, self._rates)
+
+    @staticmethod
+    def days_of(clean_bucketed: DataFrame, rules: Rules, rates: DataFrame | None = None) -> DataFrame:
+        """The user-day table of some cleaned events; without rates its revenue column is null."""
+        if rates is None:
+            rates = clean_bucketed.sparkSession.createDataFrame(
+                [], "currency string, rate_to_usd decimal(18,8)"
+            )
+        return facts.user_days(clean_bucketed, rates, rules)
 
     @cached_property
     def user_level_stat(self) -> DataFrame:

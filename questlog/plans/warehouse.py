@@ -18,6 +18,7 @@ log.
 from __future__ import annotations
 
 import os
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,13 +28,13 @@ from questlog.config import ensure_checkpoint_dir
 from questlog.operators import facts, quality
 from questlog.plans.telemetry import Telemetry
 from questlog.rules import CORRECTED, Rules
-from questlog.schemas import GAME_LEVEL_STAT_COLUMNS, USER_LEVEL_STAT_COLUMNS
 
 DIMENSIONS = ("gamer", "country", "time")
 FACTS = ("user_level_stat", "game_level_stat")
 TABLES = DIMENSIONS + FACTS
 INTERNAL_USER_DAY = "user_day"
 QUARANTINE = "quarantine"
+CHANGES = "changes"
 PUBLISHED = "_published"
 
 
@@ -116,20 +117,36 @@ def write_quarantine(rows: DataFrame, path: str) -> DataFrame:
     return rows.sparkSession.read.parquet(path)
 
 
+TABLE_SCHEMAS = {
+    "gamer": "user_id string, name string, country string",
+    "country": "name string",
+    "time": "day date",
+    "user_level_stat": (
+        "user_id string, date date, number_of_logins long, last_login long, session_num long, "
+        "time_spent long, inactive_days double"
+    ),
+    "game_level_stat": (
+        "country string, date date, number_of_logins long, active_users long, "
+        "total_revenue_usd double, paid_users long, avg_session_num double, session_sum long, "
+        "session_users_count long, avg_time_spent double, time_spent_sum long, "
+        "time_spent_users_count long"
+    ),
+}
 TABLE_COLUMNS = {
-    "gamer": ["user_id", "name", "country"],
-    "country": ["name"],
-    "time": ["day"],
-    "user_level_stat": list(USER_LEVEL_STAT_COLUMNS),
-    "game_level_stat": list(GAME_LEVEL_STAT_COLUMNS),
+    name: [column.split()[0] for column in schema.split(", ")] for name, schema in TABLE_SCHEMAS.items()
 }
 
 
 def read_warehouse(spark: SparkSession, target: str) -> dict[str, DataFrame]:
-    """The five tables of a built warehouse, columns in their documented order."""
-    current = current_path(spark, target)
+    """The five tables of the published version, columns in their documented order."""
+    return read_version(spark, current_path(spark, target))
+
+
+def read_version(spark: SparkSession, path: str) -> dict[str, DataFrame]:
     return {
-        name: spark.read.parquet(os.path.join(current, name)).select(*TABLE_COLUMNS[name])
+        name: spark.read.schema(TABLE_SCHEMAS[name])
+        .parquet(os.path.join(path, name))
+        .select(*TABLE_COLUMNS[name])
         for name in TABLES
     }
 
@@ -152,9 +169,18 @@ def build_warehouse(
 
 
 def write_version(
-    spark: SparkSession, target: str, version: int, days: DataFrame, rules: Rules
+    spark: SparkSession,
+    target: str,
+    version: int,
+    days: DataFrame,
+    rules: Rules = CORRECTED,
+    deliveries: int | None = None,
 ) -> None:
-    """Derive all tables from the user-day table, check them, write them and publish the version."""
+    """Derive all tables from the user-day table, check them, write them and publish the version.
+
+    With `deliveries`, the number of delivered batches the version takes in, the version also keeps
+    a report of what changed against the one before.
+    """
     tables = tables_from_days(days, rules)
     for name in FACTS:
         tables[name] = tables[name].checkpoint(eager=True)
@@ -165,9 +191,60 @@ def write_version(
         write_table(tables[name], os.path.join(path, name))
     for name in FACTS:
         write_table(tables[name], os.path.join(path, name), "date")
+    if deliveries is not None:
+        report = changed_rows(read_warehouse(spark, target), read_version(spark, path))
+        write_table(report.withColumn("deliveries", F.lit(deliveries)), os.path.join(path, CHANGES))
     publish(spark, target, version)
 
 
+TABLE_KEYS = {
+    "gamer": ["user_id"],
+    "country": ["name"],
+    "time": ["day"],
+    "user_level_stat": ["user_id", "date"],
+    "game_level_stat": ["country", "date"],
+}
+
+
+def changed_rows(old: dict[str, DataFrame], new: dict[str, DataFrame]) -> DataFrame:
+    """For each table, the rows added, removed and changed between two versions, and its rows now."""
+    parts = []
+    for name, keys in TABLE_KEYS.items():
+        before, after = (
+            tables[name].select(*keys, F.struct(*TABLE_COLUMNS[name]).alias(side))
+            for tables, side in ((old, "before"), (new, "after"))
+        )
+        both = before.join(after, keys, "full")
+        had, has = F.col("before").isNotNull(), F.col("after").isNotNull()
+        parts.append(
+            both.agg(
+                F.count_if(~had).alias("rows_added"),
+                F.count_if(~has).alias("rows_removed"),
+                F.count_if(had & has & ~F.col("before").eqNullSafe(F.col("after"))).alias("rows_changed"),
+                F.count_if(has).alias("row_count"),
+            ).select(F.lit(name).alias("table_name"), "*")
+        )
+    return reduce(DataFrame.union, parts)
+
+
+def reset_warehouse(spark: SparkSession, target: str) -> DataFrame:
+    """Publish a version whose tables are empty, and report what each table held before.
+
+    Works on a folder without a warehouse as well. Earlier versions and everything else in the
+    folder stay. Returns table_name, rows_removed, row_count (0) and the typed columns.
+    """
+    version = published_version(spark, target)
+    held = {r[0]: r[1] for r in written_counts(spark, target).collect()} if version else {}
+    write_version(spark, target, version + 1, spark.createDataFrame([], facts.USER_DAY_SCHEMA))
+    rows = [
+        (name, held.get(name, 0), 0, sorted(f"{f.name} {f.dataType.simpleString()}" for f in df.schema))
+        for name, df in read_warehouse(spark, target).items()
+    ]
+    return spark.createDataFrame(
+        rows, "table_name string, rows_removed long, row_count long, columns array<string>"
+    )
+
+
 def written_counts(spark: SparkSession, target: str) -> DataFrame:
     stored = read_warehouse(spark, target)
     parts = [

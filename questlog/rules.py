@@ -18,7 +18,8 @@ from dataclasses import dataclass
 # Accepted values, compared exactly (case and spaces count).
 ACCEPTED_DEVICE_OS = ("Web", "iOS", "Android")
 ACCEPTED_AMOUNTS = (0.99, 1.99, 2.99, 4.99, 9.99)
-ACCEPTED_CURRENCIES = ("EUR", "USD")
+USD = "USD"
+ACCEPTED_CURRENCIES = ("EUR", USD)
 
 # Event types with a meaning; any other type passes validation unchanged.
 REGISTRATION = "registration"

@@ -7,7 +7,9 @@ a document's score is the mean over its words (lower: closer to the target).
 
 The vocabulary (the most frequent words; others count as one unknown word) is bounded and goes to
 every task. The bigram counts grow with the corpus and stay distributed: word pairs go to buckets by
-pair, which hold every occurrence of a pair and so can both count and score it.
+pair, which hold every occurrence of a pair and so can both count and score it. A task numbers the
+texts of each slice of its input, so that a pair travels with two bytes for its text; the buckets'
+sums return to the slices, which know the documents behind the numbers.
 """
 
 from __future__ import annotations
@@ -16,14 +18,22 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, functions as F
 
 from questlog.config import ensure_checkpoint_dir
+from questlog.llm.joins import broadcast_if_small
 from questlog.llm.words import TextSlice, hash_words, mix, split_words, text_slices
 
 MOST_WORDS = 65_000
 UNKNOWN, EDGE = 0, 1  # word numbers; the edge stands before and behind each text
-_PAIRS = "bucket int, docs binary, target binary, counts binary, pairs binary"
+IN_SLICE = 1 << 15  # texts of a slice; the bit above marks target texts
+#: `slices` names the slices of a row; `texts` are numbers within them, `values` pairs or losses.
+_SENT = pa.schema(
+    [("bucket", pa.int32())]
+    + [(name, pa.binary()) for name in ("slices", "counts", "texts", "values", "keys")]
+)
+_PAIRS = "bucket int, slices binary, counts binary, texts binary, values binary, keys binary"
 _COUNTED_ROWS = 1 << 20
 
 
@@ -81,51 +91,62 @@ def _pairs_of(texts: TextSlice, vocabulary: Vocabulary) -> tuple[np.ndarray, np.
     return numbers[:-1] << np.uint32(16) | numbers[1:], n_words + 1
 
 
+def _bucket(numbers: np.ndarray, buckets: int) -> np.ndarray:
+    high = mix(numbers.astype(np.uint64)) >> np.uint64(32)
+    return ((high * np.uint64(buckets)) >> np.uint64(32)).astype(np.int32)
+
+
+def _row(bucket: int, slices=b"", counts=b"", texts=b"", values=b"", keys=b"") -> dict:
+    return dict(bucket=bucket, slices=slices, counts=counts, texts=texts, values=values, keys=keys)
+
+
 def _send_pairs(vocabulary: Vocabulary, buckets: int):
+    """Word pairs to buckets by pair; the documents of each slice to buckets by slice, from -1 down."""
+
     def run(batches):
+        number = TaskContext.get().partitionId() << 32
         for batch in batches:
-            for texts in text_slices(batch.column("text"), 8 << 20):
+            for texts in text_slices(batch.column("text"), 8 << 20, IN_SLICE):
+                number += 1
+                name = np.array([number], np.int64)
                 pairs, counts = _pairs_of(texts, vocabulary)
-                rows = slice(texts.first_row, texts.first_row + len(texts))
-                docs = batch.column("key").to_numpy()[rows]
-                target = batch.column("target").to_numpy(zero_copy_only=False)[rows].astype(np.uint8)
-                text = np.repeat(np.arange(len(texts), dtype=np.int32), counts)
-                high = mix(pairs.astype(np.uint64)) >> np.uint64(32)
-                bucket = ((high * np.uint64(buckets)) >> np.uint64(32)).astype(np.int32)
+                own = slice(texts.first_row, texts.first_row + len(texts))
+                target = batch.column("target").to_numpy(zero_copy_only=False)[own]
+                text = np.arange(len(texts), dtype=np.uint16) | target.astype(np.uint16) << np.uint16(15)
+                text = np.repeat(text, counts)
+                bucket = _bucket(pairs, buckets)
                 order = np.argsort(bucket, kind="stable")
                 bucket, text, pairs = bucket[order], text[order], pairs[order]
-                new = np.flatnonzero(np.diff(bucket, prepend=-1) | np.diff(text, prepend=-1))
-                counts = np.diff(new, append=len(text)).astype(np.int32)
                 cuts = np.append(np.flatnonzero(np.diff(bucket, prepend=-1)), len(text))
-                runs = np.searchsorted(new, cuts)
-                own = text[new]
-                packed = lambda x, at: pa.array([x[a:b].tobytes() for a, b in zip(at, at[1:])], pa.binary())
-                yield pa.RecordBatch.from_arrays(
-                    [
-                        pa.array(bucket[cuts[:-1]]), packed(docs[own], runs), packed(target[own], runs),
-                        packed(counts, runs), packed(pairs, cuts),
-                    ],
-                    ["bucket", "docs", "target", "counts", "pairs"],
-                )
+                rows = [
+                    _row(int(bucket[a]), name.tobytes(), b"", text[a:b].tobytes(), pairs[a:b].tobytes())
+                    for a, b in zip(cuts, cuts[1:])
+                ]
+                keys = batch.column("key").to_numpy()[own].tobytes()
+                home = -1 - int(_bucket(name, buckets)[0])
+                rows.append(_row(home, name.tobytes(), counts.astype(np.int32).tobytes(), keys=keys))
+                yield pa.RecordBatch.from_pylist(rows, _SENT)
 
     return run
 
 
-def _score_pairs(vocabulary: Vocabulary, smoothing: float):
-    """Of a bucket of pairs, the summed loss difference for each document."""
+def _score_pairs(vocabulary: Vocabulary, smoothing: float, buckets: int):
+    """Of a bucket of pairs, the summed loss difference for each text, sent back to its slice."""
     words = vocabulary.counts
     totals = words.sum(0)
     share = (words + 1) / (totals + len(words))
     scale = totals[0] / max(totals[1], 1)
 
     def run(table: pa.Table) -> pa.Table:
-        joined = lambda name, kind: np.frombuffer(b"".join(table[name].to_pylist()), kind)
-        docs, counts = joined("docs", np.int64), joined("counts", np.int32)
-        target = np.repeat(joined("target", np.uint8), counts).astype(float)
-        pairs = joined("pairs", np.uint32)
-        doc = np.repeat(np.unique(docs, return_inverse=True)[1], counts)
+        if table["bucket"][0].as_py() < 0:
+            return table
+        slices = np.frombuffer(b"".join(table["slices"].to_pylist()), np.int64)
+        sizes = [len(x) // 2 for x in table["texts"].to_pylist()]
+        text = np.frombuffer(b"".join(table["texts"].to_pylist()), np.uint16)
+        pairs = np.frombuffer(b"".join(table["values"].to_pylist()), np.uint32)
+        doc = np.repeat(np.arange(len(slices)) * IN_SLICE, sizes) + (text & np.uint16(IN_SLICE - 1))
         order = np.lexsort((doc, pairs))
-        pairs, doc, target = pairs[order], doc[order], target[order]
+        pairs, doc, target = pairs[order], doc[order], (text[order] >> np.uint16(15)).astype(float)
         new_pair = np.diff(pairs, prepend=~pairs[:1]) != 0
         cell = np.cumsum(new_pair | (np.diff(doc, prepend=-1) != 0)) - 1
         pair = np.cumsum(new_pair) - 1
@@ -136,12 +157,43 @@ def _score_pairs(vocabulary: Vocabulary, smoothing: float):
         before, word = pairs >> np.uint32(16), pairs & np.uint32(0xFFFF)
         near = (n_target + smoothing * share[word, 0]) / (words[before, 0] + smoothing)
         far = (n_all * scale + smoothing * share[word, 1]) / (words[before, 1] * scale + smoothing)
-        loss = np.bincount(doc, np.log(far) - np.log(near))
-        return pa.table({"key": np.unique(docs), "loss": loss, "n": np.bincount(doc)})
+        docs, doc = np.unique(doc, return_inverse=True)
+        loss = np.bincount(doc, np.log(far) - np.log(near)).astype(np.float32)
+        rows, home = [], -1 - _bucket(slices, buckets)
+        cuts = np.searchsorted(docs, np.arange(len(slices) + 1) * IN_SLICE)
+        for bucket in np.unique(home):
+            back = np.flatnonzero(home == bucket)
+            parts = [slice(cuts[i], cuts[i + 1]) for i in back]
+            counts = np.array([p.stop - p.start for p in parts], np.int32)
+            texts = np.concatenate([docs[p] % IN_SLICE for p in parts]).astype(np.uint16)
+            losses = np.concatenate([loss[p] for p in parts])
+            packed = (slices[back], counts, texts, losses)
+            rows.append(_row(int(bucket), *(x.tobytes() for x in packed)))
+        return pa.Table.from_pylist(rows, _SENT)
 
     return run
 
 
+def _sum_losses(table: pa.Table) -> pa.Table:
+    """Documents of a bucket of slices with their summed losses and number of pairs."""
+    rows = table.to_pylist()
+    found = {}
+    for row in rows:
+        if row["keys"]:
+            keys, counts = np.frombuffer(row["keys"], np.int64), np.frombuffer(row["counts"], np.int32)
+            found[row["slices"]] = keys, np.zeros(len(keys)), counts
+    for row in rows:
+        if not row["keys"]:
+            counts, texts = np.frombuffer(row["counts"], np.int32), np.frombuffer(row["texts"], np.uint16)
+            losses, at = np.frombuffer(row["values"], np.float32), 0
+            for i, n in enumerate(counts):
+                total = found[row["slices"][8 * i : 8 * i + 8]][1]
+                total[texts[at : at + n]] += losses[at : at + n]
+                at += n
+    columns = [np.concatenate(x) for x in zip(*found.values())]
+    return pa.table({"key": columns[0], "loss": columns[1], "n": columns[2].astype(np.int64)})
+
+
 def score_by_cross_entropy_difference(
     docs: DataFrame,
     target: DataFrame,
@@ -164,6 +216,7 @@ def score_by_cross_entropy_difference(
     spark = docs.sparkSession
     ensure_checkpoint_dir(spark)
     chosen = target.where(F.col(id_col).isNotNull()).select(F.col(id_col).alias("chosen")).distinct()
+    chosen = broadcast_if_small(chosen)
     text = F.coalesce(F.col(text_col), F.lit(""))
     marked = (
         docs.select(F.col(id_col).alias("doc"), text.alias("text"))
@@ -186,7 +239,8 @@ def score_by_cross_entropy_difference(
     buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
     losses = (
         marked.select("key", "text", "target").mapInArrow(_send_pairs(vocabulary, buckets), _PAIRS)
-        .groupBy("bucket").applyInArrow(_score_pairs(vocabulary, smoothing), "key bigint, loss double, n bigint")
+        .groupBy("bucket").applyInArrow(_score_pairs(vocabulary, smoothing, buckets), _PAIRS)
+        .groupBy("bucket").applyInArrow(_sum_losses, "key bigint, loss double, n bigint")
         .groupBy("key").agg(F.sum("loss").alias("loss"), F.sum("n").alias("n"))
     )
     rows = docs.select(F.col(id_col), F.xxhash64(F.col(id_col), text).alias("key"))

@@ -55,8 +55,8 @@ def drop_boilerplate_lines(
     """
     ensure_checkpoint_dir(pages.sparkSession)
     listed = boilerplate_lines(pages, site_col, text_col, max_ratio, min_pages).checkpoint()
-    size = listed.agg(F.sum(F.size("lines"))).first()[0] or 0
-    if size <= BROADCAST_LINES:
+    n_lines = listed.agg(F.sum(F.size("lines"))).first()[0] or 0
+    if n_lines <= BROADCAST_LINES:  # otherwise pages and lists are shuffled by site
         listed = F.broadcast(listed)
     row = F.struct([F.col(f"`{c}`") for c in pages.columns]).alias("page")
     joined = pages.select(row).join(listed, F.col("page").getField(site_col) == F.col("site"), "left")

@@ -22,6 +22,8 @@ from dataclasses import dataclass, field
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
+from questlog.llm.joins import broadcast_if_small
+
 END = "\r\n\r\n"
 RECORDS_PER_FILE = 2000
 _VERSION = re.compile(rb"WARC/1\.[01]\r\n")
@@ -65,7 +67,7 @@ def write_archives(
         .agg(F.min(F.struct("rank", "name")).alias("first"), F.count("*").alias("copies"))
         .where("copies > 1").select("digest", "first")
     )
-    known = records.join(first, "digest", "left")
+    known = records.join(broadcast_if_small(first), "digest", "left")
     again = long_enough & F.col("first").isNotNull() & (F.col("rank") != F.col("first.rank"))
     http = F.concat(
         F.lit("HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: "),

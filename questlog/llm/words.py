@@ -64,7 +64,9 @@ class Words:
     bounds: np.ndarray
 
 
-def text_slices(column: pa.Array, limit: int = SLICE_BYTES) -> Iterator[TextSlice]:
+def text_slices(
+    column: pa.Array, limit: int = SLICE_BYTES, most_rows: int | None = None
+) -> Iterator[TextSlice]:
     """Cut a text column into slices of about `limit` bytes; null counts as an empty text."""
     column = column.fill_null("").cast(pa.large_binary())
     if not len(column):
@@ -75,7 +77,7 @@ def text_slices(column: pa.Array, limit: int = SLICE_BYTES) -> Iterator[TextSlic
     row = 0
     while row < len(column):
         end = int(np.searchsorted(offsets, offsets[row] + limit, "right")) - 1
-        end = min(max(end, row + 1), len(column))
+        end = min(max(end, row + 1), row + (most_rows or len(column)), len(column))
         low, high = offsets[row], offsets[end]
         yield TextSlice(row, data[low:high], offsets[row : end + 1] - low)
         row = end

@@ -47,7 +47,7 @@ def test_matches_counting_by_hand_and_separates_two_kinds(spark):
     expected = plain(rows, target)
     assert found.keys() == expected.keys()
     for i, (n, score) in expected.items():
-        assert found[i][0] == n and isclose(found[i][1], score, abs_tol=1e-9)
+        assert found[i][0] == n and isclose(found[i][1], score, abs_tol=1e-6)  # losses travel in single precision
     assert max(found[i][1] for i in range(60, 120, 2)) < min(found[i][1] for i in range(61, 120, 2))
 
 

@@ -513,6 +513,17 @@ def reactivated_users(spark: SparkSession, folder: str) -> DataFrame:
     return analytics.reactivated_users(telemetry(spark, folder, with_rates=False).user_days)
 
 
+def daily_figures_maturity(spark: SparkSession, folder: str) -> DataFrame:
+    """How complete a day's active players and revenue are after 0 to 10 days of late arrivals."""
+    t = telemetry(spark, folder)
+    return analytics.daily_figures_maturity(facts.with_usd(t.clean_bucketed, t.rates, t.rules))
+
+
+def migration_differences(spark: SparkSession, folder: str) -> DataFrame:
+    """Daily country figures that change from the legacy rules to the corrected ones."""
+    return analytics.fact_differences(game_level_stat_as_coded(spark, folder), game_level_stat(spark, folder))
+
+
 # ---- the stored warehouse -------------------------------------------------------------------
 
 

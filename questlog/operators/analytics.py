@@ -478,3 +478,63 @@ def reactivated_users(days: DataFrame, least_days: int = 14) -> DataFrame:
         .withColumn("inactive_days", gap)
         .filter(F.col("inactive_days") >= least_days)
     )
+
+
+def daily_figures_maturity(priced: DataFrame, last_lag: int = 10) -> DataFrame:
+    """Each day's active players and revenue as known `lag_days` after it, and their final share.
+
+    `priced` has the cleaned events with receipt times and amounts in US dollars. An event counts from
+    the lag at which its UTC day of receipt is reached.
+    """
+    received = utc_date(F.unix_seconds("received_at"))
+    events = priced.withColumn("lag", F.greatest(F.datediff(received, "date"), F.lit(0)))
+    per_user = events.groupBy("date", "user_id").agg(
+        F.min(F.when(_is(LOGIN), F.col("lag"))).alias("login_lag"),
+        *[
+            F.sum(F.when(F.col("lag") <= lag, F.col("amount_usd_dec"))).alias(f"revenue_{lag}")
+            for lag in range(last_lag + 1)
+        ],
+        F.sum("amount_usd_dec").alias("revenue"),
+    )
+    total = lambda name: F.coalesce(F.sum(name).cast("double"), F.lit(0.0)).alias(name)
+    per_day = per_user.groupBy("date").agg(
+        *[F.count_if(F.col("login_lag") <= lag).alias(f"users_{lag}") for lag in range(last_lag + 1)],
+        F.count("login_lag").alias("users"),
+        *[total(f"revenue_{lag}") for lag in range(last_lag + 1)],
+        total("revenue"),
+    )
+    rows = [
+        F.struct(
+            F.lit(lag).alias("lag_days"),
+            F.col(f"users_{lag}").alias("active_users"),
+            F.col(f"revenue_{lag}").alias("revenue_usd"),
+            F.try_divide(F.col(f"users_{lag}").cast("double"), F.col("users").cast("double")).alias("active_share"),
+            F.try_divide(F.col(f"revenue_{lag}"), F.col("revenue")).alias("revenue_share"),
+        )
+        for lag in range(last_lag + 1)
+    ]
+    return per_day.select("date", F.inline(F.array(*rows)))
+
+
+def fact_differences(old: DataFrame, new: DataFrame) -> DataFrame:
+    """Each figure of a country's day that differs between two versions of the country fact."""
+    metrics = [c for c in new.columns if c not in ("country", "date")]
+    sides = [
+        df.select("country", "date", F.struct(*[F.col(m).cast("double").alias(m) for m in metrics]).alias(side))
+        for df, side in ((old, "as_coded"), (new, "corrected"))
+    ]
+    figures = [
+        F.struct(
+            F.lit(m).alias("metric"),
+            F.col(f"as_coded.{m}").alias("as_coded"),
+            F.col(f"corrected.{m}").alias("corrected"),
+        )
+        for m in metrics
+    ]
+    zero = F.lit(0.0)
+    return (
+        sides[0].join(sides[1], ["country", "date"], "full")
+        .select("country", "date", F.inline(F.array(*figures)))
+        .filter(~F.col("as_coded").eqNullSafe(F.col("corrected")))
+        .withColumn("difference", F.coalesce("corrected", zero) - F.coalesce("as_coded", zero))
+    )

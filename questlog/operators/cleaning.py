@@ -29,7 +29,7 @@ from functools import cached_property
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from questlog.config import checkpoint_partitioned
+from questlog.config import checkpoint_partitioned, ensure_checkpoint_dir
 from questlog.functions.columns import FIRST_SECOND, LAST_SECOND, utc_date, utc_hour_bucket
 from questlog.operators.timeline import previous_non_null
 from questlog.rules import (
@@ -72,8 +72,6 @@ FUNNEL_STAGES = (
     (9, "orphan_logouts"),
     (10, "country"),
 )
-# Bytes of user_id that form an order-preserving bucket for the cross-player lag (at most 65,536).
-USER_PREFIX_BYTES = 2
 
 
 def _is(name: str) -> Column:
@@ -96,29 +94,30 @@ def quarantine_reason() -> Column:
 def _previous_user_last_type(step4: DataFrame) -> DataFrame:
     """For each player, the type of the last event of the player before it in user_id order.
 
-    Players are bucketed by the first bytes of their id (order-preserving, at most 65,536
-    buckets); the lag runs inside buckets and each bucket's first player takes the last type of
-    the nearest earlier bucket from a bounded table of bucket ends.
+    Players are cut into ranges of about equal size in that order. The lag runs inside ranges, and
+    the first player of a range takes the last type of the nearest earlier range.
     """
+    spark = step4.sparkSession
+    ensure_checkpoint_dir(spark)
     per_user = step4.groupBy("user_id").agg(
         F.max_by("event_type", F.struct(*TIMELINE_ORDER)).alias("last_type")
     )
-    per_user = per_user.withColumn(
-        "_prefix", F.substring(F.col("user_id").cast("binary"), 1, USER_PREFIX_BYTES)
+    ranges = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    # Checkpointed, so that both uses below see the same ranges.
+    per_user = (
+        per_user.repartitionByRange(ranges, "user_id")
+        .withColumn("_range", F.spark_partition_id())
+        .checkpoint()
     )
     within = per_user.select(
         "user_id",
-        "_prefix",
-        F.lag("last_type").over(Window.partitionBy("_prefix").orderBy("user_id")).alias("_lag"),
+        "_range",
+        F.lag("last_type").over(Window.partitionBy("_range").orderBy("user_id")).alias("_lag"),
     )
-    bucket_ends = per_user.groupBy("_prefix").agg(
-        F.max_by("last_type", "user_id").alias("_bucket_last")
-    )
-    # At most 65,536 rows: one per distinct id prefix.
-    earlier_bucket = bucket_ends.select(
-        "_prefix", F.lag("_bucket_last").over(Window.orderBy("_prefix")).alias("_from_before")
-    )
-    return within.join(F.broadcast(earlier_bucket), "_prefix", "left").select(
+    ends = per_user.groupBy("_range").agg(F.max_by("last_type", "user_id").alias("_last"))
+    # One row per range.
+    earlier = ends.select("_range", F.lag("_last").over(Window.orderBy("_range")).alias("_from_before"))
+    return within.join(F.broadcast(earlier), "_range", "left").select(
         "user_id", F.coalesce("_lag", "_from_before").alias("prev_type")
     )
 
@@ -354,7 +353,9 @@ class Cleaning:
                 self.sequence_checked.filter(_is(REGISTRATION) & F.col("rule").isNotNull())
                 .select("user_id", F.lit(True).alias("_lost_registration"))
             )
-            rows = rows.join(lost, "user_id", "left")
+            # Through the (player, bucket) pairs, as the registration itself.
+            lost = rows.select("user_id", BUCKET).distinct().join(lost, "user_id")
+            rows = rows.join(lost, ["user_id", BUCKET], "left")
             ok = ok & F.col("_lost_registration").isNull()
             rows = rows.withColumn("rule", F.when(~ok, "bad_country")).drop("_lost_registration")
             return rows
@@ -362,7 +363,7 @@ class Cleaning:
 
     @cached_property
     def clean_bucketed(self) -> DataFrame:
-        """Surviving events with the internal bucket column, still partitioned by (user, bucket)."""
+        """Surviving events with their receipt and bucket, still partitioned by (user, bucket)."""
         rows = self.country_checked.filter(F.col("rule").isNull())
         return rows.select(
             *[
@@ -373,6 +374,7 @@ class Cleaning:
                 else F.col(c)
                 for c in CLEAN_COLUMNS
             ],
+            "received_at",
             BUCKET,
         )
 

@@ -110,11 +110,12 @@ def churn_prediction(days: DataFrame, players: DataFrame) -> DataFrame:
 
 
 def payer_propensity(days: DataFrame, players: DataFrame, window_days: int = 7) -> DataFrame:
-    """Probability that a new player makes a first purchase within `window_days` of
-    registering, from the registration day's activity and profile.
+    """Probability that a new player makes a first purchase on one of the `window_days` days after
+    the registration day, from that day's activity and the profile.
 
-    Players registered less than `window_days` before the end of the data are scored but have no
-    label yet.
+    Players who bought on the registration day itself are left out: what they do after the purchase
+    would give the answer away. Players registered at most `window_days` before the end of the
+    data are scored but have no label yet.
     """
     end = days.agg(F.max("date").alias("_end"))
     frame = players.crossJoin(F.broadcast(end)).select(
@@ -124,22 +125,24 @@ def payer_propensity(days: DataFrame, players: DataFrame, window_days: int = 7)
         F.when(F.col("marketing_campaign").isNull() | (F.col("marketing_campaign") == ""), "none")
         .otherwise("campaign")
         .alias("campaign"),
-        (F.datediff("_end", "reg_date") >= window_days).alias("_complete"),
+        (F.datediff("_end", "reg_date") > window_days).alias("_complete"),
     )
     joined = days.join(players.select("user_id", "reg_date"), "user_id")
     bought = (
-        joined.filter((_offset() >= 0) & (_offset() < window_days) & (F.col("purchases") > 0))
+        joined.filter((_offset() >= 1) & (_offset() <= window_days) & (F.col("purchases") > 0))
         .select("user_id")
         .distinct()
         .withColumn("_bought", F.lit(True))
     )
+    at_once = joined.filter((_offset() == 0) & (F.col("purchases") > 0)).select("user_id")
     day0 = joined.filter(_offset() == 0).groupBy("user_id").agg(
         F.sum("number_of_logins").cast("double").alias("day0_logins"),
         F.sum("session_num").cast("double").alias("day0_sessions"),
         F.log1p(F.sum("time_spent").cast("double")).alias("day0_log_time"),
     )
     frame = (
-        frame.join(day0, "user_id", "left")
+        frame.join(at_once, "user_id", "left_anti")
+        .join(day0, "user_id", "left")
         .join(bought, "user_id", "left")
         .withColumn(
             "label",

@@ -1,12 +1,15 @@
 """Approximate queries stay within their error bounds; models beat chance on held-out players."""
 
+import datetime as dt
 import os
+import random
 
 import pytest
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.sql import functions as F
 
 from questlog import catalog
+from questlog.operators import models
 
 
 @pytest.fixture(scope="module")
@@ -59,3 +62,47 @@ def test_segments_and_forecast_shapes(spark, folder):
     countries = catalog.game_level_stat(spark, folder).select("country").distinct().count()
     assert forecast.count() == 14 * countries
     assert forecast.filter(F.col("forecast_revenue_usd") < 0).count() == 0
+
+
+def test_payer_model_leaves_out_players_who_bought_at_once(spark, folder):
+    t = catalog.telemetry(spark, folder)
+    bought_at_once = t.user_days.join(t.players.select("user_id", "reg_date"), "user_id").filter(
+        (F.col("date") == F.col("reg_date")) & (F.col("purchases") > 0)
+    )
+    assert catalog.payer_propensity(spark, folder).join(bought_at_once, "user_id", "left_semi").count() == 0
+
+
+def test_payer_model_ranks_later_registrations(spark):
+    """Made-up players: those who log in often on their first day tend to buy two days later."""
+    draw, start = random.Random(6), dt.date(2025, 1, 1)
+    players, days = [], []
+    for i in range(600):
+        joined, busy = start + dt.timedelta(days=i % 20), draw.random() < 0.5
+        players.append((f"p{i}", joined, "iOS", None))
+        logins = draw.randrange(4, 9) if busy else draw.randrange(1, 5)
+        days.append((f"p{i}", joined, logins, logins, 60 * logins, 0))
+        if draw.random() < (0.8 if busy else 0.1):
+            days.append((f"p{i}", joined + dt.timedelta(days=2), 1, 1, 60, 1))
+    days.append(("end", start + dt.timedelta(days=60), 1, 1, 1, 0))
+    scored = models.payer_propensity(
+        spark.createDataFrame(
+            days, "user_id string, date date, number_of_logins long, session_num long, time_spent long, purchases long"
+        ),
+        spark.createDataFrame(players, "user_id string, reg_date date, device_os string, marketing_campaign string"),
+    )
+    later = scored.filter(F.col("reg_date") >= F.lit(start + dt.timedelta(days=10)))
+    later = later.withColumn("y", F.col("label").cast("double"))
+    auc = BinaryClassificationEvaluator(rawPredictionCol="probability", labelCol="y").evaluate(later)
+    assert auc >= 0.75
+
+
+def test_forecast_against_held_back_days(spark, folder):
+    """The forecast of the last two weeks gets their total about right."""
+    game = catalog.game_level_stat(spark, folder).select("country", "date", "total_revenue_usd").cache()
+    cut = game.agg(F.date_sub(F.max("date"), 14)).first()[0]
+    known, held = game.filter(F.col("date") <= F.lit(cut)), game.filter(F.col("date") > F.lit(cut))
+    forecast = models.revenue_forecast(known)
+    assert forecast.agg(F.min("date")).first()[0] > cut
+    actual = held.agg(F.sum("total_revenue_usd")).first()[0]
+    expected = forecast.agg(F.sum("forecast_revenue_usd")).first()[0]
+    assert abs(expected - actual) <= 0.35 * actual

@@ -48,3 +48,24 @@ def test_late_login_after_watermark_is_ignored(spark, tmp_path):
     logins.start_country_logins(spark, str(source), gamer, out, progress, lateness="1 day", max_files_per_trigger=1)
     got = {(r["country"], str(r["date"])): r["logins"] for r in logins.country_logins(spark, out).collect()}
     assert got == {("DE", "2024-01-01"): 1, ("FR", "2024-01-01"): 1, ("DE", "2024-01-04"): 2}
+
+
+def test_copies_fast_clocks_and_new_players(spark, tmp_path):
+    source = tmp_path / "lines"
+    source.mkdir()
+    ten = epoch(4, "10:00")
+    delivery(source, "a", 0, [("u1", ten), ("u1", ten), ("u1", ten + 60)])
+    delivery(source, "b", 10, [("u1", epoch(25, "10:00"))], received=ten)  # a clock three weeks ahead
+    delivery(source, "c", 20, [("u1", ten), ("u1", ten + 120), ("new", ten + 120)], received=ten + 200)
+    joined = {"event_type": "registration", "event_timestamp": ten + 300,
+              "event_data": {"user_id": "new", "country": "FR", "device_os": "iOS"}}
+    row = (30, "d", dt.datetime.fromtimestamp(ten + 301, tz=dt.timezone.utc), json.dumps(joined))
+    pq.write_table(pa.Table.from_pylist([dict(zip(LINES.names, row))], schema=LINES), source / "d.parquet")
+    os.utime(source / "d.parquet", (1_700_000_030, 1_700_000_030))
+    delivery(source, "e", 40, [("new", ten + 400)])
+    gamer = spark.createDataFrame([("u1", "DE")], "user_id string, country string")
+    out, progress = str(tmp_path / "out"), str(tmp_path / "progress")
+    for _ in range(2):  # the second run finds nothing new
+        logins.start_country_logins(spark, str(source), gamer, out, progress, max_files_per_trigger=1)
+    got = {(r["country"], str(r["date"])): r["logins"] for r in logins.country_logins(spark, out).collect()}
+    assert got == {("DE", "2024-01-04"): 3, ("FR", "2024-01-04"): 1}

@@ -93,7 +93,7 @@ def format_conversations(
     system = (
         counted.where("role = 'system'").groupBy("conv")
         .agg(F.min(F.struct("place", "head", "body", "tokens")).alias("system"))
-    )
+    )
     half = F.greatest(F.lit(1), F.expr(f"({budget} - coalesce(system.tokens, 0)) div 2"))
     placed = (
         counted.withColumn("before", F.coalesce(F.sum("tokens").over(within), F.lit(0)))
@@ -104,7 +104,7 @@ def format_conversations(
         .withColumn("window", 2 * F.floor(F.col("start") / half) + (F.col("tokens") > half).cast("int"))
         .select("conv", "window", "start", "tokens", "place", "head", "body", "role", "system")
         .checkpoint()
-    )
+    )
     windows = placed.groupBy("conv", "window").agg(
         F.min("start").alias("first"), F.sum("tokens").alias("length"), F.any_value("system").alias("system")
     )
@@ -144,11 +144,11 @@ def format_conversations(
                 F.lit(False).alias("target"),
             ).alias("piece"),
         )
-    )
+    )
     pieces = (
         placed.select("conv", "window", own.alias("piece")).union(repeated).union(kept_system)
         .groupBy("conv", "window").agg(F.sort_array(F.collect_list("piece")).alias("pieces"))
-    )
+    )
     whole = lambda p: F.concat(p.head, p.body, F.lit(CLOSE))
     text = F.array_join(F.transform("pieces", whole), "")
     before_new = F.array_join(F.transform(F.filter("pieces", lambda p: p.part < 2), whole), "")

@@ -19,7 +19,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     edges = (
         links.select("a", "b").union(links.select(F.col("b"), F.col("a")))
         .where("a <> b").distinct().checkpoint()
-    )
+    )
     labels = edges.groupBy(F.col("a").alias("node")).agg(
         F.least(F.first("a"), F.min("b")).alias("component")
     )
@@ -28,7 +28,7 @@ def connected_components(links: DataFrame) -> DataFrame:
         near = (
             edges.join(labels, F.col("b") == F.col("node"))
             .groupBy("a").agg(F.min("component").alias("near"))
-        )
+        )
         nearest = labels.join(near, F.col("node") == F.col("a")).select(
             "node", F.col("component").alias("old"), F.least("component", "near").alias("via")
         )

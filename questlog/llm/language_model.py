@@ -226,7 +226,7 @@ def score_by_cross_entropy_difference(
     counts = (
         marked.select("text", "target").mapInArrow(_count_words, "word bigint, target bigint, all bigint")
         .groupBy("word").agg(F.sum("target").alias("target"), F.sum("all").alias("all")).checkpoint()
-    )
+    )
     totals = [x or 0 for x in counts.agg(F.sum("target"), F.sum("all")).first()]
     texts = [x or 0 for x in marked.agg(F.count_if("target"), F.count("*")).first()]
     most = counts.orderBy(F.desc("all"), "word").limit(vocabulary_size).toArrow()
@@ -242,7 +242,7 @@ def score_by_cross_entropy_difference(
         .groupBy("bucket").applyInArrow(_score_pairs(vocabulary, smoothing, buckets), _PAIRS)
         .groupBy("bucket").applyInArrow(_sum_losses, "key bigint, loss double, n bigint")
         .groupBy("key").agg(F.sum("loss").alias("loss"), F.sum("n").alias("n"))
-    )
+    )
     rows = docs.select(F.col(id_col), F.xxhash64(F.col(id_col), text).alias("key"))
     copies = rows.groupBy("key").agg(F.count("*").alias("copies"))
     scores = losses.join(copies, "key").select(

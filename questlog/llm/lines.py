@@ -28,14 +28,14 @@ def boilerplate_lines(
         pages.where(F.col(site_col).isNotNull())
         .select(F.col(site_col).alias("site"), F.explode(F.array_distinct(_hashes(own))).alias("line"))
         .groupBy("site", "line").agg(F.count("*").alias("pages"))
-    )
+    )
     totals = pages.groupBy(F.col(site_col).alias("site")).agg(F.count("*").alias("total"))
     return (
         lines.where(F.col("pages") >= min_pages)
         .join(totals, "site")
         .where(F.col("pages") > F.col("total") * max_ratio)
         .groupBy("site").agg(F.collect_list("line").alias("lines"))
-    )
+    )
 
 
 def drop_boilerplate_lines(

@@ -256,7 +256,7 @@ def similar_sets(docs: DataFrame, id_col: str, text_col: str, n: int, percent: i
         .join(centre.where("n > 1"), "shingle")
         .where("a.set <> b.set").where(_filters(percent))
         .select(F.col("a.set").alias("a"), F.col("b.set").alias("b")).distinct()
-    )
+    )
     links = _verified(stars, sets, percent).checkpoint()
 
     groups = connected_components(links)
@@ -267,7 +267,7 @@ def similar_sets(docs: DataFrame, id_col: str, text_col: str, n: int, percent: i
         slim.groupBy("shingle")
         .agg(F.min("component").alias("low"), F.max("component").alias("high"))
         .where("low <> high").select("shingle")
-    )
+    )
     left = slim.join(mixed, "shingle").select(
         "shingle", F.struct("set", "size", "rare", "parts", "component").alias("a")
     )
@@ -275,7 +275,7 @@ def similar_sets(docs: DataFrame, id_col: str, text_col: str, n: int, percent: i
         left.join(left.withColumnRenamed("a", "b"), "shingle")
         .where("a.component < b.component").where(_filters(percent))
         .select(F.col("a.set").alias("a"), F.col("b.set").alias("b")).distinct()
-    )
+    )
     return links.union(_verified(rest, sets, percent))
 
 
@@ -307,7 +307,7 @@ def ngram_jaccard_join(
         .join(groups, F.col("set") == F.col("node"), "left")
         .where("copies > 1 or component is not null")
         .select("set", "first", F.coalesce("component", "set").alias("component"))
-    )
+    )
     lowest = classes.groupBy("component").agg(F.min("first").alias("component_id"))
     found = classes.join(lowest, "component").select("set", "component_id")
     return named.join(found, "set", "left").select(

@@ -21,7 +21,7 @@ FEATURES = (
     "log_words", "word_length", "distinct_words", "repeated_next", "lone_symbols", "symbol_ends",
     "symbols", "digits", "capitals", "punctuation", "line_words", "short_words", "other_bytes",
     "distinct_lines",
-)
+)
 BINS, PAIR_BINS = 32, 8
 
 _BYTES = np.arange(256)
@@ -71,7 +71,7 @@ def measure_texts(column: pa.Array) -> np.ndarray:
                 ],
                 1,
             )
-        )
+        )
     return np.concatenate(found)
 
 
@@ -197,7 +197,7 @@ def fit_quality_model(
         .where(fold(F.col(id_col)) != 0)
         .select(F.col(id_col).alias("labelled"), F.col(label_col).cast("int").alias("label"))
         .orderBy(F.xxhash64("labelled"), "labelled", "label").limit(max_rows)
-    )
+    )
 
     def run(batches):
         for batch in batches:

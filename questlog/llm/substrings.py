@@ -38,7 +38,7 @@ from questlog.llm.words import (
 PERIOD = 13
 COVER = (0, 1, 3, 9)
 _PLACES = "bucket int, hashes binary, keys binary, docs binary, starts binary"
-_SCHEMA = pa.schema([("bucket", pa.int32())] + [(c, pa.binary()) for c in ("hashes", "keys", "docs", "starts")])
+_SCHEMA = pa.schema([("bucket", pa.int32())] + [(c, pa.binary()) for c in ("hashes", "keys", "docs", "starts")])
 
 
 def _bucket(numbers: np.ndarray, buckets: int) -> np.ndarray:
@@ -259,4 +259,4 @@ def drop_repeated_passages(
         source.join(later, "key", "left").select(columns)
         .mapInArrow(_without(window), f"doc {kind}, n_words bigint, n_removed bigint, text string")
         .withColumnRenamed("doc", id_col)
-    )
+    )

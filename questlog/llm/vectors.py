@@ -181,7 +181,7 @@ def near_duplicate_vectors(
     classes = (
         usable.groupBy("label", "vector").agg(F.min("id").alias("rep"), F.count("*").alias("copies"))
         .withColumn("width", F.size("vector")).checkpoint()
-    )
+    )
     found = None
     for width, total in [tuple(r) for r in classes.groupBy("width").count().collect()]:
         own = classes.where(F.col("width") == width)
@@ -208,7 +208,7 @@ def near_duplicate_vectors(
             "label", "vector", (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("links"),
             F.coalesce("component", "rep").alias("component"), F.lit(True).alias("usable"),
         )
-    )
+    )
     component = F.coalesce("component", "id")
     return (
         rows.withColumn("usable", F.coalesce(good, F.lit(False)))

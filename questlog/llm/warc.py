@@ -66,7 +66,7 @@ def write_archives(
         records.where(long_enough).groupBy("digest")
         .agg(F.min(F.struct("rank", "name")).alias("first"), F.count("*").alias("copies"))
         .where("copies > 1").select("digest", "first")
-    )
+    )
     known = records.join(broadcast_if_small(first), "digest", "left")
     again = long_enough & F.col("first").isNotNull() & (F.col("rank") != F.col("first.rank"))
     http = F.concat(
@@ -88,12 +88,12 @@ def write_archives(
         F.lit("\r\n"), F.when(again, revisit).otherwise(F.lit("")),
         F.lit("Content-Type: application/http; msgtype=response\r\nContent-Length: "),
         F.octet_length(block).cast("string"), F.lit(END),
-    )
+    )
     # Each row and the separator behind it are a record and the blank lines that end it.
     (
         known.select(F.concat(header, block).alias("value"))
         .write.option("lineSep", END).option("maxRecordsPerFile", RECORDS_PER_FILE).text(path)
-    )
+    )
 
 
 @dataclass

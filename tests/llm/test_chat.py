@@ -19,7 +19,7 @@ TURNS = [
     (None, 1, "user", "lost"), (None, None, None, "first"), (5, 0, "user", "word " * 900),
     (5, 1, "assistant", "answer " * 700), (5, 2, "user", "more"), (5, 3, "assistant", "ok"),
     *[(6, i, ("user", "assistant")[i % 2], f"turn {i} " * (i % 13)) for i in range(600)],
-]
+]
 
 
 @pytest.fixture(scope="module")

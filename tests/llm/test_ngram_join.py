@@ -54,7 +54,7 @@ def test_odd_rows(spark):
     rows = [
         (9, None), (8, ""), (7, " \n"), (6, "one two"), (5, "One  two"), (4, "one"), (3, "a b c d e"),
         (2, "a b c d e f"), (1, "w " * 100_000), (0, "W w w w w"),
-    ]
+    ]
     docs = spark.createDataFrame([(*r, 1, "x") for r in rows], SCHEMA + ", size int, component string")
     assert result(docs) == plain(rows)
     repeated = spark.createDataFrame([(3, "a b"), (3, "a b"), (None, "a b"), (None, None)], SCHEMA)

@@ -13,7 +13,7 @@ PATH = os.path.join(os.environ.get("TOKENIZER_DIR", ""), "byte_bpe_50k.json")
 ODD_TEXTS = [
     None, "", " ", "  ", "a  b", "a \n b", "a\n ", "x \ny", "tab\t b", " lead", "trail ", "a  b",
     "é ü 漢字 🙂 don't I'll 12 3.4", "a\r\n\r\n b", "one   two    three", "<|endoftext|> end", "x" * 5000,
-]
+]
 
 
 @pytest.fixture(scope="module")

@@ -1,6 +1,5 @@
 """The stages together, on documents made for the purpose."""
 
-
 import random
 
 import corpus_pipeline

@@ -55,7 +55,7 @@ def test_odd_rows(spark):
     rows = [
         (1, None), (2, ""), (3, " \n\t"), (4, "one"), (5, passage), (6, passage + "\n"),
         (7, "same " * 60), (8, f"{passage} and {passage}"), (9, "w0 " * 5000),
-    ]
+    ]
     docs = spark.createDataFrame(
         [(i, t, 0, "x") for i, t in rows], "doc_id long, text string, key int, starts string"
     )

@@ -50,7 +50,7 @@ def test_odd_vectors(spark):
         (1, [1.0, 0.0], 0), (2, [2.0, 0.0], 0), (3, [1.0, 0.0], 0), (4, [1.0, 0.0], None), (5, None, 0),
         (6, [0.0, 0.0], 0), (7, [nan, 1.0], 0), (8, [inf, 1.0], 0), (9, [None, 1.0], 0), (10, [], 0),
         (11, [1.0, 0.0, 0.0], 0), (12, [1.0, 0.0], 1), (3, [1.0, 0.0], 0), (13, [0.0, 0.0], 0),
-    ]
+    ]
     vectors = spark.createDataFrame([(*r, "x") for r in rows], SCHEMA + ", links string")
     found = sorted((r.vec_id, r.n_links, r.component_id) for r in near_duplicate_vectors(vectors).collect())
     linked = {(1, 3, 1), (2, 3, 1), (3, 3, 1)}

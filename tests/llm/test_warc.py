@@ -14,7 +14,7 @@ INNER = "x\r\n\r\nWARC/1.1\r\nWARC-Type: response\r\nContent-Length: 5\r\n\r\nab
 PAGES = [
     (5, "http://a", "<p>same</p>"), (2, "http://b\r\nX: y", "<p>same</p>"), (3, None, None), (4, "u", ""),
     (6, "u", "é🙂\r\n\r\n"), (7, "u", INNER), (8, "u", "big " * 50_000), (9, "http://a", "<p>same</p>"),
-]
+]
 
 
 def expected(least=0):

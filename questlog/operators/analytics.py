@@ -537,4 +537,4 @@ def fact_differences(old: DataFrame, new: DataFrame) -> DataFrame:
         .select("country", "date", F.inline(F.array(*figures)))
         .filter(~F.col("as_coded").eqNullSafe(F.col("corrected")))
         .withColumn("difference", F.coalesce("corrected", zero) - F.coalesce("as_coded", zero))
-    )
+    )

@@ -414,7 +414,7 @@ class Cleaning:
             labelled.filter(F.col("rule").isNotNull()).select(*cols)
             .unionByName(incomplete.withColumn("rule", F.lit("incomplete")).select(*cols))
             .unionByName(duplicates.withColumn("rule", F.lit("duplicate")).select(*cols))
-        )
+        )
 
     def funnel(self, spark: SparkSession) -> DataFrame:
         """Rows remaining after each stage: seq, stage, rows (ten rows)."""
@@ -445,7 +445,7 @@ class Cleaning:
             counted = complete.join(lost, same, "full").select(
                 F.coalesce(complete["country"], lost["country"]).alias("country"),
                 "complete", "distinct", "removed", "incomplete",
-            )
+            )
         else:
             # Counting all rows reads no column of the log.
             counted = complete.crossJoin(self.log.agg(one.alias("total"))).withColumn(

@@ -15,7 +15,7 @@ REQUESTS = [
     (1, "a", None, "2024-01-01"), (2, "a", None, "2024-01-02"), (3, "a", None, None), (4, "A", None, None),
     (5, None, "DE", "2024-01-01"), (6, None, "DE", None), (7, None, "XX", None), (8, None, None, "2024-01-04"),
     (9, None, None, None), (10, "a", None, None), (11, None, None, "2020-01-01"),
-]
+]
 
 
 @pytest.fixture()

@@ -34,7 +34,8 @@ _SENT = pa.schema(
     + [(name, pa.binary()) for name in ("slices", "counts", "texts", "values", "keys")]
 )
 _PAIRS = "bucket int, slices binary, counts binary, texts binary, values binary, keys binary"
-_COUNTED_ROWS = 1 << 20
+_COUNTED_ROWS = 1 << 19
+BUCKETS_PER_PARTITION = 2  # a task holds one bucket at a time, so more of them need less memory
 
 
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -106,7 +107,7 @@ def _send_pairs(vocabulary: Vocabulary, buckets: int):
     def run(batches):
         number = TaskContext.get().partitionId() << 32
         for batch in batches:
-            for texts in text_slices(batch.column("text"), 8 << 20, IN_SLICE):
+            for texts in text_slices(batch.column("text"), most_rows=IN_SLICE):
                 number += 1
                 name = np.array([number], np.int64)
                 pairs, counts = _pairs_of(texts, vocabulary)
@@ -236,7 +237,7 @@ def score_by_cross_entropy_difference(
         np.array(totals, float),
         np.array(texts, float),
     )
-    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    buckets = BUCKETS_PER_PARTITION * int(spark.conf.get("spark.sql.shuffle.partitions"))
     losses = (
         marked.select("key", "text", "target").mapInArrow(_send_pairs(vocabulary, buckets), _PAIRS)
         .groupBy("bucket").applyInArrow(_score_pairs(vocabulary, smoothing, buckets), _PAIRS)

@@ -5,11 +5,16 @@ smoothing, and background counts scaled to the size of the target. For each word
 the target model minus that under the background model says how typical the word is of the target;
 a document's score is the mean over its words (lower: closer to the target).
 
-The vocabulary (the most frequent words; others count as one unknown word) is bounded and goes to
-every task. The bigram counts grow with the corpus and stay distributed: word pairs go to buckets by
-pair, which hold every occurrence of a pair and so can both count and score it. A task numbers the
-texts of each slice of its input, so that a pair travels with two bytes for its text; the buckets'
-sums return to the slices, which know the documents behind the numbers.
+Every word of the corpus belongs to the vocabulary, so neither words nor word pairs fit into a task.
+The loss of a text is a sum over its word pairs, in which each pair needs its own counts and those of
+its second word alone: what a word adds as the first of the next pair is added with the word itself.
+Pairs therefore go to buckets by their second word, which hold all that is needed to count and score
+them. Common words are the exception: at most `MOST_COMMON` of them can make up more than that part
+of the corpus each; every task knows their counts, and their pairs go to buckets by pair.
+
+A task sums the pairs of each slice of its input by text and numbers the texts, so that a pair travels
+once for a slice, with two bytes for each text; the buckets' sums return to the slices, which know the
+documents behind the numbers.
 """
 
 from __future__ import annotations
@@ -25,15 +30,15 @@ from questlog.config import ensure_checkpoint_dir
 from questlog.llm.joins import broadcast_if_small
 from questlog.llm.words import TextSlice, hash_words, mix, split_words, text_slices
 
-MOST_WORDS = 65_000
-UNKNOWN, EDGE = 0, 1  # word numbers; the edge stands before and behind each text
+MOST_COMMON = 1 << 16
+EDGE, UNKNOWN = np.uint64(0), np.uint64(1)  # the edge stands before and behind each text
 IN_SLICE = 1 << 15  # texts of a slice; the bit above marks target texts
-#: `slices` names the slices of a row; `texts` are numbers within them, `values` pairs or losses.
-_SENT = pa.schema(
-    [("bucket", pa.int32())]
-    + [(name, pa.binary()) for name in ("slices", "counts", "texts", "values", "keys")]
-)
-_PAIRS = "bucket int, slices binary, counts binary, texts binary, values binary, keys binary"
+#: Pairs of a slice: `words`, each with its number of `pairs`, each with its number of `texts`, each
+#: with how often it has the pair (`counts`). Losses: `slices`, each with its number (`counts`) of
+#: `texts` and `values`. Texts of a slice: their `keys` and numbers of pairs (`counts`).
+_PARTS = ("slices", "counts", "texts", "values", "keys", "words", "word_pairs", "pairs", "pair_texts")
+_SENT = pa.schema([("bucket", pa.int32())] + [(name, pa.binary()) for name in _PARTS])
+_PAIRS = ", ".join(["bucket int"] + [f"{name} binary" for name in _PARTS])
 _COUNTED_ROWS = 1 << 19
 BUCKETS_PER_PARTITION = 2  # a task holds one bucket at a time, so more of them need less memory
 
@@ -64,45 +69,98 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield summed()
 
 
-class Vocabulary:
-    """Word numbers by hash, with the counts of each word in target texts and in all texts."""
+class Counts:
+    """Counts in target texts and in all texts, by hash."""
+
+    def __init__(self, hashes: np.ndarray, counts: np.ndarray):
+        order = np.argsort(hashes)
+        self.hashes, self.counts = hashes[order], counts[order].astype(float)
+
+    @classmethod
+    def of(cls, rows: DataFrame) -> Counts:
+        """From the columns `word`, `target` and `all`."""
+        rows = rows.toArrow()
+        counts = np.stack([rows["target"].to_numpy(), rows["all"].to_numpy()], 1)
+        return cls(rows["word"].to_numpy().view(np.uint64), counts)
+
+    def find(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Where each hash stands, and whether it is there at all."""
+        if not len(self.hashes):
+            return np.zeros(len(hashes), np.int64), np.zeros(len(hashes), bool)
+        at = np.minimum(np.searchsorted(self.hashes, hashes), len(self.hashes) - 1)
+        return at, self.hashes[at] == hashes
+
+
+class Models:
+    """Both models but for the counts of single pairs and rare words."""
+
+    def __init__(self, common: Counts, known: np.ndarray | None, totals: np.ndarray, size: int, smoothing: float):
+        self.common, self.known, self.totals = common, known, totals
+        self.size, self.smoothing = size, smoothing
+        self.scale = totals[0] / max(totals[1], 1)
+
+    def loss(self, pairs: np.ndarray, words: np.ndarray) -> np.ndarray:
+        """Loss difference of a pair's second word, and its part as the first word of the next pair."""
+        share = (words + 1) / (self.totals + self.size)
+        near = pairs[:, 0] + self.smoothing * share[:, 0]
+        far = pairs[:, 1] * self.scale + self.smoothing * share[:, 1]
+        before = (words[:, 0] + self.smoothing) / (words[:, 1] * self.scale + self.smoothing)
+        return np.log(far / near * before)
+
+    def pairs_of(self, texts: TextSlice) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Hashes of all pairs and of their second words, and how many each text has."""
+        words = split_words(texts)
+        n_words = np.diff(words.bounds)
+        hashes = hash_words(texts, words, lower=True)
+        if self.known is not None:
+            hashes = np.where(np.isin(hashes, self.known), hashes, UNKNOWN)
+        line = np.full(len(hashes) + len(texts) + 1, EDGE, np.uint64)
+        line[np.arange(len(hashes)) + np.repeat(np.arange(len(texts)), n_words) + 1] = hashes
+        return mix(mix(line[:-1] + np.uint64(2)) + line[1:]), line[1:], n_words + 1
+
+
+def _bucket(hashes: np.ndarray, buckets: int) -> np.ndarray:
+    high = mix(hashes.astype(np.uint64)) >> np.uint64(32)
+    return ((high * np.uint64(buckets)) >> np.uint64(32)).astype(np.int32)
 
-    def __init__(self, words: np.ndarray, counts: np.ndarray, totals: np.ndarray, texts: np.ndarray):
-        order = np.argsort(words)
-        self.words = words[order]
-        counts = counts[order].astype(float)
-        rest = totals - counts.sum(0)
-        self.counts = np.concatenate([[rest, texts], counts]) if len(words) else np.array([rest, texts])
-        self.counts = np.maximum(self.counts, 0)
 
-    def number(self, hashes: np.ndarray) -> np.ndarray:
-        if not len(self.words):
-            return np.zeros(len(hashes), np.uint32)
-        at = np.minimum(np.searchsorted(self.words, hashes), len(self.words) - 1)
-        return np.where(self.words[at] == hashes, at + 2, UNKNOWN).astype(np.uint32)
+def _row(bucket: int, **parts: np.ndarray) -> dict:
+    return {"bucket": bucket} | {name: parts[name].tobytes() if name in parts else b"" for name in _PARTS}
 
 
-def _pairs_of(texts: TextSlice, vocabulary: Vocabulary) -> tuple[np.ndarray, np.ndarray]:
-    """Numbers of each word and the one before it, as one number, and how many each text has."""
-    words = split_words(texts)
-    n_words = np.diff(words.bounds)
-    numbers = np.full(len(words.starts) + len(texts) + 1, EDGE, np.uint32)
-    text = np.repeat(np.arange(len(texts)), n_words)
-    numbers[np.arange(len(words.starts)) + text + 1] = vocabulary.number(hash_words(texts, words, lower=True))
-    return numbers[:-1] << np.uint32(16) | numbers[1:], n_words + 1
+def _joined(table: pa.Table, name: str, kind: type) -> np.ndarray:
+    return np.frombuffer(b"".join(table[name].to_pylist()), kind)
 
 
-def _bucket(numbers: np.ndarray, buckets: int) -> np.ndarray:
-    high = mix(numbers.astype(np.uint64)) >> np.uint64(32)
-    return ((high * np.uint64(buckets)) >> np.uint64(32)).astype(np.int32)
+def _starts(*columns: np.ndarray) -> np.ndarray:
+    """Rows that differ from the one before them in some column."""
+    new = np.zeros(len(columns[0]), bool)
+    new[:1] = True
+    for column in columns:
+        new[1:] |= column[1:] != column[:-1]
+    return np.flatnonzero(new)
 
 
-def _row(bucket: int, slices=b"", counts=b"", texts=b"", values=b"", keys=b"") -> dict:
-    return dict(bucket=bucket, slices=slices, counts=counts, texts=texts, values=values, keys=keys)
+def _packed(bucket: np.ndarray, word: np.ndarray, pair: np.ndarray, text: np.ndarray, n: np.ndarray):
+    """(bucket, its parts of a row) for pairs of texts in order of bucket, word and pair."""
+    pairs, end = _starts(bucket, word, pair), len(pair)
+    words = pairs[_starts(bucket[pairs], word[pairs])]
+    cuts = np.append(_starts(bucket), end)
+    for a, b in zip(cuts, cuts[1:]):
+        own_pairs = pairs[slice(*np.searchsorted(pairs, [a, b]))]
+        own_words = words[slice(*np.searchsorted(words, [a, b]))]
+        yield int(bucket[a]), {
+            "words": word[own_words],
+            "word_pairs": np.diff(np.searchsorted(own_pairs, np.append(own_words, b))).astype(np.uint32),
+            "pairs": pair[own_pairs],
+            "pair_texts": np.diff(np.append(own_pairs, b)).astype(np.uint32),
+            "texts": text[a:b],
+            "counts": n[a:b].astype(np.uint32),
+        }
 
 
-def _send_pairs(vocabulary: Vocabulary, buckets: int):
-    """Word pairs to buckets by pair; the documents of each slice to buckets by slice, from -1 down."""
+def _send_pairs(models: Models, buckets: int):
+    """Word pairs to their buckets; the documents of each slice to buckets by slice, from -1 down."""
 
     def run(batches):
         number = TaskContext.get().partitionId() << 32
@@ -110,56 +168,54 @@ def _send_pairs(vocabulary: Vocabulary, buckets: int):
             for texts in text_slices(batch.column("text"), most_rows=IN_SLICE):
                 number += 1
                 name = np.array([number], np.int64)
-                pairs, counts = _pairs_of(texts, vocabulary)
+                pair, word, counts = models.pairs_of(texts)
                 own = slice(texts.first_row, texts.first_row + len(texts))
                 target = batch.column("target").to_numpy(zero_copy_only=False)[own]
                 text = np.arange(len(texts), dtype=np.uint16) | target.astype(np.uint16) << np.uint16(15)
                 text = np.repeat(text, counts)
-                bucket = _bucket(pairs, buckets)
-                order = np.argsort(bucket, kind="stable")
-                bucket, text, pairs = bucket[order], text[order], pairs[order]
-                cuts = np.append(np.flatnonzero(np.diff(bucket, prepend=-1)), len(text))
-                rows = [
-                    _row(int(bucket[a]), name.tobytes(), b"", text[a:b].tobytes(), pairs[a:b].tobytes())
-                    for a, b in zip(cuts, cuts[1:])
-                ]
-                keys = batch.column("key").to_numpy()[own].tobytes()
+                bucket = _bucket(np.where(models.common.find(word)[1], pair, word), buckets)
+                order = np.lexsort((pair, word, bucket))
+                bucket, word, pair, text = bucket[order], word[order], pair[order], text[order]
+                first = _starts(pair, text)
+                n = np.diff(np.append(first, len(pair)))
+                bucket, word, pair, text = bucket[first], word[first], pair[first], text[first]
+                rows = [_row(b, slices=name, **parts) for b, parts in _packed(bucket, word, pair, text, n)]
+                keys = batch.column("key").to_numpy()[own]
                 home = -1 - int(_bucket(name, buckets)[0])
-                rows.append(_row(home, name.tobytes(), counts.astype(np.int32).tobytes(), keys=keys))
+                rows.append(_row(home, slices=name, counts=counts.astype(np.int32), keys=keys))
                 yield pa.RecordBatch.from_pylist(rows, _SENT)
 
     return run
 
 
-def _score_pairs(vocabulary: Vocabulary, smoothing: float, buckets: int):
+def _summed(at: np.ndarray, n: np.ndarray, target: np.ndarray, size: int) -> np.ndarray:
+    return np.stack([np.bincount(at, n * target, size), np.bincount(at, n, size)], 1)
+
+
+def _score_pairs(models: Models, buckets: int):
     """Of a bucket of pairs, the summed loss difference for each text, sent back to its slice."""
-    words = vocabulary.counts
-    totals = words.sum(0)
-    share = (words + 1) / (totals + len(words))
-    scale = totals[0] / max(totals[1], 1)
 
     def run(table: pa.Table) -> pa.Table:
         if table["bucket"][0].as_py() < 0:
             return table
-        slices = np.frombuffer(b"".join(table["slices"].to_pylist()), np.int64)
+        slices = _joined(table, "slices", np.int64)
         sizes = [len(x) // 2 for x in table["texts"].to_pylist()]
-        text = np.frombuffer(b"".join(table["texts"].to_pylist()), np.uint16)
-        pairs = np.frombuffer(b"".join(table["values"].to_pylist()), np.uint32)
+        text, n = _joined(table, "texts", np.uint16), _joined(table, "counts", np.uint32)
         doc = np.repeat(np.arange(len(slices)) * IN_SLICE, sizes) + (text & np.uint16(IN_SLICE - 1))
-        order = np.lexsort((doc, pairs))
-        pairs, doc, target = pairs[order], doc[order], (text[order] >> np.uint16(15)).astype(float)
-        new_pair = np.diff(pairs, prepend=~pairs[:1]) != 0
-        cell = np.cumsum(new_pair | (np.diff(doc, prepend=-1) != 0)) - 1
-        pair = np.cumsum(new_pair) - 1
+        target = text >> np.uint16(15)
+        words, word = np.unique(_joined(table, "words", np.uint64), return_inverse=True)
+        pairs, pair = np.unique(_joined(table, "pairs", np.uint64), return_inverse=True)
+        pair_texts = _joined(table, "pair_texts", np.uint32)
+        word = np.repeat(np.repeat(word, _joined(table, "word_pairs", np.uint32)), pair_texts)
+        pair = np.repeat(pair, pair_texts)
+        # All of a rare word is here; of a common one, only some pairs.
+        of_words = _summed(word, n, target, len(words))
+        at, common = models.common.find(words)
+        of_words[common] = models.common.counts[at[common]]
         # A document is scored by what the other documents say about its pairs.
-        own, own_target = np.bincount(cell), np.bincount(cell, target)
-        n_target = np.maximum(np.bincount(pair, target)[pair] - own_target[cell], 0)
-        n_all = np.maximum(np.bincount(pair)[pair] - own[cell], 0)
-        before, word = pairs >> np.uint32(16), pairs & np.uint32(0xFFFF)
-        near = (n_target + smoothing * share[word, 0]) / (words[before, 0] + smoothing)
-        far = (n_all * scale + smoothing * share[word, 1]) / (words[before, 1] * scale + smoothing)
+        others = _summed(pair, n, target, len(pairs))[pair] - np.stack([n * target, n], 1)
         docs, doc = np.unique(doc, return_inverse=True)
-        loss = np.bincount(doc, np.log(far) - np.log(near)).astype(np.float32)
+        loss = np.bincount(doc, n * models.loss(others, of_words[word])).astype(np.float32)
         rows, home = [], -1 - _bucket(slices, buckets)
         cuts = np.searchsorted(docs, np.arange(len(slices) + 1) * IN_SLICE)
         for bucket in np.unique(home):
@@ -168,8 +224,7 @@ def _score_pairs(vocabulary: Vocabulary, smoothing: float, buckets: int):
             counts = np.array([p.stop - p.start for p in parts], np.int32)
             texts = np.concatenate([docs[p] % IN_SLICE for p in parts]).astype(np.uint16)
             losses = np.concatenate([loss[p] for p in parts])
-            packed = (slices[back], counts, texts, losses)
-            rows.append(_row(int(bucket), *(x.tobytes() for x in packed)))
+            rows.append(_row(int(bucket), slices=slices[back], counts=counts, texts=texts, values=losses))
         return pa.Table.from_pylist(rows, _SENT)
 
     return run
@@ -200,7 +255,7 @@ def score_by_cross_entropy_difference(
     target: DataFrame,
     id_col: str = "doc_id",
     text_col: str = "text",
-    vocabulary_size: int = MOST_WORDS,
+    vocabulary_size: int | None = None,
     smoothing: float = 20.0,
 ) -> DataFrame:
     """Score all documents by how much better the target's model predicts them.
@@ -210,10 +265,9 @@ def score_by_cross_entropy_difference(
     background model, in nats for each word and the end of the text. Null and empty texts are scored
     on their end alone. Rows with the same id and text count once as often as they occur and share
     one score; without any target both models are flat and only the background matters. Further
-    columns are ignored.
+    columns are ignored. All words count, unless `vocabulary_size` asks for the most frequent ones
+    alone; these then go to every task, and the others count as one unknown word.
     """
-    if vocabulary_size > (1 << 16) - 2:
-        raise ValueError("the vocabulary must fit into 16-bit word numbers")
     spark = docs.sparkSession
     ensure_checkpoint_dir(spark)
     chosen = target.where(F.col(id_col).isNotNull()).select(F.col(id_col).alias("chosen")).distinct()
@@ -228,19 +282,25 @@ def score_by_cross_entropy_difference(
         marked.select("text", "target").mapInArrow(_count_words, "word bigint, target bigint, all bigint")
         .groupBy("word").agg(F.sum("target").alias("target"), F.sum("all").alias("all")).checkpoint()
     )
-    totals = [x or 0 for x in counts.agg(F.sum("target"), F.sum("all")).first()]
     texts = [x or 0 for x in marked.agg(F.count_if("target"), F.count("*")).first()]
-    most = counts.orderBy(F.desc("all"), "word").limit(vocabulary_size).toArrow()
-    vocabulary = Vocabulary(
-        most["word"].to_numpy().view(np.uint64),
-        np.stack([most["target"].to_numpy(), most["all"].to_numpy()], 1),
-        np.array(totals, float),
-        np.array(texts, float),
+    size, n_target, n_all = counts.agg(F.count("*"), F.sum("target"), F.sum("all")).first()
+    totals, known = np.array([n_target or 0, n_all or 0], float), None
+    special = [(EDGE, texts)]
+    if vocabulary_size is not None and vocabulary_size < size:
+        most = Counts.of(counts.orderBy(F.desc("all"), "word").limit(vocabulary_size))
+        size, known = vocabulary_size, most.hashes
+        special.append((UNKNOWN, totals - most.counts.sum(0)))
+    totals += texts
+    common = most if known is not None else Counts.of(counts.where(F.col("all") > totals[1] / MOST_COMMON))
+    common = Counts(
+        np.append(common.hashes, np.array([word for word, _ in special], np.uint64)),
+        np.concatenate([common.counts, [n for _, n in special]]),
     )
+    models = Models(common, known, totals, size + 2, smoothing)
     buckets = BUCKETS_PER_PARTITION * int(spark.conf.get("spark.sql.shuffle.partitions"))
     losses = (
-        marked.select("key", "text", "target").mapInArrow(_send_pairs(vocabulary, buckets), _PAIRS)
-        .groupBy("bucket").applyInArrow(_score_pairs(vocabulary, smoothing, buckets), _PAIRS)
+        marked.select("key", "text", "target").mapInArrow(_send_pairs(models, buckets), _PAIRS)
+        .groupBy("bucket").applyInArrow(_score_pairs(models, buckets), _PAIRS)
         .groupBy("bucket").applyInArrow(_sum_losses, "key bigint, loss double, n bigint")
         .groupBy("key").agg(F.sum("loss").alias("loss"), F.sum("n").alias("n"))
     )

@@ -61,3 +61,16 @@ def test_small_vocabulary_repeated_rows_and_no_target(spark):
 def test_empty_table(spark):
     docs = spark.createDataFrame([], "doc_id long, text string")
     assert score_by_cross_entropy_difference(docs, docs).count() == 0
+
+
+def test_rare_words_count_however_many_words_there_are(spark):
+    """70,000 more frequent words do not keep the rare ones from telling two texts apart."""
+    frequent = [(i, " ".join(f"w{i * 700 + k}" for k in range(700)) + " end") for i in range(100)]
+    rows = [*frequent, *((1000 + i, text) for i, text in enumerate(t for _, t in frequent))]
+    rows += [(5000, "end rare typical"), (5001, "end rare typical"), (5002, "end scarce unusual")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    target = {5000, *range(50)}
+    ids = spark.createDataFrame([(i,) for i in target], "doc_id long")
+    found = {r.doc_id: r.score for r in score_by_cross_entropy_difference(docs, ids).collect()}
+    expected = plain(rows, target)
+    assert all(isclose(found[i], score, abs_tol=1e-6) for i, (_, score) in expected.items())

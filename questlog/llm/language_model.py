@@ -10,7 +10,9 @@ The loss of a text is a sum over its word pairs, in which each pair needs its ow
 its second word alone: what a word adds as the first of the next pair is added with the word itself.
 Pairs therefore go to buckets by their second word, which hold all that is needed to count and score
 them. Common words are the exception: at most `MOST_COMMON` of them can make up more than that part
-of the corpus each; every task knows their counts, and their pairs go to buckets by pair.
+of the corpus each; every task knows their counts, and their pairs go to buckets by pair. Common pairs,
+bounded in the same way, are counted first and scored where they stand. So no bucket receives more than
+a small part of the corpus for a single word or pair, however often it occurs.
 
 A task sums the pairs of each slice of its input by text and numbers the texts, so that a pair travels
 once for a slice, with two bytes for each text; the buckets' sums return to the slices, which know the
@@ -35,7 +37,8 @@ EDGE, UNKNOWN = np.uint64(0), np.uint64(1)  # the edge stands before and behind
 IN_SLICE = 1 << 15  # texts of a slice; the bit above marks target texts
 #: Pairs of a slice: `words`, each with its number of `pairs`, each with its number of `texts`, each
 #: with how often it has the pair (`counts`). Losses: `slices`, each with its number (`counts`) of
-#: `texts` and `values`. Texts of a slice: their `keys` and numbers of pairs (`counts`).
+#: `texts` and `values`. Texts of a slice: their `keys`, numbers of pairs (`counts`) and losses so far
+#: (`values`).
 _PARTS = ("slices", "counts", "texts", "values", "keys", "words", "word_pairs", "pairs", "pair_texts")
 _SENT = pa.schema([("bucket", pa.int32())] + [(name, pa.binary()) for name in _PARTS])
 _PAIRS = ", ".join(["bucket int"] + [f"{name} binary" for name in _PARTS])
@@ -92,12 +95,13 @@ class Counts:
 
 
 class Models:
-    """Both models but for the counts of single pairs and rare words."""
+    """Both models but for the counts of rare pairs and rare words."""
 
     def __init__(self, common: Counts, known: np.ndarray | None, totals: np.ndarray, size: int, smoothing: float):
         self.common, self.known, self.totals = common, known, totals
         self.size, self.smoothing = size, smoothing
         self.scale = totals[0] / max(totals[1], 1)
+        self.common_pairs = Counts(np.empty(0, np.uint64), np.empty((0, 2)))
 
     def loss(self, pairs: np.ndarray, words: np.ndarray) -> np.ndarray:
         """Loss difference of a pair's second word, and its part as the first word of the next pair."""
@@ -119,6 +123,42 @@ class Models:
         return mix(mix(line[:-1] + np.uint64(2)) + line[1:]), line[1:], n_words + 1
 
 
+def _often_in_slices(models: Models):
+    """(word, number) of the pairs that make up more than their part of a slice.
+
+    A pair that is common in the corpus is so in some slices, and they miss less than that part of it.
+    """
+
+    def run(batches):
+        for batch in batches:
+            for texts in text_slices(batch.column("text")):
+                pairs, n = np.unique(models.pairs_of(texts)[0], return_counts=True)
+                often = n > n.sum() / MOST_COMMON
+                yield pa.RecordBatch.from_arrays([pa.array(pairs[often].view(np.int64)), pa.array(n[often])], ["word", "all"])
+
+    return run
+
+
+def _count_pairs(models: Models, pairs: np.ndarray):
+    """(word, number in target texts, number in all texts) of the given pairs, for each task."""
+    wanted = Counts(pairs, np.zeros((len(pairs), 2)))
+
+    def run(batches):
+        found = np.zeros((len(pairs), 2), np.int64)
+        for batch in batches:
+            for texts in text_slices(batch.column("text")):
+                pair, _, counts = models.pairs_of(texts)
+                target = batch.column("target").slice(texts.first_row, len(texts)).to_numpy(zero_copy_only=False)
+                at, there = wanted.find(pair)
+                at, target = at[there], np.repeat(target, counts)[there]
+                found += _summed(at, np.ones(len(at)), target, len(pairs)).astype(np.int64)
+        some = np.flatnonzero(found[:, 1])
+        columns = [wanted.hashes[some].view(np.int64), *found[some].T]
+        yield pa.RecordBatch.from_arrays([pa.array(np.ascontiguousarray(c)) for c in columns], ["word", "target", "all"])
+
+    return run
+
+
 def _bucket(hashes: np.ndarray, buckets: int) -> np.ndarray:
     high = mix(hashes.astype(np.uint64)) >> np.uint64(32)
     return ((high * np.uint64(buckets)) >> np.uint64(32)).astype(np.int32)
@@ -159,6 +199,13 @@ def _packed(bucket: np.ndarray, word: np.ndarray, pair: np.ndarray, text: np.nda
         }
 
 
+def _common_losses(models: Models, at: np.ndarray, word: np.ndarray, text: np.ndarray, n: np.ndarray, texts: int):
+    """Summed loss difference of each text over its common pairs, whose words are common too."""
+    others = models.common_pairs.counts[at] - np.stack([n * (text >> np.uint16(15)), n], 1)
+    loss = models.loss(others, models.common.counts[models.common.find(word)[0]])
+    return np.bincount(text & np.uint16(IN_SLICE - 1), n * loss, texts)
+
+
 def _send_pairs(models: Models, buckets: int):
     """Word pairs to their buckets; the documents of each slice to buckets by slice, from -1 down."""
 
@@ -179,10 +226,13 @@ def _send_pairs(models: Models, buckets: int):
                 first = _starts(pair, text)
                 n = np.diff(np.append(first, len(pair)))
                 bucket, word, pair, text = bucket[first], word[first], pair[first], text[first]
-                rows = [_row(b, slices=name, **parts) for b, parts in _packed(bucket, word, pair, text, n)]
+                at, common = models.common_pairs.find(pair)
+                loss = _common_losses(models, at[common], word[common], text[common], n[common], len(texts))
+                rest = (x[~common] for x in (bucket, word, pair, text, n))
+                rows = [_row(b, slices=name, **parts) for b, parts in _packed(*rest)]
                 keys = batch.column("key").to_numpy()[own]
                 home = -1 - int(_bucket(name, buckets)[0])
-                rows.append(_row(home, slices=name, counts=counts.astype(np.int32), keys=keys))
+                rows.append(_row(home, slices=name, counts=counts.astype(np.int32), keys=keys, values=loss))
                 yield pa.RecordBatch.from_pylist(rows, _SENT)
 
     return run
@@ -237,7 +287,7 @@ def _sum_losses(table: pa.Table) -> pa.Table:
     for row in rows:
         if row["keys"]:
             keys, counts = np.frombuffer(row["keys"], np.int64), np.frombuffer(row["counts"], np.int32)
-            found[row["slices"]] = keys, np.zeros(len(keys)), counts
+            found[row["slices"]] = keys, np.frombuffer(row["values"], np.float64).copy(), counts
     for row in rows:
         if not row["keys"]:
             counts, texts = np.frombuffer(row["counts"], np.int32), np.frombuffer(row["texts"], np.uint16)
@@ -250,6 +300,39 @@ def _sum_losses(table: pa.Table) -> pa.Table:
     return pa.table({"key": columns[0], "loss": columns[1], "n": columns[2].astype(np.int64)})
 
 
+def _fit(marked: DataFrame, vocabulary_size: int | None, smoothing: float) -> Models:
+    """Both models, from the columns `text` and `target`."""
+    counts = (
+        marked.select("text", "target").mapInArrow(_count_words, "word bigint, target bigint, all bigint")
+        .groupBy("word").agg(F.sum("target").alias("target"), F.sum("all").alias("all")).checkpoint()
+    )
+    texts = [x or 0 for x in marked.agg(F.count_if("target"), F.count("*")).first()]
+    size, n_target, n_all = counts.agg(F.count("*"), F.sum("target"), F.sum("all")).first()
+    totals, known = np.array([n_target or 0, n_all or 0], float), None
+    special = [(EDGE, texts)]
+    if vocabulary_size is not None and vocabulary_size < size:
+        most = Counts.of(counts.orderBy(F.desc("all"), "word").limit(vocabulary_size))
+        size, known = vocabulary_size, most.hashes
+        special.append((UNKNOWN, totals - most.counts.sum(0)))
+    totals += texts
+    common = most if known is not None else Counts.of(counts.where(F.col("all") > totals[1] / MOST_COMMON))
+    common = Counts(
+        np.append(common.hashes, np.array([word for word, _ in special], np.uint64)),
+        np.concatenate([common.counts, [n for _, n in special]]),
+    )
+    models = Models(common, known, totals, size + 2, smoothing)
+    often = (
+        marked.select("text").mapInArrow(_often_in_slices(models), "word bigint, all bigint")
+        .groupBy("word").agg(F.sum("all").alias("all")).where(F.col("all") > totals[1] / MOST_COMMON).toArrow()
+    )
+    pairs = often["word"].to_numpy().view(np.uint64)
+    models.common_pairs = Counts.of(
+        marked.select("text", "target").mapInArrow(_count_pairs(models, pairs), "word bigint, target bigint, all bigint")
+        .groupBy("word").agg(F.sum("target").alias("target"), F.sum("all").alias("all"))
+    )
+    return models
+
+
 def score_by_cross_entropy_difference(
     docs: DataFrame,
     target: DataFrame,
@@ -278,25 +361,7 @@ def score_by_cross_entropy_difference(
         .join(chosen, F.col("doc") == F.col("chosen"), "left")
         .select("doc", F.xxhash64("doc", "text").alias("key"), "text", F.col("chosen").isNotNull().alias("target"))
     )
-    counts = (
-        marked.select("text", "target").mapInArrow(_count_words, "word bigint, target bigint, all bigint")
-        .groupBy("word").agg(F.sum("target").alias("target"), F.sum("all").alias("all")).checkpoint()
-    )
-    texts = [x or 0 for x in marked.agg(F.count_if("target"), F.count("*")).first()]
-    size, n_target, n_all = counts.agg(F.count("*"), F.sum("target"), F.sum("all")).first()
-    totals, known = np.array([n_target or 0, n_all or 0], float), None
-    special = [(EDGE, texts)]
-    if vocabulary_size is not None and vocabulary_size < size:
-        most = Counts.of(counts.orderBy(F.desc("all"), "word").limit(vocabulary_size))
-        size, known = vocabulary_size, most.hashes
-        special.append((UNKNOWN, totals - most.counts.sum(0)))
-    totals += texts
-    common = most if known is not None else Counts.of(counts.where(F.col("all") > totals[1] / MOST_COMMON))
-    common = Counts(
-        np.append(common.hashes, np.array([word for word, _ in special], np.uint64)),
-        np.concatenate([common.counts, [n for _, n in special]]),
-    )
-    models = Models(common, known, totals, size + 2, smoothing)
+    models = _fit(marked, vocabulary_size, smoothing)
     buckets = BUCKETS_PER_PARTITION * int(spark.conf.get("spark.sql.shuffle.partitions"))
     losses = (
         marked.select("key", "text", "target").mapInArrow(_send_pairs(models, buckets), _PAIRS)

@@ -5,7 +5,10 @@ import re
 from collections import Counter
 from math import isclose, log
 
-from questlog.llm.language_model import score_by_cross_entropy_difference
+import numpy as np
+from pyspark.sql import functions as F
+
+from questlog.llm.language_model import _PAIRS, _fit, _send_pairs, score_by_cross_entropy_difference
 
 SCHEMA = "doc_id long, text string, n long"
 
@@ -74,3 +77,11 @@ def test_rare_words_count_however_many_words_there_are(spark):
     found = {r.doc_id: r.score for r in score_by_cross_entropy_difference(docs, ids).collect()}
     expected = plain(rows, target)
     assert all(isclose(found[i], score, abs_tol=1e-6) for i, (_, score) in expected.items())
+
+
+def test_no_bucket_gathers_a_pair_that_all_texts_hold(spark):
+    rows = [(i, f"of the x{i} y{i} of the") for i in range(3000)]
+    docs = spark.createDataFrame(rows, "key long, text string").withColumn("target", F.col("key") % 2 == 0)
+    sent = docs.repartition(4).mapInArrow(_send_pairs(_fit(docs, None, 20.0), 8), _PAIRS).where("bucket >= 0")
+    texts_of_a_pair = [np.frombuffer(r.pair_texts, np.uint32).max() for r in sent.select("pair_texts").collect()]
+    assert max(texts_of_a_pair, default=0) <= 1

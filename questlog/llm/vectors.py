@@ -5,6 +5,10 @@ a split go to both sides (spill), and several trees split differently, so that c
 in some leaf nearly always. Vectors are compared within leaves only, in double precision. Trees
 are fitted on a bounded sample; every vector is indexed and compared.
 
+The more vectors, the deeper the trees and the more links each of them loses. The number of trees
+therefore follows from measured recall: a bounded set of vectors, some of them from the largest groups,
+is compared with all others, and trees are added until enough of the links found meet in a leaf.
+
 Equal vectors count as one with a weight. A pair that shares several leaves is counted in the
 first of them only, so leaves can report numbers of links and connected groups instead of pairs.
 """
@@ -19,6 +23,7 @@ from questlog.config import ensure_checkpoint_dir
 from questlog.llm.components import connected_components
 
 BLOCK = 1024
+RANDOM_QUERIES, GROUP_QUERIES = 512, 128
 _LINKS = "rep bigint, links bigint, root bigint"
 
 
@@ -27,7 +32,10 @@ def _unit(vectors: np.ndarray) -> np.ndarray:
 
 
 class _Forest:
-    """Trees as lists of nodes: (direction, low, high, left, right), or None for a leaf."""
+    """Trees as lists of nodes: (direction, low, high, left, right), or None for a leaf.
+
+    A forest with more trees begins with those of a smaller one.
+    """
 
     def __init__(self, sample: np.ndarray, trees: int, depth: int, spill: float, seed: int):
         self.trees = []
@@ -95,6 +103,74 @@ def _assign(forest: _Forest):
     return run
 
 
+def _queries(sample: pa.Table, threshold: float) -> tuple[pa.Table, np.ndarray]:
+    """Vectors to measure recall with, and which of them stand for the largest groups.
+
+    The sample is in random order. Members of large groups are those with most links in a part of it.
+    """
+    part = sample.slice(0, 8 * BLOCK)
+    vectors, labels = _unit(_matrix(part["vector"])), part["label_hash"].to_numpy()
+    linked = (vectors[:BLOCK] @ vectors.T >= threshold) & (labels[:BLOCK, None] == labels)
+    most = np.argsort(-linked.sum(1), kind="stable")[:GROUP_QUERIES]
+    chosen = np.concatenate([np.arange(min(RANDOM_QUERIES, len(part))), most])
+    return part.take(pa.array(chosen)), np.arange(len(chosen)) >= len(chosen) - len(most)
+
+
+def _first_meetings(forest: _Forest, queries: pa.Table, large: np.ndarray, threshold: float):
+    """Numbers of links of the queries by the first tree that has both ends in a leaf.
+
+    `place` counts trees, and one more for links in no leaf; those of large groups follow the others.
+    """
+    vectors, trees = _unit(_matrix(queries["vector"])), len(forest.trees)
+    labels, reps = queries["label_hash"].to_numpy(), queries["rep"].to_numpy()
+    query, query_leaf = forest.leaves(vectors)
+    ends = np.cumsum([len(nodes) for nodes in forest.trees])
+
+    def run(batches):
+        total = np.zeros(2 * (trees + 1), np.int64)
+        for batch in batches:
+            rows = _unit(_matrix(batch.column("vector"))) if batch.num_rows else np.empty((0, vectors.shape[1]))
+            linked = (rows @ vectors.T >= threshold) & (batch.column("label_hash").to_numpy()[:, None] == labels)
+            linked &= batch.column("rep").to_numpy()[:, None] != reps
+            some = np.flatnonzero(linked.any(1))
+            if not len(some):
+                continue
+            linked, copies = linked[some], batch.column("copies").to_numpy()[some]
+            row, leaf = forest.leaves(rows[some])
+            order = np.argsort(leaf, kind="stable")
+            row, leaf = row[order], leaf[order]
+            first = np.full(linked.shape, trees)
+            for own in np.unique(query_leaf)[::-1]:
+                inside = row[slice(*np.searchsorted(leaf, [own, own + 1]))]
+                first[np.ix_(inside, query[query_leaf == own])] = np.searchsorted(ends, own, "right")
+            a, b = np.nonzero(linked)
+            np.add.at(total, first[a, b] + large[b] * (trees + 1), copies[a])
+        yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(total))), pa.array(total)], ["place", "links"])
+
+    return run
+
+
+def _fitted(own: DataFrame, sample: pa.Table, depth: int, trees: int, spill: float, seed: int, threshold: float, recall: float) -> _Forest:
+    """A forest of at least `trees` trees that finds the share `recall` of links, in large groups too."""
+    vectors = _unit(_matrix(sample["vector"]))
+    forest = _Forest(vectors, trees, depth, spill, seed)
+    if not depth:
+        return forest
+    queries, large = _queries(sample, threshold)
+    while True:
+        measured = own.mapInArrow(_first_meetings(forest, queries, large, threshold), "place bigint, links bigint")
+        links = np.zeros(2 * (len(forest.trees) + 1))
+        for place, n in measured.groupBy("place").agg(F.sum("links")).collect():
+            links[place] = n
+        links = links.reshape(2, -1)
+        found = np.cumsum(links, 1)[:, :-1] >= recall * links.sum(1, keepdims=True)
+        enough = np.flatnonzero(found.all(0)) + 1
+        if len(enough):
+            forest.trees = forest.trees[: max(trees, enough[0])]
+            return forest
+        forest = _Forest(vectors, 2 * len(forest.trees), depth, spill, seed)
+
+
 def _joined_roots(roots: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
     """Groups (each named by its smallest row) after joining those of rows a[i] and b[i]."""
     while True:
@@ -119,8 +195,8 @@ def _compare(threshold: float):
         other = lists.flatten().to_numpy()
         member, other = member[other < leaf], other[other < leaf]
         names, other = np.unique(other, return_inverse=True)
-        earlier = np.zeros((len(lists), len(names)), np.float32)
-        earlier[member, other] = 1
+        earlier = np.zeros((len(lists), len(names) // 8 + 1), np.uint8)  # a bit for each leaf
+        np.bitwise_or.at(earlier, (member, other // 8), (1 << other % 8).astype(np.uint8))
         links, roots = np.zeros(len(reps), np.int64), np.arange(len(reps))
         for low in range(0, len(reps), BLOCK):
             for left in range(0, low + 1, BLOCK):
@@ -132,7 +208,7 @@ def _compare(threshold: float):
                 a, b = a[new], b[new]
                 for at in range(0, len(a), BLOCK * 16):
                     part = slice(at, at + BLOCK * 16)
-                    met = (earlier[a[part]] * earlier[b[part]]).any(1)
+                    met = (earlier[a[part]] & earlier[b[part]]).any(1)
                     x, y = a[part][~met], b[part][~met]
                     np.add.at(links, x, copies[y])
                     np.add.at(links, y, copies[x])
@@ -154,6 +230,7 @@ def near_duplicate_vectors(
     spill: float = 0.12,
     sample_rows: int = 50_000,
     seed: int = 17,
+    recall: float = 0.95,
 ) -> DataFrame:
     """Group vectors of equal label whose cosine similarity is at least `threshold`.
 
@@ -163,7 +240,8 @@ def near_duplicate_vectors(
     with nothing; so do vectors of different lengths with each other. Links are never wrong, but a
     few of those near the threshold may be missed. Repeated rows count as separate vectors. The
     trees are fitted on at most `sample_rows` vectors and split until leaves hold about `leaf_rows`
-    of all vectors.
+    of all vectors. There are at least `trees` of them, and as many more as it takes to find the share
+    `recall` of the links, measured on a sample of vectors.
     """
     ensure_checkpoint_dir(vectors.sparkSession)
     rows = vectors.select(
@@ -184,11 +262,10 @@ def near_duplicate_vectors(
     )
     found = None
     for width, total in [tuple(r) for r in classes.groupBy("width").count().collect()]:
-        own = classes.where(F.col("width") == width)
-        sample = own.orderBy(F.xxhash64("rep", F.lit(seed))).limit(sample_rows).select("vector")
-        sample = _unit(_matrix(sample.toArrow()["vector"]))
+        own = classes.where(F.col("width") == width).withColumn("label_hash", F.xxhash64("label"))
+        sample = own.orderBy(F.xxhash64("rep", F.lit(seed))).limit(sample_rows).select("vector", "rep", "label_hash").toArrow()
         depth = max(0, int(np.ceil(np.log2(total / leaf_rows))))
-        forest = _Forest(sample, trees, depth, spill, seed)
+        forest = _fitted(own, sample, depth, trees, spill, seed, threshold, recall)
         spread = own.select("label", "rep", "copies", "vector").mapInArrow(
             _assign(forest),
             f"leaf int, label {rows.schema['label'].dataType.simpleString()}, rep bigint, "

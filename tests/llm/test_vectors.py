@@ -44,6 +44,17 @@ def test_finds_nearly_all_links_and_no_others(spark):
     assert all(r.component_id <= i and r.kept == (r.component_id == i) for i, r in exact.items())
 
 
+def test_deep_trees_keep_the_links_of_a_large_group(spark):
+    rng = np.random.default_rng(5)
+    x = rng.standard_normal((3000, 64))
+    x[:1000] = rng.standard_normal(64) + 0.23 * x[:1000]  # different copies with a mean cosine of 0.95
+    rows = [(i, v.tolist(), 0) for i, v in enumerate(x)]
+    links, total = plain(rows)
+    found = near_duplicate_vectors(spark.createDataFrame(rows, SCHEMA), leaf_rows=6).collect()
+    assert all(r.n_links <= links[r.vec_id] for r in found)
+    assert sum(r.n_links for r in found) / 2 >= 0.9 * total
+
+
 def test_odd_vectors(spark):
     nan, inf = float("nan"), float("inf")
     rows = [

@@ -5,6 +5,7 @@ other: a random walk reads the words of a text, and before each step a random fu
 just read decides whether to move on or to stay. Texts a few edits apart fall back into step, so
 their walks agree in most places. Walks are compared at a few sampled places (bit-sampling LSH);
 this is repeated with new walks until an item at the edit limit is found with the target recall.
+Short items are searched for as they are.
 
 Every word of a document may start a window of the size of an item. Windows that hold too few
 words of the benchmark cannot be within the limit and are left out before the walk. What the walks
@@ -20,10 +21,10 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 
-from questlog.llm.words import TextSlice, hash_words, mix, split_words, text_slices
+from questlog.llm.words import TextSlice, hash_runs, hash_words, mix, split_words, text_slices
 
 ITEMS_AT_ONCE = 20_000
-SAMPLED, MOST_WALKS = 3, 40
+SAMPLED, MEASURED = 3, 200
 _FILTER_BITS = 20
 _END = np.uint64(0)
 
@@ -97,6 +98,12 @@ class ItemIndex:
         self.items = [hashes[a:b] for a, b in zip(words.bounds, words.bounds[1:])]
         self.known = np.zeros(1 << _FILTER_BITS, bool)
         self.classes: list[_SizeClass] = []
+        self.short: list[tuple[int, np.ndarray, np.ndarray]] = []
+        for size in np.unique(length[(length > 0) & (length < min_words)]):
+            own = np.flatnonzero(length == size)
+            runs = np.concatenate([hash_runs(self.items[i], int(size)) for i in own])
+            order = np.argsort(runs, kind="stable")
+            self.short.append((int(size), runs[order], own[order]))
         rest = np.flatnonzero(length >= min_words)
         for i in rest:
             self.known[self._cell(self.items[i])] = True
@@ -118,21 +125,17 @@ class ItemIndex:
         words = np.concatenate([self.items[i] for i in members])
         ends = np.cumsum(length[members])
         starts = ends - length[members]
-        places = [
-            np.sort(np.random.default_rng([shortest, w]).choice(2 * shortest, SAMPLED, replace=False))
-            for w in range(MOST_WALKS)
-        ]
-        walks, missed = [], 1.0
-        changed = self._changed(members[:200])
-        for seed in range(MOST_WALKS):
-            signatures = _signatures(words, starts, ends, seed, places[seed])
+        tried = np.resize(np.arange(len(members)), MEASURED)
+        changed = self._changed(members[tried])
+        walks, found = [], np.zeros(len(tried), bool)
+        while not walks or found.mean() < recall:
+            seed = len(walks)
+            places = np.sort(np.random.default_rng([shortest, seed]).choice(2 * shortest, SAMPLED, replace=False))
+            signatures = _signatures(words, starts, ends, seed, places)
             order = np.argsort(signatures)
-            reads = [np.unique(r) for r in _walk(words, starts, ends, seed, places[seed])]
-            walks.append((seed, places[seed], reads, signatures[order], members[order]))
-            found = _signatures(*changed, seed, places[seed]) == signatures[: len(members[:200])]
-            missed *= 1 - min(max(found.mean(), 0.02), 0.99)
-            if missed <= 1 - recall:
-                break
+            reads = [np.unique(r) for r in _walk(words, starts, ends, seed, places)]
+            walks.append((seed, places, reads, signatures[order], members[order]))
+            found |= _signatures(*changed, seed, places) == signatures[tried]
         return _SizeClass(members, shortest, longest, self._edits(longest), walks)
 
     def _changed(self, members: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -181,10 +184,24 @@ class ItemIndex:
             for a, b in zip(new, np.append(new[1:], len(start))):
                 yield int(text[a]), int(item_of[a]), start[a:b]
 
+    def _verbatim(self, hashes: np.ndarray, bounds: np.ndarray) -> Iterator[tuple[int, int, int, int, int]]:
+        """The first place of each short item in each text, as `search` gives it."""
+        end_of = np.repeat(bounds[1:], np.diff(bounds))
+        for size, runs, members in self.short:
+            here = hash_runs(hashes, size)
+            low, high = np.searchsorted(runs, here), np.searchsorted(runs, here, "right")
+            starts = np.flatnonzero((high > low) & (np.arange(len(here)) + size <= end_of[: len(here)]))
+            text = np.searchsorted(bounds, starts, "right") - 1
+            for at in np.unique(text * len(runs) + low[starts], return_index=True)[1]:
+                start = starts[at]
+                for item in members[low[start] : high[start]]:
+                    yield int(text[at]), int(item), int(start - bounds[text[at]]), size, 0
+
     def search(self, texts: TextSlice) -> Iterator[tuple[int, int, int, int, int]]:
         """(text, item, first word, words, edits) of the best match of each item in each text."""
         words = split_words(texts)
         hashes = hash_words(texts, words, lower=True)
+        yield from self._verbatim(hashes, words.bounds)
         for text, item, starts in self._proposed(hashes, words.bounds):
             own = self.items[item]
             limit, best = self._edits(len(own)), None
@@ -228,7 +245,7 @@ def find_benchmark_items(
 
     Returns a row for each pair: the document's id, the item's id, `start` (the passage's first
     word, from 0), `n_words` and `edits`. Case (A-Z) and white space do not matter. Items with fewer
-    than `min_words` words say too little to be searched for. Null and empty texts contain nothing,
+    than `min_words` words are found without edits only. Null and empty texts contain nothing,
     repeated rows are searched each for itself, further columns are ignored.
     """
     source = docs.select(F.col(id_col).alias("doc"), F.col(text_col).alias("text"))

@@ -4,8 +4,10 @@ import random
 import re
 
 import numpy as np
+import pyarrow as pa
 
-from questlog.llm.contamination import drop_contaminated, edit_distance, find_benchmark_items
+from questlog.llm.contamination import ItemIndex, drop_contaminated, edit_distance, find_benchmark_items
+from questlog.llm.words import text_slices
 
 
 def plain_distance(item, text):
@@ -70,8 +72,9 @@ def test_odd_rows(spark):
     )
     benchmark = spark.createDataFrame([(1, item), (None, item), (2, None), (3, "one two"), (4, "")], "item_id int, text string")
     found = sorted((r.doc_id or 0, r.item_id or 0, r.edits) for r in find_benchmark_items(docs, benchmark).collect())
-    assert found == [(0, 0, 0), (0, 1, 0), (3, 0, 0), (3, 0, 0), (3, 1, 0), (3, 1, 0)]
-    assert drop_contaminated(docs, benchmark).count() == 4
+    whole = [(0, 0, 0), (0, 1, 0), (3, 0, 0), (3, 0, 0), (3, 1, 0), (3, 1, 0)]
+    assert found == sorted([*whole, (0, 3, 0), (3, 3, 0), (3, 3, 0), (5, 3, 0)])  # the short item too
+    assert drop_contaminated(docs, benchmark).count() == 3
 
 
 def test_empty_tables(spark):
@@ -80,3 +83,18 @@ def test_empty_tables(spark):
     assert find_benchmark_items(docs, benchmark.limit(0)).count() == 0
     assert find_benchmark_items(docs.limit(0), benchmark).count() == 0
     assert drop_contaminated(docs, benchmark.limit(0)).count() == 1
+
+
+def test_finds_very_long_items_at_the_edit_limit():
+    draw = np.random.default_rng(6)
+    items = [[f"w{k}" for k in draw.integers(0, 5000, 1000)] for _ in range(20)]
+    index = ItemIndex(pa.array(range(20)), pa.array([" ".join(t) for t in items]), 0.1, 0.95, 8)
+    texts = []
+    for i in range(200):
+        text = list(items[i % 20])
+        for _ in range(100):
+            at = int(draw.integers(len(text)))
+            text[at : at + int(draw.integers(2))] = ["new"] if draw.integers(3) else []
+        texts.append(" ".join(text))
+    found = {(text, item) for part in text_slices(pa.array(texts)) for text, item, *_ in index.search(part)}
+    assert sum((i, i % 20) in found for i in range(200)) >= 0.9 * 200

@@ -18,6 +18,7 @@ import re
 import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass, field
+from itertools import chain
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
@@ -158,8 +159,11 @@ def parse_record(data: bytes, at: int) -> Record:
     return Record(at, end + 4 - at, kind, fields, payload)
 
 
-def _parse_member(data: bytes, at: int) -> Record:
-    """The record in the gzip member that starts at `at`."""
+def _parse_member(data: bytes, at: int) -> Iterator[Record]:
+    """Records and gaps of the gzip member that starts at `at`; raises Damaged if it has no record.
+
+    The first of them stands for the bytes of the member, the others follow it with size 0.
+    """
     member, content, end = zlib.decompressobj(31), [], at
     try:
         while not member.eof and end < len(data):
@@ -169,9 +173,21 @@ def _parse_member(data: bytes, at: int) -> Record:
         raise Damaged(f"gzip member: {error}") from error
     if not member.eof:
         raise Damaged("gzip member without end")
-    record = parse_record(b"".join(content), 0)
-    record.offset, record.size = at, end - len(member.unused_data) - at
-    return record
+    content, end = b"".join(content), end - len(member.unused_data)
+    found = salvage(content)
+    first = next(found, None)
+    if first is None or first.kind == "gap" and first.size == len(content):
+        raise Damaged(first.reason if first else "empty gzip member")
+    return _placed(chain([first], found), at, end)
+
+
+def _placed(found: Iterator[Record], at: int, end: int) -> Iterator[Record]:
+    for record in found:
+        if record.kind == "gap":
+            record.reason += f" ({record.size} bytes from {record.offset} of the gzip member's content)"
+        record.offset, record.size = at, end - at
+        yield record
+        at = end
 
 
 def _next_start(data: bytes, at: int) -> int:
@@ -187,8 +203,7 @@ def salvage(data: bytes) -> Iterator[Record]:
     at, gap, reason = 0, None, ""
     while at < len(data):
         try:
-            parse = _parse_member if data.startswith(_GZIP, at) else parse_record
-            record = parse(data, at)
+            records = _parse_member(data, at) if data.startswith(_GZIP, at) else [parse_record(data, at)]
         except Damaged as error:
             if gap is None:
                 gap, reason = at, str(error)
@@ -197,8 +212,9 @@ def salvage(data: bytes) -> Iterator[Record]:
         if gap is not None:
             yield Record(gap, at - gap, reason=reason)
             gap = None
-        yield record
-        at += record.size
+        for record in records:
+            at += record.size  # before the record is handed on, which may place it anew
+            yield record
     if gap is not None:
         yield Record(gap, len(data) - gap, reason=reason)
 
@@ -237,7 +253,8 @@ def read_archives(spark: SparkSession, path: str) -> DataFrame:
     """Every valid record of the archives in a folder, and every gap (`kind` 'gap').
 
     A gap gives its `archive`, `offset`, `size` in bytes and `reason`, the check that failed first.
-    Records and gaps together cover each archive without overlap. An archive is read by one task and
+    Records and gaps together cover each archive without overlap. Of several in one gzip member, the
+    first has the member's size and the others have size 0. An archive is read by one task and
     must fit into its memory; empty archives give no rows.
     """
     files = spark.read.format("binaryFile").load(path).where("length > 0")

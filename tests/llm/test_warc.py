@@ -68,3 +68,13 @@ def test_salvages_records_around_damage(pack):
         assert r.offset == at
         at += r.size
     assert at == len(data) and all(r.reason for r in found if r.kind == "gap")
+
+
+def test_reads_all_records_of_a_single_gzip_member():
+    """A deliberately corrupted archive, compressed as a whole."""
+    parts = [record(str(i), b"text %d " % i * 40) for i in range(4)]
+    data = gzip.compress(parts[0] + parts[1] + b"junk" + parts[2]) + gzip.compress(parts[3])
+    found = list(salvage(data))
+    assert [r.fields.get("warc-record-id", r.kind) for r in found] == ["0", "1", "gap", "2", "3"]
+    assert "4 bytes" in found[2].reason
+    assert sum(r.size for r in found) == len(data) == found[-1].offset + found[-1].size

@@ -14,11 +14,14 @@ from questlog.llm.ngram_join import ngram_jaccard_join
 from questlog.llm.packing import pack_documents
 from questlog.llm.quality import fit_quality_model, fold, score_texts
 from questlog.llm.substrings import drop_repeated_passages
+from questlog.llm.toxicity import fit_toxicity_model, fold as toxicity_fold, score_toxicity
 from questlog.llm.vectors import near_duplicate_vectors
 from questlog.llm.warc import archived_pages, read_archives, write_archives
 
 #: Documents that score below are of low quality.
 GOOD_QUALITY = 0.3
+#: Documents that score at least this are toxic.
+TOXIC = 0.3
 
 
 def tokenizer_path() -> str:
@@ -72,6 +75,18 @@ def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Toxicity of each document by a model that has not seen the held-out fold."""
+    docs = _table(spark, folder, "documents").select("doc_id", "text")
+    scored = score_toxicity(docs, fit_toxicity_model(docs, _table(spark, folder, "labels")), "text", "score")
+    return scored.select(
+        "doc_id",
+        (toxicity_fold(F.col("doc_id")) == 2).alias("held_out"),
+        "score",
+        (F.col("score") >= TOXIC).cast("int").alias("predicted"),
+    )
+
+
 def in_domain_scores(spark: SparkSession, folder: str) -> DataFrame:
     """How typical each document is of those labelled good and not toxic (lower: more typical)."""
     good = _table(spark, folder, "labels").where("quality = 1 and toxic = 0")

@@ -96,7 +96,7 @@ def build_then_merge(
 ) -> str:
     """Build the warehouse from the stored log, load the deliveries and merge them in."""
     target = os.path.join(work_dir, "warehouse")
-    if not warehouse.published_version(spark, target):
+    if not warehouse.is_built(spark, target):
         base = Telemetry(spark, read_event_log(spark, base_log_path), rates, rules)
         warehouse.build_warehouse(spark, base, target)
     log = load_event_log_lines(spark, base_log_path, lines_path, work_dir)
@@ -116,7 +116,8 @@ def nightly_update(
     """Take in the deliveries that have arrived, update all stored tables and report the changes.
 
     The report is stored with the version it describes. A run that stopped after publishing finds
-    its deliveries taken in already and returns the stored report.
+    its deliveries taken in already and returns the stored report. After a reset the tables are built
+    from the whole log, with the deliveries taken in before.
     """
     target = os.path.join(work_dir, "warehouse")
     if not warehouse.published_version(spark, target):
@@ -127,7 +128,12 @@ def nightly_update(
     landed = len([n for n in storage.names_in(spark, events_dir) if n.startswith("batch=")])
     stored = os.path.join(warehouse.current_path(spark, target), warehouse.CHANGES)
     known = storage.exists(spark, stored) and spark.read.parquet(stored).first()["deliveries"]
-    if known is False or known != landed:
+    if not warehouse.is_built(spark, target):
+        ensure_checkpoint_dir(spark)
+        days = Telemetry(spark, log, rates, rules).user_days.checkpoint(eager=True)
+        version = warehouse.published_version(spark, target) + 1
+        warehouse.write_version(spark, target, version, days, rules, deliveries=landed)
+    elif known is False or known != landed:
         new_events = appended_event_log(spark, events_dir)
         merge_deliveries(spark, target, log, new_events, rates, rules, deliveries=landed)
     path = os.path.join(warehouse.current_path(spark, target), warehouse.CHANGES)

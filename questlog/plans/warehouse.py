@@ -8,7 +8,8 @@ merge into the facts.
 
 Readers take the latest published version, so they see all tables old or all new. A build or
 merge that stops midway leaves no marker: run again, it starts from the same published version
-and writes the same new one. Older versions stay until their owner deletes them.
+and writes the same new one. Older versions stay until their owner deletes them; a reset also drops
+the tables that the running process has written itself.
 
 The cleaned user-day table is checkpointed once (lineage cut in the cluster's checkpoint folder),
 so that checks and all writes reuse it and a lost executor does not send the job back to the raw
@@ -35,6 +36,7 @@ TABLES = DIMENSIONS + FACTS
 INTERNAL_USER_DAY = "user_day"
 QUARANTINE = "quarantine"
 CHANGES = "changes"
+RESET = "-reset"  # ends the marker of a version that a reset has emptied
 PUBLISHED = "_published"
 
 
@@ -42,13 +44,28 @@ class WarehouseCheckError(RuntimeError):
     """The tables about to be written break a key, not-null or length rule."""
 
 
+class MissingKeyError(WarehouseCheckError):
+    """A fact about to be written names a player, country or date that its dimension lacks."""
+
+
 class NoWarehouseError(FileNotFoundError):
     """Nothing has been published in a warehouse folder yet."""
 
 
+def _published(spark: SparkSession, target: str) -> str:
+    """The marker of the latest complete version; empty if there is none."""
+    return max(storage.names_in(spark, f"{target}/{PUBLISHED}"), default="")
+
+
 def published_version(spark: SparkSession, target: str) -> int:
     """The number of the latest complete version of a warehouse; 0 if there is none."""
-    return max(map(int, storage.names_in(spark, f"{target}/{PUBLISHED}")), default=0)
+    return int(_published(spark, target).removesuffix(RESET) or 0)
+
+
+def is_built(spark: SparkSession, target: str) -> bool:
+    """Whether the published tables hold the event log; not so before the first build or after a reset."""
+    marker = _published(spark, target)
+    return bool(marker) and not marker.endswith(RESET)
 
 
 def version_path(target: str, version: int) -> str:
@@ -63,9 +80,9 @@ def current_path(spark: SparkSession, target: str) -> str:
     return version_path(target, version)
 
 
-def publish(spark: SparkSession, target: str, version: int) -> None:
+def publish(spark: SparkSession, target: str, version: int, emptied: bool = False) -> None:
     """Switch readers to a version whose tables are all written."""
-    storage.put_marker(spark, f"{target}/{PUBLISHED}/{version:06d}")
+    storage.put_marker(spark, f"{target}/{PUBLISHED}/{version:06d}{RESET if emptied else ''}")
 
 
 def dimensions_from_days(days: DataFrame) -> dict[str, DataFrame]:
@@ -86,11 +103,14 @@ def tables_from_days(days: DataFrame, rules: Rules = CORRECTED) -> dict[str, Dat
 
 
 def check_before_write(tables: dict[str, DataFrame]) -> None:
-    """Refuse to write facts with repeated keys or null counters (one small job)."""
+    """Refuse to write facts with repeated keys, null counters or keys that a dimension lacks."""
     findings = quality.check_constraints(tables).filter(F.col("rule") != "bad_length")
     bad = findings.limit(5).collect()
     if bad:
         raise WarehouseCheckError(f"warehouse checks failed: {[r.asDict() for r in bad]}")
+    missing = quality.check_foreign_keys(tables).limit(5).collect()
+    if missing:
+        raise MissingKeyError(f"facts without dimension row: {[r.asDict() for r in missing]}")
 
 
 def write_table(df: DataFrame, path: str, partition_by: str | None = None) -> None:
@@ -105,6 +125,7 @@ def write_table(df: DataFrame, path: str, partition_by: str | None = None) -> No
         df = df.hint("rebalance", F.col(partition_by))
     if keys:
         df = df.sortWithinPartitions(*keys)
+    storage.note_made(df.sparkSession, path)
     writer = df.write.mode("overwrite")
     if partition_by:
         writer = writer.partitionBy(partition_by)
@@ -175,11 +196,12 @@ def write_version(
     days: DataFrame,
     rules: Rules = CORRECTED,
     deliveries: int | None = None,
+    emptied: bool = False,
 ) -> None:
     """Derive all tables from the user-day table, check them, write them and publish the version.
 
     With `deliveries`, the number of delivered batches the version takes in, the version also keeps
-    a report of what changed against the one before.
+    a report of what changed against the one before. `emptied` says that a reset asked for it.
     """
     tables = tables_from_days(days, rules)
     for name in FACTS:
@@ -194,7 +216,7 @@ def write_version(
     if deliveries is not None:
         report = changed_rows(read_warehouse(spark, target), read_version(spark, path))
         write_table(report.withColumn("deliveries", F.lit(deliveries)), os.path.join(path, CHANGES))
-    publish(spark, target, version)
+    publish(spark, target, version, emptied)
 
 
 TABLE_KEYS = {
@@ -228,14 +250,19 @@ def changed_rows(old: dict[str, DataFrame], new: dict[str, DataFrame]) -> DataFr
 
 
 def reset_warehouse(spark: SparkSession, target: str) -> DataFrame:
-    """Publish a version whose tables are empty, and report what each table held before.
+    """Replace the warehouse by empty typed tables, and report what each table held before.
 
-    Works on a folder without a warehouse as well. Earlier versions and everything else in the
-    folder stay. Returns table_name, rows_removed, row_count (0) and the typed columns.
+    The tables before are dropped, facts first, if this process has written them; those of earlier
+    runs stay on disk, unpublished, until their owner deletes them. Works on a folder without a
+    warehouse as well. Returns table_name, rows_removed, row_count (0) and the typed columns.
     """
-    version = published_version(spark, target)
-    held = {r[0]: r[1] for r in written_counts(spark, target).collect()} if version else {}
-    write_version(spark, target, version + 1, spark.createDataFrame([], facts.USER_DAY_SCHEMA))
+    before = published_version(spark, target)
+    held = {r[0]: r[1] for r in written_counts(spark, target).collect()} if before else {}
+    empty = spark.createDataFrame([], facts.USER_DAY_SCHEMA)
+    write_version(spark, target, before + 1, empty, emptied=True)
+    for version in range(1, before + 1):
+        for name in (*FACTS, INTERNAL_USER_DAY, *DIMENSIONS):
+            storage.drop_made(spark, os.path.join(version_path(target, version), name))
     rows = [
         (name, held.get(name, 0), 0, sorted(f"{f.name} {f.dataType.simpleString()}" for f in df.schema))
         for name, df in read_warehouse(spark, target).items()

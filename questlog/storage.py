@@ -29,6 +29,24 @@ def names_in(spark: SparkSession, folder: str) -> list[str]:
     return sorted(entry.getPath().getName() for entry in system.listStatus(located))
 
 
+_made: set[str] = set()  # tables written where there was nothing before, by this process
+
+
+def note_made(spark: SparkSession, path: str) -> None:
+    """Call before writing to `path`: if nothing is there yet, `drop_made` may remove it later."""
+    if not exists(spark, path):
+        _made.add(path)
+
+
+def drop_made(spark: SparkSession, path: str) -> bool:
+    """Remove a table that this process has written itself; leave any other and return False."""
+    if path not in _made:
+        return False
+    located, system = _located(spark, path)
+    _made.discard(path)
+    return system.delete(located, True)
+
+
 def put_marker(spark: SparkSession, path: str) -> None:
     """Create an empty file in one step; fails if it exists."""
     located, system = _located(spark, path)

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from questlog.config import fresh_work_dir
 from questlog.operators import analytics, daily, dimensions, facts, models, quality, reports, stats
-from questlog.plans import incremental, warehouse
+from questlog.plans import files, incremental, warehouse
 from questlog.plans.stored_stats import StoredStatistics, requests_from_events
 from questlog.plans.telemetry import Telemetry
 from questlog.rules import AS_CODED, CORRECTED, Rules
@@ -549,3 +549,20 @@ def answer_stat_requests(spark: SparkSession, folder: str) -> DataFrame:
     stored = StoredStatistics(spark, _built(spark, folder))
     complete = telemetry(spark, folder, with_rates=False).cleaning.complete
     return stored.answer(requests_from_events(complete))
+
+
+# ---- file layout ----------------------------------------------------------------------------
+
+
+def sorted_warehouse_tables(spark: SparkSession, folder: str) -> DataFrame:
+    """Store the dimensions and the player fact sorted by key; their files with key ranges."""
+    days = telemetry(spark, folder, with_rates=False).user_days.checkpoint()
+    return warehouse.write_sorted_tables(days, fresh_work_dir(spark, "sorted-tables"))
+
+
+def stat_lookup_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Store the player fact for lookups by player and by date; its files with both ranges."""
+    path = f"{fresh_work_dir(spark, 'stat-lookups')}/user_level_stat"
+    stat = telemetry(spark, folder, with_rates=False).user_level_stat.checkpoint()
+    files.write_for_lookups(stat, path, "user_id", "date")
+    return files.lookup_files(spark, path, "user_id", "date")

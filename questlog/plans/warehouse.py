@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 from questlog import storage
 from questlog.config import ensure_checkpoint_dir
 from questlog.operators import facts, quality
+from questlog.plans.files import key_ranges, sort_into_files
 from questlog.plans.telemetry import Telemetry
 from questlog.rules import CORRECTED, Rules
 
@@ -113,18 +114,27 @@ def check_before_write(tables: dict[str, DataFrame]) -> None:
         raise MissingKeyError(f"facts without dimension row: {[r.asDict() for r in missing]}")
 
 
-def write_table(df: DataFrame, path: str, partition_by: str | None = None) -> None:
+#: What the files of a table are sorted by. A fact's files each hold one date.
+SORTED_BY = {
+    "gamer": ["user_id"],
+    "country": ["name"],
+    "time": ["day"],
+    "user_level_stat": ["date", "user_id"],
+    "game_level_stat": ["date", "country"],
+    INTERNAL_USER_DAY: ["date", "user_id"],
+}
+
+
+def write_table(
+    df: DataFrame, path: str, sorted_by: list[str] | None = None, partition_by: str | None = None
+) -> None:
     """Write a table, replacing what a stopped run may have left there.
 
-    A partitioned table is spread by its partition column first: small partitions get one file each
-    and large ones several, however many tasks computed them. Rows are sorted by key within files,
-    so a lookup by key skips most of the data.
+    With `sorted_by`, files hold ranges of these columns that don't overlap, so a lookup by key opens
+    few of them. A partitioned table must be sorted by its partition column first.
     """
-    keys = [c for c in (partition_by, "user_id") if c in df.columns]
-    if partition_by:
-        df = df.hint("rebalance", F.col(partition_by))
-    if keys:
-        df = df.sortWithinPartitions(*keys)
+    if sorted_by:
+        df = sort_into_files(df, sorted_by)
     storage.note_made(df.sparkSession, path)
     writer = df.write.mode("overwrite")
     if partition_by:
@@ -132,6 +142,36 @@ def write_table(df: DataFrame, path: str, partition_by: str | None = None) -> No
     writer.parquet(path)
 
 
+def write_sorted(df: DataFrame, folder: str, name: str) -> None:
+    """Write one of the warehouse's tables, sorted and partitioned as documented."""
+    by = SORTED_BY[name]
+    write_table(df, os.path.join(folder, name), by, "date" if by[0] == "date" else None)
+
+
+def write_sorted_tables(days: DataFrame, folder: str, rules: Rules = CORRECTED) -> DataFrame:
+    """Store the dimensions and the player fact sorted by key, and list their files.
+
+    Columns: table_name, date (of a fact's file), file_name, first_key, last_key, row_count.
+    """
+    tables = tables_from_days(days, rules)
+    listed = []
+    for name in (*DIMENSIONS, "user_level_stat"):
+        write_sorted(tables[name], folder, name)
+        *date, key = SORTED_BY[name]
+        files = key_ranges(days.sparkSession, os.path.join(folder, name), [key], date)
+        listed.append(
+            files.select(
+                F.lit(name).alias("table_name"),
+                (F.col("date") if date else F.lit(None)).cast("date").alias("date"),
+                "file_name",
+                F.col(f"first_{key}").cast("string").alias("first_key"),
+                F.col(f"last_{key}").cast("string").alias("last_key"),
+                "row_count",
+            )
+        )
+    return reduce(DataFrame.union, listed)
+
+
 def write_quarantine(rows: DataFrame, path: str) -> DataFrame:
     """Write set-aside rows with their reasons to a quarantine table and read it back."""
     write_table(rows, path)
@@ -208,11 +248,8 @@ def write_version(
         tables[name] = tables[name].checkpoint(eager=True)
     check_before_write(tables)
     path = version_path(target, version)
-    write_table(days, os.path.join(path, INTERNAL_USER_DAY), "date")
-    for name in DIMENSIONS:
-        write_table(tables[name], os.path.join(path, name))
-    for name in FACTS:
-        write_table(tables[name], os.path.join(path, name), "date")
+    for name, table in {INTERNAL_USER_DAY: days, **tables}.items():
+        write_sorted(table, path, name)
     if deliveries is not None:
         report = changed_rows(read_warehouse(spark, target), read_version(spark, path))
         write_table(report.withColumn("deliveries", F.lit(deliveries)), os.path.join(path, CHANGES))

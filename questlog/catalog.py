@@ -13,9 +13,11 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from questlog import storage
 from questlog.config import fresh_work_dir
 from questlog.operators import analytics, daily, dimensions, facts, models, quality, reports, stats
-from questlog.plans import files, incremental, warehouse
+from questlog.plans import files, incremental, privacy, warehouse
+from questlog.plans.history import PlayerHistory, catch_up
 from questlog.plans.stored_stats import StoredStatistics, requests_from_events
 from questlog.plans.telemetry import Telemetry
 from questlog.rules import AS_CODED, CORRECTED, Rules
@@ -566,3 +568,27 @@ def stat_lookup_files(spark: SparkSession, folder: str) -> DataFrame:
     stat = telemetry(spark, folder, with_rates=False).user_level_stat.checkpoint()
     files.write_for_lookups(stat, path, "user_id", "date")
     return files.lookup_files(spark, path, "user_id", "date")
+
+
+# ---- privacy --------------------------------------------------------------------------------
+
+
+def anonymise_lapsed_players(spark: SparkSession, folder: str, days: int = 30) -> DataFrame:
+    """The event log with the deliveries, without the identity of players unseen for `days` days."""
+    work = fresh_work_dir(spark, "anonymise")
+    log = incremental.load_event_log_lines(
+        spark, table_path(folder, "game_events"), table_path(folder, "event_log_lines"), work
+    )
+    anonymised = privacy.anonymise_lapsed_players(spark, log, f"{work}/anonymised", days)
+    landed = incremental.Deliveries(work)
+    for path in (landed.events_dir, landed.quarantine_dir):  # they still hold the old ids
+        storage.drop_made(spark, path)
+    return anonymised
+
+
+def daily_delivery_catch_up(spark: SparkSession, folder: str) -> DataFrame:
+    """Take in a backlog of deliveries day by day into the bucketed history; what each day changed."""
+    history = PlayerHistory(spark, fresh_work_dir(spark, "player-history"), buckets=16)
+    received = lines.read_log_lines(spark, table_path(folder, "event_log_lines"))
+    log = events.read_event_log(spark, table_path(folder, "game_events"))
+    return catch_up(history, log, lines.parse_log_lines(received))

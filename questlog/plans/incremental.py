@@ -116,7 +116,8 @@ def nightly_update(
     """Take in the deliveries that have arrived, update all stored tables and report the changes.
 
     The report is stored with the version it describes. A run that stopped after publishing finds
-    its deliveries taken in already and returns the stored report. After a reset the tables are built
+    its deliveries taken in already and returns the stored report; a later run looks only at players of
+    the batches landed since. After a reset the tables are built
     from the whole log, with the deliveries taken in before.
     """
     target = os.path.join(work_dir, "warehouse")
@@ -127,14 +128,14 @@ def nightly_update(
     events_dir = Deliveries(work_dir).events_dir
     landed = len([n for n in storage.names_in(spark, events_dir) if n.startswith("batch=")])
     stored = os.path.join(warehouse.current_path(spark, target), warehouse.CHANGES)
-    known = storage.exists(spark, stored) and spark.read.parquet(stored).first()["deliveries"]
+    known = spark.read.parquet(stored).first()["deliveries"] if storage.exists(spark, stored) else 0
     if not warehouse.is_built(spark, target):
         ensure_checkpoint_dir(spark)
         days = Telemetry(spark, log, rates, rules).user_days.checkpoint(eager=True)
         version = warehouse.published_version(spark, target) + 1
         warehouse.write_version(spark, target, version, days, rules, deliveries=landed)
-    elif known is False or known != landed:
-        new_events = appended_event_log(spark, events_dir)
+    elif known != landed or not storage.exists(spark, stored):
+        new_events = appended_event_log(spark, events_dir, since=known)
         merge_deliveries(spark, target, log, new_events, rates, rules, deliveries=landed)
     path = os.path.join(warehouse.current_path(spark, target), warehouse.CHANGES)
     return spark.read.parquet(path).drop("deliveries")

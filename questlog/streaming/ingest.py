@@ -53,18 +53,19 @@ def start_ingest(
     return run_until_caught_up(writer, checkpoint)
 
 
-def ingested_events(spark: SparkSession, events_dir: str) -> DataFrame:
-    """The landed events, flattened, one row per usable line."""
-    return read_batches(spark, events_dir, _schema(PARSED_SCHEMA)).drop(BATCH_COLUMN)
+def ingested_events(spark: SparkSession, events_dir: str, since: int = 0) -> DataFrame:
+    """The events landed from batch `since` on, flattened, one row per usable line."""
+    rows = read_batches(spark, events_dir, _schema(PARSED_SCHEMA))
+    return rows.where(F.col(BATCH_COLUMN) >= since).drop(BATCH_COLUMN)
 
 
 def quarantined_lines(spark: SparkSession, quarantine_dir: str) -> DataFrame:
     return read_batches(spark, quarantine_dir, _schema(QUARANTINE_SCHEMA)).drop(BATCH_COLUMN)
 
 
-def appended_event_log(spark: SparkSession, events_dir: str) -> DataFrame:
-    """The landed events in the event-log layout (ingest_seq = record_offset)."""
-    return to_event_log(ingested_events(spark, events_dir)).select(
+def appended_event_log(spark: SparkSession, events_dir: str, since: int = 0) -> DataFrame:
+    """The events landed from batch `since` on in the event-log layout (ingest_seq = record_offset)."""
+    return to_event_log(ingested_events(spark, events_dir, since)).select(
         *[F.col(f.name).cast(f.dataType) for f in EVENT_LOG.fields]
     )
 

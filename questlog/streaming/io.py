@@ -34,6 +34,7 @@ def batch_path(root: str, batch_id: int) -> str:
 
 def write_batch(df: DataFrame, root: str, batch_id: int) -> None:
     """Write one micro-batch's rows; a replay of the same batch overwrites its own folder."""
+    storage.note_made(df.sparkSession, root)
     df.write.mode("overwrite").parquet(batch_path(root, batch_id))
 
 

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from questlog import storage
 from questlog.config import fresh_work_dir
-from questlog.operators import analytics, daily, dimensions, facts, models, quality, reports, stats
+from questlog.operators import analytics, daily, dimensions, facts, journeys, models, quality, reports, stats
 from questlog.plans import files, incremental, privacy, warehouse
 from questlog.plans.history import PlayerHistory, catch_up
 from questlog.plans.stored_stats import StoredStatistics, requests_from_events
@@ -541,6 +541,16 @@ def nightly_warehouse_update(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def warehouse_version_funnels(spark: SparkSession, folder: str) -> DataFrame:
+    """The cleaning funnels recorded with a first build and the nightly update after it."""
+    rates = rate_source.read_exchange_rates(spark, table_path(folder, "exchange_rates"))
+    work = fresh_work_dir(spark, "version-funnels")
+    incremental.nightly_update(
+        spark, table_path(folder, "game_events"), rates, table_path(folder, "event_log_lines"), work
+    )
+    return warehouse.version_funnels(spark, f"{work}/warehouse")
+
+
 def reset_warehouse(spark: SparkSession, folder: str) -> DataFrame:
     """Empty a stored warehouse and report what each table held."""
     return warehouse.reset_warehouse(spark, _built(spark, folder))
@@ -592,3 +602,25 @@ def daily_delivery_catch_up(spark: SparkSession, folder: str) -> DataFrame:
     received = lines.read_log_lines(spark, table_path(folder, "event_log_lines"))
     log = events.read_event_log(spark, table_path(folder, "game_events"))
     return catch_up(history, log, lines.parse_log_lines(received))
+
+
+# ---- journeys -------------------------------------------------------------------------------
+
+
+def campaign_conversion_funnel(spark: SparkSession, folder: str, days: int = 7) -> DataFrame:
+    """Players of each campaign from registration to login to purchase within `days` days."""
+    return journeys.campaign_conversion_funnel(telemetry(spark, folder, with_rates=False).clean_bucketed, days)
+
+
+def player_lifetime_curves(spark: SparkSession, folder: str) -> DataFrame:
+    """How long players of each campaign keep playing."""
+    t = telemetry(spark, folder, with_rates=False)
+    return journeys.player_lifetime_curves(daily.user_inactive_days(t.user_days), t.players)
+
+
+def player_reach_by_period(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct active players of every country in every period, from stored daily summaries."""
+    path = f"{fresh_work_dir(spark, 'daily-reach')}/summaries"
+    summaries = journeys.daily_reach(telemetry(spark, folder, with_rates=False).user_days)
+    warehouse.write_table(summaries, path, ["date", "country"])
+    return journeys.reach_by_period(spark.read.parquet(path))

@@ -66,7 +66,11 @@ def merge_deliveries(
     rules: Rules = CORRECTED,
     deliveries: int | None = None,
 ) -> None:
-    """Merge the players of `new_events` into the warehouse at `target`, built from `log` before."""
+    """Merge the players of `new_events` into the warehouse at `target`, built from `log` before.
+
+    With `deliveries`, the events must not have been merged before; if the published version has a
+    cleaning funnel, the new one gets its own.
+    """
     ensure_checkpoint_dir(spark)
     affected = (
         new_events.select(F.col("event_data.user_id").alias("user_id"))
@@ -74,6 +78,8 @@ def merge_deliveries(
         .distinct()
     )
     history = log.join(affected, log["event_data.user_id"] == affected["user_id"], "left_semi")
+    if deliveries is not None:
+        history = history.checkpoint()  # read again for the funnel
     recomputed = Telemetry(spark, history, rates, rules).user_days
     version = warehouse.published_version(spark, target)
     days_path = os.path.join(warehouse.current_path(spark, target), warehouse.INTERNAL_USER_DAY)
@@ -83,7 +89,26 @@ def merge_deliveries(
         .unionByName(recomputed.select(*stored.columns))
         .checkpoint(eager=True)
     )
-    warehouse.write_version(spark, target, version + 1, new_days, rules, deliveries)
+    funnel = None
+    recorded = os.path.join(warehouse.current_path(spark, target), warehouse.FUNNEL)
+    if deliveries is not None and storage.exists(spark, recorded):
+        funnel = _later_funnel(spark.read.parquet(recorded), history, new_events, rules)
+    warehouse.write_version(spark, target, version + 1, new_days, rules, deliveries, funnel=funnel)
+
+
+def _later_funnel(recorded: DataFrame, history: DataFrame, new_events: DataFrame, rules: Rules) -> DataFrame:
+    """The funnel of the whole log after new events, from the one before and their players' history.
+
+    The rules look at each player alone, so all other players' rows pass the same stages as before.
+    """
+    nobody = new_events.where(F.col("event_data.user_id").isNull())
+    after = warehouse.log_funnel(history.unionByName(nobody), rules)
+    before = warehouse.log_funnel(history.join(new_events, "ingest_seq", "left_anti"), rules)
+    changed = before.select("seq", "stage", (-F.col("rows")).alias("rows"), F.lit(None).alias("last_ingest_seq"))
+    return (
+        recorded.unionByName(after).unionByName(changed).groupBy("seq", "stage")
+        .agg(F.sum("rows").alias("rows"), F.max("last_ingest_seq").alias("last_ingest_seq"))
+    )
 
 
 def build_then_merge(
@@ -123,7 +148,7 @@ def nightly_update(
     target = os.path.join(work_dir, "warehouse")
     if not warehouse.published_version(spark, target):
         base = Telemetry(spark, read_event_log(spark, base_log_path), rates, rules)
-        warehouse.build_warehouse(spark, base, target)
+        warehouse.build_warehouse(spark, base, target, record_funnel=True)
     log = load_event_log_lines(spark, base_log_path, lines_path, work_dir)
     events_dir = Deliveries(work_dir).events_dir
     landed = len([n for n in storage.names_in(spark, events_dir) if n.startswith("batch=")])
@@ -133,7 +158,8 @@ def nightly_update(
         ensure_checkpoint_dir(spark)
         days = Telemetry(spark, log, rates, rules).user_days.checkpoint(eager=True)
         version = warehouse.published_version(spark, target) + 1
-        warehouse.write_version(spark, target, version, days, rules, deliveries=landed)
+        funnel = warehouse.log_funnel(log, rules)
+        warehouse.write_version(spark, target, version, days, rules, landed, funnel=funnel)
     elif known != landed or not storage.exists(spark, stored):
         new_events = appended_event_log(spark, events_dir, since=known)
         merge_deliveries(spark, target, log, new_events, rates, rules, deliveries=landed)

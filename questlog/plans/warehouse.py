@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 from questlog import storage
 from questlog.config import ensure_checkpoint_dir
 from questlog.operators import facts, quality
+from questlog.operators.cleaning import Cleaning
 from questlog.plans.files import key_ranges, sort_into_files
 from questlog.plans.telemetry import Telemetry
 from questlog.rules import CORRECTED, Rules
@@ -37,6 +38,7 @@ TABLES = DIMENSIONS + FACTS
 INTERNAL_USER_DAY = "user_day"
 QUARANTINE = "quarantine"
 CHANGES = "changes"
+FUNNEL = "funnel"
 RESET = "-reset"  # ends the marker of a version that a reset has emptied
 PUBLISHED = "_published"
 
@@ -212,20 +214,40 @@ def read_version(spark: SparkSession, path: str) -> dict[str, DataFrame]:
     }
 
 
+def log_funnel(log: DataFrame, rules: Rules = CORRECTED) -> DataFrame:
+    """The cleaning funnel of a log (seq, stage, rows) with the last position in it, last_ingest_seq."""
+    end = log.agg(F.max("ingest_seq").alias("last_ingest_seq"))  # one row
+    return Cleaning(log, rules).funnel(log.sparkSession).crossJoin(F.broadcast(end))
+
+
+def version_funnels(spark: SparkSession, target: str) -> DataFrame:
+    """The funnels recorded with the published versions: version, seq, stage, rows, last_ingest_seq."""
+    out = spark.createDataFrame([], "version int, seq int, stage string, rows long, last_ingest_seq long")
+    for version in range(1, published_version(spark, target) + 1):
+        path = os.path.join(version_path(target, version), FUNNEL)
+        if storage.exists(spark, path):
+            out = out.union(spark.read.parquet(path).select(F.lit(version), *out.columns[1:]))
+    return out
+
+
 def build_warehouse(
     spark: SparkSession,
     telemetry: Telemetry,
     target: str,
+    record_funnel: bool = False,
 ) -> DataFrame:
     """Clean, compute both facts and the dimensions, check them and write the five tables.
 
+    `record_funnel` keeps the log's cleaning funnel with the version (see `version_funnels`).
     Returns one row per written table with the number of rows stored in it.
     """
     telemetry.rates  # the rate list was validated when it was read; fail here if it is missing
     ensure_checkpoint_dir(spark)
     version = published_version(spark, target) + 1
     write_table(telemetry.cleaning.quarantined, os.path.join(version_path(target, version), QUARANTINE))
-    write_version(spark, target, version, telemetry.user_days.checkpoint(eager=True), telemetry.rules)
+    funnel = log_funnel(telemetry.log, telemetry.rules) if record_funnel else None
+    days = telemetry.user_days.checkpoint(eager=True)
+    write_version(spark, target, version, days, telemetry.rules, funnel=funnel)
     return written_counts(spark, target)
 
 
@@ -237,11 +259,13 @@ def write_version(
     rules: Rules = CORRECTED,
     deliveries: int | None = None,
     emptied: bool = False,
+    funnel: DataFrame | None = None,
 ) -> None:
     """Derive all tables from the user-day table, check them, write them and publish the version.
 
     With `deliveries`, the number of delivered batches the version takes in, the version also keeps
-    a report of what changed against the one before. `emptied` says that a reset asked for it.
+    a report of what changed against the one before. `emptied` says that a reset asked for it;
+    a `funnel` is stored with the version.
     """
     tables = tables_from_days(days, rules)
     for name in FACTS:
@@ -250,6 +274,8 @@ def write_version(
     path = version_path(target, version)
     for name, table in {INTERNAL_USER_DAY: days, **tables}.items():
         write_sorted(table, path, name)
+    if funnel is not None:
+        write_table(funnel.coalesce(1), os.path.join(path, FUNNEL))  # ten rows
     if deliveries is not None:
         report = changed_rows(read_warehouse(spark, target), read_version(spark, path))
         write_table(report.withColumn("deliveries", F.lit(deliveries)), os.path.join(path, CHANGES))

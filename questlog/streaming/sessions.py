@@ -1,9 +1,9 @@
 """Time sessions as logouts stream in, using each player's stored history.
 
-Each micro-batch lands its events in the event log, then recomputes the session lengths of the
-players it touched over their whole history (stored log plus everything landed so far), so a
-late event that changes a logout's predecessor changes that logout's seconds. The per-player
-state is the stored history itself; the recomputation is keyed by player, so it is exact.
+The history is kept in buckets of players. Each micro-batch adds its events to their buckets and times
+the sessions of its players again from these buckets, so a late event that changes a logout's
+predecessor changes that logout's seconds, and the rest of the log is not read. A batch that runs again
+after a stop replaces what it wrote.
 """
 
 from __future__ import annotations
@@ -11,20 +11,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from questlog import storage
+from questlog.plans.history import PlayerHistory
 from questlog.plans.telemetry import Telemetry
 from questlog.rules import CORRECTED, Rules
-from questlog.sources.lines import PARSED_COLUMNS, parse_log_lines, to_event_log
-from questlog.streaming.ingest import PARSED_SCHEMA
-from questlog.streaming.io import (
-    BATCH_COLUMN,
-    read_batches,
-    read_lines_stream,
-    run_until_caught_up,
-    write_batch,
-)
+from questlog.sources.lines import parse_log_lines, to_event_log
+from questlog.streaming.io import BATCH_COLUMN, read_batches, read_lines_stream, run_until_caught_up, write_batch
 
 SCHEMA = "ingest_seq long, user_id string, date date, seconds long"
 TOUCHED_SCHEMA = "user_id string"
+STORED = 0  # the batch of the history that holds the log from before the stream
 
 
 def _ddl(text: str):
@@ -34,30 +30,17 @@ def _ddl(text: str):
 
 
 def session_close_batch(
-    batch: DataFrame,
-    batch_id: int,
-    base_log: DataFrame,
-    dirs: dict[str, str],
-    rules: Rules,
+    batch: DataFrame, batch_id: int, history: PlayerHistory, dirs: dict[str, str], rules: Rules
 ) -> None:
-    spark = batch.sparkSession
-    parsed = parse_log_lines(batch).filter(F.col("reason").isNull()).select(*PARSED_COLUMNS)
-    write_batch(parsed, dirs["events"], batch_id)
-    touched = parsed.select("user_id").distinct()
-    write_batch(touched, dirs["touched"], batch_id)
-
-    landed_upto = to_event_log(
-        read_batches(spark, dirs["events"], _ddl(PARSED_SCHEMA))
-        .filter(F.col(BATCH_COLUMN) <= batch_id)
-        .drop(BATCH_COLUMN)
-    )
-    log = base_log.unionByName(landed_upto)
-    history = log.join(touched, log["event_data.user_id"] == touched["user_id"], "left_semi")
-    durations = Telemetry(spark, history, None, rules).session_durations
-    from_deliveries = durations.join(
-        landed_upto.select("ingest_seq"), "ingest_seq", "left_semi"
-    )
-    write_batch(from_deliveries, dirs["out"], batch_id)
+    number = STORED + 1 + batch_id
+    new = to_event_log(parse_log_lines(batch).filter(F.col("reason").isNull()))
+    players, buckets = history.append(new, number)
+    write_batch(players.select("user_id"), dirs["touched"], batch_id)
+    log = history.events(buckets, number)
+    log = log.join(players, log["event_data.user_id"] == players["user_id"], "left_semi")
+    durations = Telemetry(batch.sparkSession, log, None, rules).session_durations
+    delivered = history.events(buckets, number, since=STORED + 1).select("ingest_seq")
+    write_batch(durations.join(delivered, "ingest_seq", "left_semi"), dirs["out"], batch_id)
 
 
 def start_session_close(
@@ -68,11 +51,19 @@ def start_session_close(
     checkpoint: str,
     rules: Rules = CORRECTED,
     max_files_per_trigger: int | None = None,
+    buckets: int = 64,
 ):
-    """`dirs` names the folders `events` (landed events), `touched` and `out`."""
+    """`dirs` names the folders `events` (the bucketed history), `touched` and `out`.
+
+    The stored log is cut into buckets when the stream starts for the first time.
+    """
+    history = PlayerHistory(spark, dirs["events"], rules=rules, buckets=buckets)
+    if not storage.exists(spark, f"{dirs['events']}/_stored"):
+        history.append(base_log, STORED)
+        storage.put_marker(spark, f"{dirs['events']}/_stored")
     stream = read_lines_stream(spark, lines_path, max_files_per_trigger)
     writer = stream.writeStream.foreachBatch(
-        lambda df, batch_id: session_close_batch(df, batch_id, base_log, dirs, rules)
+        lambda df, batch_id: session_close_batch(df, batch_id, history, dirs, rules)
     )
     return run_until_caught_up(writer, checkpoint)
 

@@ -10,7 +10,9 @@ distinct n-word shingles as 64-bit hashes; a text of fewer words counts as a sin
 3. Buckets by set put the shared shingles of a set in rare-first order behind its unshared ones and
    keep the prefix that a partner must touch. Most sets have none left and drop out here.
 4. Sets that meet on a prefix shingle are candidates if they pass the length, positional and
-   suffix filters; each pair is verified once, on all shared shingles.
+   suffix filters; each pair is verified once, on all shared shingles. What remains of a set from a
+   shingle on also limits how large a partner can be, so sets are joined by shingle and size: those
+   that share a template but can't be similar don't meet.
 
 A group of near copies has about as many links as the square of its size. Since the result is the
 grouping, candidates are first compared with the most central set of each prefix shingle, and
@@ -20,6 +22,7 @@ exactly what all links would connect.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -28,6 +31,7 @@ from pyspark.sql import Column, DataFrame, functions as F
 
 from questlog.config import ensure_checkpoint_dir
 from questlog.llm.components import connected_components
+from questlog.llm.joins import text_buckets
 from questlog.llm.words import (
     TextSlice,
     hash_runs,
@@ -207,23 +211,39 @@ def _filters(percent: int) -> Column:
     """Length, positional and suffix filters of a candidate pair; exact, in whole numbers.
 
     Two sets are similar only if they share at least percent / (100 + percent) of their summed
-    sizes. Before the common shingle they share nothing that is not also in both prefixes, so what
-    remains from there on bounds the overlap; so do the sizes of equal parts of the shingle space.
+    sizes. If the shingle on which they meet is the first they share, what `remains` of either set from
+    there on bounds the overlap; so do the sizes of equal parts of the shingle space. Similar sets
+    do meet on their first shared shingle, so none is lost.
     """
-    a, b = "a", "b"
     need = (F.col("a.size") + F.col("b.size")) * percent
-    bound = F.least(*[F.col(f"{x}.size") - F.col(f"{x}.rare") for x in (a, b)])
     apart = F.aggregate(
         F.zip_with("a.parts", "b.parts", lambda x, y: F.least(x, y)), F.lit(0), lambda s, x: s + x
     )
     return (
         (F.col("a.size") * 100 >= F.col("b.size") * percent)
         & (F.col("b.size") * 100 >= F.col("a.size") * percent)
-        & (bound * (100 + percent) >= need)
+        & (F.least("a.remains", "b.remains") * (100 + percent) >= need)
         & (apart * (100 + percent) >= need)
     )
 
 
+def _size_band(size: Column) -> Column:
+    """Sizes that differ by less than about 5 % fall into the same or neighbouring bands."""
+    return F.floor(F.log(size.cast("double")) / math.log(1.05)).cast("int")
+
+
+def _smaller_partners(percent: int) -> Column:
+    """Size bands of the sets that `a` can be similar to and that are not larger than itself."""
+    size = F.col("a.size")
+    least = F.ceil(size * percent / 100)
+    most = F.least(size, F.floor(F.col("a.remains") * (100 + percent) / percent) - size)
+    return F.when(least <= most, F.sequence(_size_band(least), _size_band(most)))
+
+
+def _pair(a: str, b: str) -> list[Column]:
+    return [F.least(a, b).alias("a"), F.greatest(a, b).alias("b")]
+
+
 def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """Those of the pairs (a, b) of sets that are similar."""
     shingles = sets.select("set", "size", "shingles")
@@ -238,24 +258,25 @@ def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
 
 def similar_sets(docs: DataFrame, id_col: str, text_col: str, n: int, percent: int) -> DataFrame:
     """Links (a, b) between names of similar sets, enough to connect every group."""
-    spark = docs.sparkSession
-    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    buckets = text_buckets(docs, text_col)
     postings = docs.select(text_col).mapInArrow(_postings(n, buckets), _POSTINGS)
     shared = postings.groupBy("bucket").applyInArrow(
         _shared(buckets), _POSTINGS + ", spread binary"
     )
     sets = shared.groupBy("bucket").applyInArrow(_prefixes(percent), _PREFIXED).checkpoint()
 
-    slim = sets.select("set", "size", "rare", "parts", F.explode("prefix").alias("shingle"))
-    member = F.struct("set", "size", "rare", "parts")
+    slim = sets.select(
+        "set", "size", "rare", "parts", F.posexplode("prefix").alias("at", "shingle")
+    ).withColumn("remains", F.col("size") - F.col("rare") - F.col("at"))
+    member = F.struct("set", "size", "remains", "parts")
     centre = slim.groupBy("shingle").agg(
-        F.min(F.struct("rare", "set", "size", "parts")).alias("b"), F.count("*").alias("n")
+        F.min(F.struct("rare", "set", "size", "remains", "parts")).alias("b"), F.count("*").alias("n")
     )
     stars = (
         slim.select("shingle", member.alias("a"))
         .join(centre.where("n > 1"), "shingle")
         .where("a.set <> b.set").where(_filters(percent))
-        .select(F.col("a.set").alias("a"), F.col("b.set").alias("b")).distinct()
+        .select(*_pair("a.set", "b.set")).distinct().checkpoint()
     )
     links = _verified(stars, sets, percent).checkpoint()
 
@@ -269,12 +290,16 @@ def similar_sets(docs: DataFrame, id_col: str, text_col: str, n: int, percent: i
         .where("low <> high").select("shingle")
     )
     left = slim.join(mixed, "shingle").select(
-        "shingle", F.struct("set", "size", "rare", "parts", "component").alias("a")
+        "shingle", F.struct("set", "size", "remains", "parts", "component").alias("a")
     )
+    smaller = left.select("shingle", F.col("a").alias("b"), _size_band(F.col("a.size")).alias("band"))
     rest = (
-        left.join(left.withColumnRenamed("a", "b"), "shingle")
-        .where("a.component < b.component").where(_filters(percent))
-        .select(F.col("a.set").alias("a"), F.col("b.set").alias("b")).distinct()
+        left.withColumn("band", F.explode(_smaller_partners(percent)))
+        .join(smaller, ["shingle", "band"])
+        .where("a.component <> b.component and (a.size > b.size or a.size = b.size and a.set > b.set)")
+        .where(_filters(percent))
+        .select(*_pair("a.set", "b.set")).distinct()
+        .join(stars, ["a", "b"], "left_anti")  # verified before
     )
     return links.union(_verified(rest, sets, percent))
 

@@ -3,6 +3,9 @@
 import random
 import re
 
+import pytest
+
+from questlog.llm import ngram_join
 from questlog.llm.components import connected_components
 from questlog.llm.ngram_join import ngram_jaccard_join
 
@@ -50,6 +53,29 @@ def test_matches_comparison_of_all_pairs(spark):
         assert result(spark.createDataFrame(rows, SCHEMA).repartition(5)) == plain(rows)
 
 
+def test_texts_of_one_template_do_not_meet(spark):
+    """Made-up texts of one template with words of their own are not similar, and few are compared."""
+    draw = random.Random(4)
+    template = [f"t{i}" for i in range(100)]
+    rows = []
+    for i in range(400):
+        words = list(template)
+        for k, at in enumerate(draw.sample(range(5, 95, 6), 3)):
+            words[at] = f"own{i}-{k}"
+        rows.append((i, " ".join(words)))
+    docs = spark.createDataFrame(rows, SCHEMA)
+    asked = []
+
+    def counted(pairs, sets, percent, real=ngram_join._verified):
+        asked.append(pairs.count())
+        return real(pairs, sets, percent)
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(ngram_join, "_verified", counted)
+        assert all(component == i for i, (_, component) in result(docs).items())
+    assert sum(asked) < len(rows)
+
+
 def test_odd_rows(spark):
     rows = [
         (9, None), (8, ""), (7, " \n"), (6, "one two"), (5, "One  two"), (4, "one"), (3, "a b c d e"),

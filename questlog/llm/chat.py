@@ -65,20 +65,15 @@ def format_conversations(
     conversation of their own, and rows without turn number come first. Further columns are ignored.
     """
     ensure_checkpoint_dir(turns.sparkSession)
+    head = F.concat(F.lit(OPEN), _escaped_role(F.col("role")), F.lit("\n"))
+    body = _escaped(F.col("said"))
     written = turns.select(
         F.struct("conv_id").alias("conv"),
         F.col("turn").alias("at"),
         F.coalesce("role", F.lit("")).alias("role"),
         F.coalesce("text", F.lit("")).alias("said"),
-    ).select(
-        "conv",
-        F.floor(F.coalesce("at", F.lit(-1)) / TURNS_IN_CHUNK).alias("chunk"),
-        F.struct("at", "role", "said").alias("place"),
-        F.concat(F.lit(OPEN), _escaped_role(F.col("role")), F.lit("\n")).alias("head"),
-        _escaped(F.col("said")).alias("body"),
-        "role",
-    )
-    written = written.withColumn("turn_text", F.concat("head", "body", F.lit(CLOSE)))
+    ).withColumn("chunk", F.floor(F.coalesce("at", F.lit(-1)) / TURNS_IN_CHUNK))
+    written = written.withColumn("turn_text", F.concat(head, body, F.lit(CLOSE)))
     schema = StructType([*written.schema, StructField("tokens", LongType())])
     counted = written.mapInArrow(_count_tokens(tokenizer_path), schema).drop("turn_text").checkpoint()
 
@@ -88,65 +83,56 @@ def format_conversations(
     chunks = chunks.select(
         "conv", "chunk", F.coalesce(F.sum("in_chunk").over(earlier), F.lit(0)).alias("base")
     )
-    within = Window.partitionBy("conv", "chunk").orderBy("place")
+    within = Window.partitionBy("conv", "chunk").orderBy("at", "role", "said")
     within = within.rowsBetween(Window.unboundedPreceding, -1)
-    system = (
-        counted.where("role = 'system'").groupBy("conv")
-        .agg(F.min(F.struct("place", "head", "body", "tokens")).alias("system"))
-    )
-    half = F.greatest(F.lit(1), F.expr(f"({budget} - coalesce(system.tokens, 0)) div 2"))
-    placed = (
+    started = (
         counted.withColumn("before", F.coalesce(F.sum("tokens").over(within), F.lit(0)))
         .join(chunks, ["conv", "chunk"])
-        .join(system, "conv", "left")
-        .withColumn("start", F.col("base") + F.col("before"))
-        # Turns that begin in the same half budget fit together; a longer one stands alone.
-        .withColumn("window", 2 * F.floor(F.col("start") / half) + (F.col("tokens") > half).cast("int"))
-        .select("conv", "window", "start", "tokens", "place", "head", "body", "role", "system")
+        .select("conv", (F.col("base") + F.col("before")).alias("start"), "tokens", "role", "said")
         .checkpoint()
     )
+    # From here on a turn is known by its start, which no other turn of its conversation has.
+    sizes = started.groupBy("conv").agg(
+        F.min(F.when(F.col("role") == "system", F.struct("start", "tokens"))).alias("system"),
+        F.max("tokens").alias("longest"),
+    )
+    room = budget - F.coalesce("system.tokens", F.lit(0))
+    half = F.greatest(F.lit(1), F.floor(room / 2))
+    # Turns that begin within a span fit together, as the last one may reach beyond it. Where a turn is
+    # longer than half the room, spans are half the room, and such a turn stands alone.
+    span = F.when(F.col("longest") <= half, room - F.col("longest")).otherwise(half)
+    placed = started.join(sizes, "conv").withColumn(
+        "window", 2 * F.floor(F.col("start") / span) + (F.col("tokens") > half).cast("int")
+    ).drop("longest")
     windows = placed.groupBy("conv", "window").agg(
         F.min("start").alias("first"), F.sum("tokens").alias("length"), F.any_value("system").alias("system")
-    )
+    ).checkpoint()
     following = windows.select(
         "conv",
         F.col("first").alias("ends"),
         F.col("window").alias("into"),
-        F.least(
-            F.lit(history), budget - F.col("length") - F.coalesce("system.tokens", F.lit(0))
-        ).alias("spare"),
+        F.least(F.lit(history), room - F.col("length")).alias("spare"),
     )
-    own = F.struct(F.lit(2).alias("part"), "start", "head", "body", (F.col("role") == TARGET_ROLE).alias("target"))
+    piece = lambda part, target: F.struct(
+        F.lit(part).alias("part"), "start", head.alias("head"), body.alias("body"), target.alias("target")
+    ).alias("piece")
     repeated = (
         placed.join(
             windows.select("conv", "window", (F.col("first") + F.col("length")).alias("ends")),
             ["conv", "window"],
         )
         .join(following, ["conv", "ends"])
-        .where("ends - start <= spare and (system is null or place <> system.place)")
-        .select(
-            "conv",
-            F.col("into").alias("window"),
-            F.struct(F.lit(1).alias("part"), "start", "head", "body", F.lit(False).alias("target")).alias("piece"),
-        )
+        .where("ends - start <= spare and (system is null or start <> system.start)")
+        .select("conv", F.col("into").alias("window"), piece(1, F.lit(False)))
     )
     kept_system = (
-        windows.join(
-            placed.where("place = system.place").groupBy("conv").agg(F.min("start").alias("said_at")), "conv"
-        )
-        .where("first > said_at")
-        .select(
-            "conv",
-            "window",
-            F.struct(
-                F.lit(0).alias("part"), F.lit(0).cast("bigint").alias("start"),
-                F.col("system.head").alias("head"), F.col("system.body").alias("body"),
-                F.lit(False).alias("target"),
-            ).alias("piece"),
-        )
+        placed.where("start = system.start").select("conv", "start", "role", "said")
+        .join(windows.where("first > system.start").select("conv", "window"), "conv")
+        .select("conv", "window", piece(0, F.lit(False)))
     )
     pieces = (
-        placed.select("conv", "window", own.alias("piece")).union(repeated).union(kept_system)
+        placed.select("conv", "window", piece(2, F.col("role") == TARGET_ROLE))
+        .union(repeated).union(kept_system)
         .groupBy("conv", "window").agg(F.sort_array(F.collect_list("piece")).alias("pieces"))
     )
     whole = lambda p: F.concat(p.head, p.body, F.lit(CLOSE))

@@ -65,3 +65,13 @@ def test_windows_keep_to_the_budget_and_repeat_context(windows):
 
 def test_empty_table(spark):
     assert format_conversations(spark.createDataFrame([], SCHEMA), PATH).count() == 0
+
+
+def test_new_turns_fill_the_windows(spark):
+    """Conversations of made-up turns much shorter than the budget leave little room unused."""
+    rows = [(c, i, ("user", "assistant")[i % 2], "word " * (20 + (i * 37 + c) % 180)) for c in range(5) for i in range(200)]
+    found = format_conversations(spark.createDataFrame(rows, SCHEMA), PATH, budget=2048, history=128).collect()
+    encode = tokenizer_for(PATH).encode
+    new = [len(encode(w.text[w.target_start :])) for w in found]
+    assert sum(new) / len(new) > 0.85 * 2048
+    assert all(len(encode(w.text)) <= 2048 for w in found)

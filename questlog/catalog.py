@@ -2,8 +2,8 @@
 
 `folder` holds the input tables as Parquet, one per table: `game_events.parquet` (the raw
 event log), `exchange_rates.parquet` (USD rates as decimal text) and `event_log_lines.parquet`
-(raw JSON-lines deliveries not yet loaded). Each function returns a lazy DataFrame; nothing is
-collected to the driver.
+(raw JSON-lines deliveries not yet loaded). Each function returns a DataFrame; the cleaned events, and
+the tables and files that some of them write, are computed when it is called.
 """
 
 from __future__ import annotations

@@ -42,17 +42,20 @@ def _first_days_features(days: DataFrame, players: DataFrame, first_days: int) -
 
 
 def _train_half(eligible: DataFrame) -> DataFrame:
-    """Mark players registered on the earlier half of the eligible registration days."""
+    """Mark players registered on the earlier half of the eligible registration days.
+
+    A day in the middle belongs to the later half; a single day is trained on.
+    """
     dates = eligible.select("reg_date").distinct()
     # One row per registration day.
     ranked = dates.select(
         "reg_date",
-        F.percent_rank().over(Window.orderBy("reg_date")).alias("_pos"),
-        F.count(F.lit(1)).over(Window.partitionBy()).alias("_n"),
+        F.row_number().over(Window.orderBy("reg_date")).alias("_day"),
+        F.count(F.lit(1)).over(Window.partitionBy()).alias("_days"),
     )
     return eligible.join(ranked, "reg_date").withColumn(
-        "train", (F.col("_pos") * (F.col("_n") - 1)) < (F.col("_n") / 2)
-    ).drop("_pos", "_n")
+        "train", (2 * F.col("_day") <= F.col("_days")) | (F.col("_day") == 1)
+    ).drop("_day", "_days")
 
 
 def _classifier(features: list[str], categorical: list[str]) -> Pipeline:

@@ -1,8 +1,8 @@
-"""`Telemetry` ties one event log and one rate list to every derived table, built lazily.
+"""`Telemetry` ties one event log and one rate list to every derived table.
 
-Each property is a DataFrame whose plan reaches back to the Parquet scans, so any query reads
-only the columns and rows it needs; properties are cached as Python objects only (no data is
-persisted unless `persist_clean` is called), so a query's plan stays whole for Catalyst.
+The cleaned events are computed when a property first needs them and kept in the checkpoint folder,
+because most tables read them more than once; with `materialize=False` everything stays one lazy
+plan. Properties are cached as Python objects.
 """
 
 from __future__ import annotations

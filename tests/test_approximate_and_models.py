@@ -106,3 +106,10 @@ def test_forecast_against_held_back_days(spark, folder):
     actual = held.agg(F.sum("total_revenue_usd")).first()[0]
     expected = forecast.agg(F.sum("forecast_revenue_usd")).first()[0]
     assert abs(expected - actual) <= 0.35 * actual
+
+
+@pytest.mark.parametrize("days, trained", [(1, 1), (2, 1), (5, 2), (48, 24)])
+def test_training_uses_the_first_half_of_the_days(spark, days, trained):
+    players = spark.range(days).selectExpr("id as user_id", "date_add(date'2024-01-01', int(id)) as reg_date")
+    marked = models._train_half(players).where("train").collect()
+    assert sorted(r.user_id for r in marked) == list(range(trained))

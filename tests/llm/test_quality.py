@@ -1,9 +1,20 @@
 """The additive model on held-out rows, and its features on odd texts."""
 
+import math
+
 import numpy as np
 import pyarrow as pa
 
-from questlog.llm.quality import FEATURES, AdditiveModel, fit_quality_model, fold, measure_texts, score_texts
+from questlog.llm.quality import (
+    BINS,
+    FEATURES,
+    PAIR_BINS,
+    AdditiveModel,
+    fit_quality_model,
+    fold,
+    measure_texts,
+    score_texts,
+)
 
 
 def area_under_curve(score, label):
@@ -11,6 +22,15 @@ def area_under_curve(score, label):
     return (np.greater.outer(good, bad) + 0.5 * np.equal.outer(good, bad)).mean()
 
 
+def score_plainly(model, row):
+    """Look up and add one table entry after another."""
+    bins = [sum(edge <= value for edge in edges) for edges, value in zip(model.edges, row)]
+    total = model.base + sum(table[b] for table, b in zip(model.tables, bins))
+    for (a, b), table in model.pairs.items():
+        total += table[bins[a] * PAIR_BINS // BINS][bins[b] * PAIR_BINS // BINS]
+    return 1 / (1 + math.exp(-total))
+
+
 def test_learns_curves_and_an_interaction():
     draw = np.random.default_rng(5)
     x = draw.uniform(-1, 1, (6000, 4))
@@ -20,6 +40,7 @@ def test_learns_curves_and_an_interaction():
     assert (1, 2) in model.pairs
     assert ((model.score(x[4000:]) > 0.5) == y[4000:]).mean() > 0.88
     assert area_under_curve(model.score(x[4000:]), y[4000:]) > 0.95
+    assert np.allclose(model.score(x[4000:4100]), [score_plainly(model, row) for row in x[4000:4100]])
 
 
 def test_held_out_documents(spark, data_root):

@@ -7,8 +7,8 @@ from questlog.llm.vectors import near_duplicate_vectors
 SCHEMA = "vec_id long, embedding array<float>, label int"
 
 
-def plain(rows, threshold=0.93):
-    """{id: (links, component)} and the pairs, by comparing all vectors."""
+def plain(rows, threshold=0.93, components=None):
+    """{id: links} and the number of pairs, by comparing all vectors; fills `components` if given."""
     def usable(v):
         return v and all(x is not None and np.isfinite(x) for x in v) and any(v)
 
@@ -18,6 +18,13 @@ def plain(rows, threshold=0.93):
     norm = np.sqrt((x * x).sum(1))
     linked = (x @ x.T / np.outer(norm, norm) >= threshold) & (label[:, None] == label[None])
     np.fill_diagonal(linked, False)
+    if components is not None:
+        ids = np.array([r[0] for r in good])
+        lowest, before = ids, None
+        while before is None or (lowest != before).any():
+            before = lowest
+            lowest = np.minimum(lowest, np.where(linked, lowest, ids.max()).min(1))
+        components.update(zip(ids.tolist(), lowest.tolist()))
     return {r[0]: int(n) for r, n in zip(good, linked.sum(1))}, linked.sum() / 2
 
 
@@ -32,8 +39,8 @@ def groups(rng, dims=32):
 
 
 def test_finds_nearly_all_links_and_no_others(spark):
-    rows = groups(np.random.default_rng(3))
-    links, total = plain(rows)
+    rows, components = groups(np.random.default_rng(3)), {}
+    links, total = plain(rows, components=components)
     vectors = spark.createDataFrame(rows, SCHEMA)
     found = {r.vec_id: r for r in near_duplicate_vectors(vectors, leaf_rows=60).collect()}
     assert len(found) == len(rows)
@@ -41,7 +48,8 @@ def test_finds_nearly_all_links_and_no_others(spark):
     assert sum(r.n_links for r in found.values()) / 2 >= 0.95 * total
     exact = {r.vec_id: r for r in near_duplicate_vectors(vectors).collect()}  # a single leaf
     assert {i: r.n_links for i, r in exact.items()} == links
-    assert all(r.component_id <= i and r.kept == (r.component_id == i) for i, r in exact.items())
+    assert {i: r.component_id for i, r in exact.items()} == components
+    assert all(r.kept == (r.component_id == i) for i, r in exact.items())
 
 
 def test_deep_trees_keep_the_links_of_a_large_group(spark):

@@ -64,7 +64,7 @@ def read_exchange_rates(spark: SparkSession, folder: str) -> DataFrame:
 
 def clean_events(spark: SparkSession, folder: str) -> DataFrame:
     """Surviving events with each player's registration country and name."""
-    return telemetry(spark, folder, with_rates=False).clean
+    return telemetry(spark, folder, with_rates=False).clean_once
 
 
 def clean_events_as_coded(spark: SparkSession, folder: str) -> DataFrame:
@@ -132,15 +132,15 @@ def session_durations(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def dim_gamer(spark: SparkSession, folder: str) -> DataFrame:
-    return telemetry(spark, folder, with_rates=False).dim_gamer
+    return dimensions.dim_gamer(telemetry(spark, folder, with_rates=False).clean_once)
 
 
 def dim_country(spark: SparkSession, folder: str) -> DataFrame:
-    return telemetry(spark, folder, with_rates=False).dim_country
+    return dimensions.dim_country(telemetry(spark, folder, with_rates=False).clean_once)
 
 
 def dim_time(spark: SparkSession, folder: str) -> DataFrame:
-    return telemetry(spark, folder, with_rates=False).dim_time
+    return dimensions.dim_time(telemetry(spark, folder, with_rates=False).clean_once)
 
 
 # ---- statistics queries ---------------------------------------------------------------------
@@ -272,7 +272,7 @@ def rolling_active_users(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def approx_daily_active_users(spark: SparkSession, folder: str) -> DataFrame:
-    return analytics.approx_daily_active_users(telemetry(spark, folder, with_rates=False).clean)
+    return analytics.approx_daily_active_users(telemetry(spark, folder, with_rates=False).clean_once)
 
 
 def user_lifetime_value(spark: SparkSession, folder: str) -> DataFrame:
@@ -307,7 +307,7 @@ def first_purchase_latency(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def login_hour_heatmap(spark: SparkSession, folder: str) -> DataFrame:
-    return analytics.login_hour_heatmap(telemetry(spark, folder, with_rates=False).clean)
+    return analytics.login_hour_heatmap(telemetry(spark, folder, with_rates=False).clean_once)
 
 
 def new_users_by_country(spark: SparkSession, folder: str) -> DataFrame:

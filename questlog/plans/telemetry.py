@@ -76,6 +76,11 @@ class Telemetry:
     def clean(self) -> DataFrame:
         return self.clean_bucketed.select(*CLEAN_COLUMNS)
 
+    @property
+    def clean_once(self) -> DataFrame:
+        """The cleaned events for a job that reads them a single time, not stored in between."""
+        return self.cleaning.clean
+
     @cached_property
     def session_durations(self) -> DataFrame:
         return sessions.session_durations(self.clean_bucketed)

@@ -243,38 +243,57 @@ def _summed(at: np.ndarray, n: np.ndarray, target: np.ndarray, size: int) -> np.
 
 
 def _score_pairs(models: Models, buckets: int):
-    """Of a bucket of pairs, the summed loss difference for each text, sent back to its slice."""
+    """Of a bucket of pairs, the summed loss difference for each text, sent back to its slice.
+
+    The counts of the whole bucket are summed first. Texts are then scored a slice at a time, so that a
+    task holds little more than the bucket's distinct words and pairs besides what it was sent.
+    """
 
     def run(table: pa.Table) -> pa.Table:
         if table["bucket"][0].as_py() < 0:
             return table
         slices = _joined(table, "slices", np.int64)
-        sizes = [len(x) // 2 for x in table["texts"].to_pylist()]
-        text, n = _joined(table, "texts", np.uint16), _joined(table, "counts", np.uint32)
-        doc = np.repeat(np.arange(len(slices)) * IN_SLICE, sizes) + (text & np.uint16(IN_SLICE - 1))
-        target = text >> np.uint16(15)
         words, word = np.unique(_joined(table, "words", np.uint64), return_inverse=True)
         pairs, pair = np.unique(_joined(table, "pairs", np.uint64), return_inverse=True)
-        pair_texts = _joined(table, "pair_texts", np.uint32)
-        word = np.repeat(np.repeat(word, _joined(table, "word_pairs", np.uint32)), pair_texts)
-        pair = np.repeat(pair, pair_texts)
+        of_words, of_pairs = np.zeros((len(words), 2)), np.zeros((len(pairs), 2))
+
+        def each_slice():
+            """For each slice its texts, how often they have a pair, and where its pairs and words are."""
+            first_word = first_pair = 0
+            for row in range(len(slices)):
+                part = lambda name, kind: np.frombuffer(table[name][row].as_buffer(), kind)
+                text = part("texts", np.uint16)
+                word_pairs, pair_texts = (part(name, np.uint32).astype(np.int64) for name in ("word_pairs", "pair_texts"))
+                own_words = word[first_word : (first_word := first_word + len(word_pairs))]
+                own_pairs = pair[first_pair : (first_pair := first_pair + len(pair_texts))]
+                n = part("counts", np.uint32).astype(float)
+                n = np.stack([n * (text >> np.uint16(15)), n], 1)
+                yield text & np.uint16(IN_SLICE - 1), n, own_words, word_pairs, own_pairs, pair_texts
+
+        # A slice has each word and each pair once.
+        for _, n, own_words, word_pairs, own_pairs, pair_texts in each_slice():
+            n = np.add.reduceat(n, np.cumsum(pair_texts) - pair_texts)
+            of_pairs[own_pairs] += n
+            of_words[own_words] += np.add.reduceat(n, np.cumsum(word_pairs) - word_pairs)
         # All of a rare word is here; of a common one, only some pairs.
-        of_words = _summed(word, n, target, len(words))
         at, common = models.common.find(words)
         of_words[common] = models.common.counts[at[common]]
-        # A document is scored by what the other documents say about its pairs.
-        others = _summed(pair, n, target, len(pairs))[pair] - np.stack([n * target, n], 1)
-        docs, doc = np.unique(doc, return_inverse=True)
-        loss = np.bincount(doc, n * models.loss(others, of_words[word])).astype(np.float32)
+
+        found = []
+        for text, n, own_words, word_pairs, own_pairs, pair_texts in each_slice():
+            # A document is scored by what the other documents say about its pairs.
+            others = np.repeat(of_pairs[own_pairs], pair_texts, 0) - n
+            of_own = np.repeat(np.repeat(of_words[own_words], word_pairs, 0), pair_texts, 0)
+            loss = np.bincount(text, n[:, 1] * models.loss(others, of_own))
+            texts = np.flatnonzero(np.bincount(text))
+            found.append((texts.astype(np.uint16), loss[texts].astype(np.float32)))
         rows, home = [], -1 - _bucket(slices, buckets)
-        cuts = np.searchsorted(docs, np.arange(len(slices) + 1) * IN_SLICE)
         for bucket in np.unique(home):
             back = np.flatnonzero(home == bucket)
-            parts = [slice(cuts[i], cuts[i + 1]) for i in back]
-            counts = np.array([p.stop - p.start for p in parts], np.int32)
-            texts = np.concatenate([docs[p] % IN_SLICE for p in parts]).astype(np.uint16)
-            losses = np.concatenate([loss[p] for p in parts])
-            rows.append(_row(int(bucket), slices=slices[back], counts=counts, texts=texts, values=losses))
+            texts, losses = zip(*(found[i] for i in back))
+            counts = np.array([len(x) for x in texts], np.int32)
+            parts = {"texts": np.concatenate(texts), "values": np.concatenate(losses)}
+            rows.append(_row(int(bucket), slices=slices[back], counts=counts, **parts))
         return pa.Table.from_pylist(rows, _SENT)
 
     return run

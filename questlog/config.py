@@ -43,18 +43,18 @@ def ensure_checkpoint_dir(spark: SparkSession) -> None:
         spark.sparkContext.setCheckpointDir(checkpoint_root(spark))
 
 
-def checkpoint_partitioned(rows: DataFrame) -> DataFrame:
-    """Checkpoint rows and keep their hash partitioning known to the plans that read them.
+def store_bucketed(rows: DataFrame, keys: list[str]) -> DataFrame:
+    """Write rows as Parquet below the checkpoint root, in hash buckets by `keys`, and read them back.
 
-    Adaptive execution may merge shuffle partitions at run time and then reports none, so that
-    every later join or window by the same keys would shuffle the rows again. It is off while the
-    checkpoint is written, and on again for what follows.
+    Plans that go on from there read only the columns they need, and joins and windows by the same keys
+    don't shuffle the rows again. `rows` should already be partitioned by `keys`, so that each task has
+    few buckets to write. The table's name lasts only until its files have been found.
     """
-    spark, adaptive = rows.sparkSession, "spark.sql.adaptive.enabled"
-    ensure_checkpoint_dir(spark)
-    before = spark.conf.get(adaptive)
-    spark.conf.set(adaptive, "false")
-    try:
-        return rows.checkpoint(eager=True)
-    finally:
-        spark.conf.set(adaptive, before)
+    spark = rows.sparkSession
+    name = f"stored_{uuid.uuid4().hex}"
+    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    path = fresh_work_dir(spark, "events")
+    rows.write.bucketBy(buckets, *keys).option("path", path).saveAsTable(name)
+    stored = spark.table(name)
+    spark.sql(f"DROP TABLE {name}")  # of an external table this leaves the files
+    return stored

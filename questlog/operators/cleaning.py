@@ -29,7 +29,7 @@ from functools import cached_property
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from questlog.config import checkpoint_partitioned, ensure_checkpoint_dir
+from questlog.config import ensure_checkpoint_dir, store_bucketed
 from questlog.functions.columns import FIRST_SECOND, LAST_SECOND, utc_date, utc_hour_bucket
 from questlog.operators.timeline import previous_non_null
 from questlog.rules import (
@@ -128,7 +128,7 @@ class Cleaning:
 
     log: DataFrame
     rules: Rules = CORRECTED
-    # Checkpoint the deduplicated, bucketed rows once, so that the registration lookup and the
+    # Store the deduplicated, bucketed rows once, so that the registration lookup and the
     # timeline scans read them back instead of each re-reading and re-deduplicating the log.
     materialize: bool = False
 
@@ -257,7 +257,7 @@ class Cleaning:
         """Stage-2 rows with their (user, hour) bucket, hash-partitioned by (user, bucket).
 
         This is the only shuffle of whole event rows after deduplication: the registration
-        lookup and the timeline scans all reuse this partitioning (the checkpoint keeps it).
+        lookup and the timeline scans all reuse this partitioning (a stored table keeps it).
         """
         return self._bucketed(self.valid)
 
@@ -265,7 +265,7 @@ class Cleaning:
         rows = rows.withColumn(
             BUCKET, utc_hour_bucket("event_timestamp", self.rules.bucket_seconds)
         ).repartition("user_id", BUCKET)
-        return checkpoint_partitioned(rows) if self.materialize else rows
+        return store_bucketed(rows, ["user_id", BUCKET]) if self.materialize else rows
 
     @cached_property
     def registration_checked(self) -> DataFrame:

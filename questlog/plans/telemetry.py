@@ -12,8 +12,8 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from questlog.operators import analytics, dimensions, facts, sessions
-from questlog.operators.cleaning import Cleaning
-from questlog.config import checkpoint_partitioned
+from questlog.config import store_bucketed
+from questlog.operators.cleaning import BUCKET, Cleaning
 from questlog.rules import CORRECTED, Rules
 from questlog.schemas import CLEAN_COLUMNS
 from questlog.sources.events import read_event_log
@@ -62,15 +62,15 @@ class Telemetry:
         """Cleaned events with their time bucket, partitioned by (user, bucket).
 
         Sessions, both facts, the dimensions and the analytics all read this table, so by
-        default it is checkpointed once (eagerly, into the cluster's checkpoint folder): every
-        later branch of a plan reads the checkpoint instead of re-running the cleaning, and a
-        lost executor does not send the job back to the raw log. The checkpoint keeps the
-        (user, bucket) partitioning, so the per-player scans after it add no shuffle.
+        default it is stored once as Parquet in the cluster's checkpoint folder: every later branch
+        of a plan reads the columns it needs instead of re-running the cleaning, and a lost executor
+        does not send the job back to the raw log. The table keeps the (user, bucket) partitioning,
+        so the per-player scans after it add no shuffle.
         """
         rows = self.cleaning.clean_bucketed
         if not self.materialize:
             return rows
-        return checkpoint_partitioned(rows)
+        return store_bucketed(rows, ["user_id", BUCKET])
 
     @property
     def clean(self) -> DataFrame:

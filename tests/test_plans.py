@@ -52,3 +52,19 @@ def test_rates_broadcast_is_cut_to_accepted_currencies(lazy):
     plan = physical(lazy.transactions_usd)
     assert "BroadcastExchange" in plan
     assert re.search(r"currency#\d+ IN \((EUR,USD|USD,EUR)\)", plan)
+
+
+def test_stored_events_are_read_by_column_and_not_shuffled_again(spark, data_root):
+    folder = os.path.join(data_root, "sf0.001")
+    log = read_event_log(spark, os.path.join(folder, "game_events.parquet"))
+    stored = Telemetry(spark, log)
+    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    # A task writes only its own buckets, so files don't multiply with the number of tasks.
+    assert len(stored.clean_bucketed.inputFiles()) <= buckets
+    assert len(stored.cleaning.valid_bucketed.inputFiles()) <= buckets
+    plan = physical(stored.session_durations)
+    assert "Bucketed: true" in plan
+    # The rows stay where they are; only the summary of each player's buckets moves.
+    assert "hashpartitioning(user_id, _bucket" not in re.sub(r"#\d+", "", plan)
+    last_days = physical(stored.clean.groupBy("date").count())
+    assert re.findall(r"ReadSchema: struct<([^>]*)>", last_days) == ["date:date"]

@@ -163,18 +163,33 @@ def _chance(x: np.ndarray, weights: np.ndarray) -> np.ndarray:
     return 1 / (1 + np.exp(-(weights[0] + x @ weights[1:])))
 
 
-def _logistic(x: np.ndarray, y: np.ndarray, steps: int = 30) -> np.ndarray:
-    """Weights of a logistic regression, the constant first (Newton's method, slightly damped)."""
+def _logistic(x: np.ndarray, y: np.ndarray, steps: int = 50) -> np.ndarray:
+    """Weights of a logistic regression with a small penalty, the constant first.
+
+    Newton's method, each step halved until it lowers the loss: whole steps can overshoot without end
+    if the labels are nearly separable.
+    """
     share = np.clip(y.mean(), 0.001, 0.999) if len(y) else 0.5
     weights = np.append(np.log(share / (1 - share)), np.zeros(x.shape[1]))
     if len(np.unique(y)) < 2:
         return weights
     design = np.column_stack([np.ones(len(x)), x])
+
+    def loss(w: np.ndarray) -> float:
+        return np.logaddexp(0, (1 - 2 * y) * (design @ w)).sum() + 0.05 * w @ w
+
+    reached = loss(weights)
     for _ in range(steps):
         chance = _chance(x, weights)
         slope = design.T @ (y - chance) - 0.1 * weights
         bend = (design * (chance * (1 - chance))[:, None]).T @ design + 0.1 * np.eye(len(weights))
-        weights = weights + np.linalg.solve(bend, slope)
+        step = np.linalg.solve(bend, slope)
+        while loss(weights + step) >= reached and np.abs(step).max() > 1e-9:
+            step = step / 2
+        if loss(weights + step) >= reached:
+            break
+        weights = weights + step
+        reached = loss(weights)
     return weights
 
 

@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from questlog.llm.toxicity import ToxicityModel, fit_toxicity_model, fold, score_toxicity, word_codes
+from questlog.llm.toxicity import ToxicityModel, _chance, _logistic, fit_toxicity_model, fold, score_toxicity, word_codes
 
 INSULTS = ("grobnik", "vlarpish", "snorfed", "dwimble")
 
@@ -56,6 +56,16 @@ def test_one_label_or_none_gives_a_constant_score():
         assert len(set(scores)) == 1 and 0 <= scores[0] <= 0.5
 
 
+def test_nearly_separable_labels_are_ranked():
+    rng = np.random.default_rng(0)
+    toxic = np.arange(6000) % 10 == 0
+    stray = (rng.random(6000) < 0.01) * rng.integers(1, 30, 6000)
+    saved = np.where(toxic, rng.integers(20, 60, 6000), stray)
+    lengths = np.log1p(np.column_stack([saved, saved * 0.6, rng.integers(3, 60, 6000)]))
+    scores = _chance(lengths, _logistic(lengths, toxic.astype(float)))
+    assert scores[toxic].mean() > 0.9 and scores[~toxic].mean() < 0.02
+
+
 def test_word_codes_ignore_case_and_endings():
     assert word_codes("Grobnik, GROBNIKS!") == word_codes("grobnik") * 2
     assert word_codes(None) == word_codes(" 12 ?") == []

@@ -217,7 +217,7 @@ def read_version(spark: SparkSession, path: str) -> dict[str, DataFrame]:
 def log_funnel(log: DataFrame, rules: Rules = CORRECTED) -> DataFrame:
     """The cleaning funnel of a log (seq, stage, rows) with the last position in it, last_ingest_seq."""
     end = log.agg(F.max("ingest_seq").alias("last_ingest_seq"))  # one row
-    return Cleaning(log, rules).funnel(log.sparkSession).crossJoin(F.broadcast(end))
+    return Cleaning(log, rules, materialize=True).funnel(log.sparkSession).crossJoin(F.broadcast(end))
 
 
 def version_funnels(spark: SparkSession, target: str) -> DataFrame:

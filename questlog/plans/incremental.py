@@ -80,7 +80,7 @@ def merge_deliveries(
     history = log.join(affected, log["event_data.user_id"] == affected["user_id"], "left_semi")
     if deliveries is not None:
         history = history.checkpoint()  # read again for the funnel
-    recomputed = Telemetry(spark, history, rates, rules).user_days
+    recomputed = Telemetry(spark, history, rates, rules).user_days_once
     version = warehouse.published_version(spark, target)
     days_path = os.path.join(warehouse.current_path(spark, target), warehouse.INTERNAL_USER_DAY)
     stored = spark.read.schema(USER_DAY_SCHEMA).parquet(days_path)
@@ -156,7 +156,7 @@ def nightly_update(
     known = spark.read.parquet(stored).first()["deliveries"] if storage.exists(spark, stored) else 0
     if not warehouse.is_built(spark, target):
         ensure_checkpoint_dir(spark)
-        days = Telemetry(spark, log, rates, rules).user_days.checkpoint(eager=True)
+        days = Telemetry(spark, log, rates, rules).user_days_once.checkpoint(eager=True)
         version = warehouse.published_version(spark, target) + 1
         funnel = warehouse.log_funnel(log, rules)
         warehouse.write_version(spark, target, version, days, rules, landed, funnel=funnel)

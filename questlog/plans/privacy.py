@@ -75,7 +75,7 @@ def anonymise_lapsed_players(spark: SparkSession, log: DataFrame, target: str, d
     if not storage.exists(spark, f"{target}/{DONE}"):
         warehouse.write_table(without_identity(log, days, secrets.token_bytes(32)), f"{target}/{LOG}")
         stored = spark.read.parquet(f"{target}/{LOG}")
-        tables = warehouse.tables_from_days(Telemetry(spark, stored).user_days.checkpoint())
+        tables = warehouse.tables_from_days(Telemetry(spark, stored).user_days_once.checkpoint())
         for name in TABLES:
             warehouse.write_sorted(tables[name], target, name)
         storage.put_marker(spark, f"{target}/{DONE}")

@@ -246,7 +246,7 @@ def build_warehouse(
     version = published_version(spark, target) + 1
     write_table(telemetry.cleaning.quarantined, os.path.join(version_path(target, version), QUARANTINE))
     funnel = log_funnel(telemetry.log, telemetry.rules) if record_funnel else None
-    days = telemetry.user_days.checkpoint(eager=True)
+    days = telemetry.user_days_once.checkpoint(eager=True)
     write_version(spark, target, version, days, telemetry.rules, funnel=funnel)
     return written_counts(spark, target)
 

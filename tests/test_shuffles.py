@@ -1,6 +1,7 @@
 """Whole event rows are shuffled once, and what is read several times is computed once."""
 
 from questlog.operators.cleaning import Cleaning
+from questlog.plans.telemetry import Telemetry
 from tests.events import ev, event_log, reg
 
 
@@ -17,3 +18,9 @@ def test_events_are_deduplicated_and_bucketed_by_one_shuffle(spark):
     rows = Cleaning(small_log(spark)).valid_bucketed
     assert plan(rows).count("Exchange hashpartitioning") == 1
     assert sorted((r.ingest_seq, r.copies) for r in rows.collect()) == [(0, 1), (1, 1), (2, 2)]
+
+
+def test_player_fact_reads_stored_days(spark):
+    stat = Telemetry(spark, small_log(spark)).user_level_stat
+    assert "event_type" not in plan(stat)
+    assert [(r.user_id, r.number_of_logins, r.session_num) for r in stat.collect()] == [("a", 1, 1)]

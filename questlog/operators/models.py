@@ -17,6 +17,8 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from questlog.config import ensure_checkpoint_dir
+
 FIRST_WEEK = 7
 CHURN_HORIZON = 21
 
@@ -74,7 +76,9 @@ def _classifier(features: list[str], categorical: list[str]) -> Pipeline:
 
 
 def _fit_and_score(frame: DataFrame, features: list[str], categorical: list[str]) -> DataFrame:
-    filled = frame.fillna(0.0, subset=features).fillna("none", subset=categorical)
+    ensure_checkpoint_dir(frame.sparkSession)
+    # Each stage of the model reads the players anew.
+    filled = frame.fillna(0.0, subset=features).fillna("none", subset=categorical).checkpoint()
     train = filled.filter(F.col("train") & F.col("label").isNotNull()).withColumn(
         "y", F.col("label").cast("double")
     )
@@ -176,6 +180,8 @@ def player_segments(ltv: DataFrame, days: DataFrame, k: int = 4, seed: int = 7)
         "time_spent",
         "revenue_usd",
     )
+    ensure_checkpoint_dir(frame.sparkSession)
+    frame = frame.checkpoint()  # read by the scaler, the clustering and the result
     features = ["f_active", "f_sessions", "f_length", "f_revenue", "f_purchases"]
     assembled = VectorAssembler(inputCols=features, outputCol="raw").transform(frame)
     scaled = StandardScaler(inputCol="raw", outputCol="features", withMean=True).fit(assembled).transform(assembled)

@@ -1,5 +1,6 @@
 """Whole event rows are shuffled once, and what is read several times is computed once."""
 
+from questlog.operators import models
 from questlog.operators.cleaning import Cleaning
 from questlog.plans.telemetry import Telemetry
 from tests.events import ev, event_log, reg
@@ -24,3 +25,12 @@ def test_player_fact_reads_stored_days(spark):
     stat = Telemetry(spark, small_log(spark)).user_level_stat
     assert "event_type" not in plan(stat)
     assert [(r.user_id, r.number_of_logins, r.session_num) for r in stat.collect()] == [("a", 1, 1)]
+
+
+def test_segments_come_from_stored_players(spark):
+    players = [(f"p{i}", i % 7 + 1, float(i % 5), i % 3) for i in range(40)]
+    ltv = spark.createDataFrame(players, "user_id string, active_days long, revenue_usd double, purchases long")
+    days = spark.createDataFrame([(p[0], p[1], 60 * p[1]) for p in players], "user_id string, session_num long, time_spent long")
+    segments = models.player_segments(ltv, days)
+    assert "Join" not in plan(segments)
+    assert segments.count() == 40

@@ -57,6 +57,14 @@ def combined_log(spark: SparkSession, base_log_path: str, work_dir: str) -> Data
     return base.unionByName(appended_event_log(spark, Deliveries(work_dir).events_dir))
 
 
+def events_of(log: DataFrame, players: DataFrame) -> DataFrame:
+    """The log rows of some players (`user_id`).
+
+    Their ids are hashed and the events not sorted, so that a very active player's need not fit in memory.
+    """
+    return log.join(players.hint("shuffle_hash"), log["event_data.user_id"] == players["user_id"], "left_semi")
+
+
 def merge_deliveries(
     spark: SparkSession,
     target: str,
@@ -77,7 +85,7 @@ def merge_deliveries(
         .filter(F.col("user_id").isNotNull())
         .distinct()
     )
-    history = log.join(affected, log["event_data.user_id"] == affected["user_id"], "left_semi")
+    history = events_of(log, affected)
     if deliveries is not None:
         history = history.checkpoint()  # read again for the funnel
     recomputed = Telemetry(spark, history, rates, rules).user_days_once

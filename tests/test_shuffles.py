@@ -2,6 +2,7 @@
 
 from questlog.operators import models
 from questlog.operators.cleaning import Cleaning
+from questlog.plans.incremental import events_of
 from questlog.plans.telemetry import Telemetry
 from tests.events import ev, event_log, reg
 
@@ -34,3 +35,10 @@ def test_segments_come_from_stored_players(spark):
     segments = models.player_segments(ltv, days)
     assert "Join" not in plan(segments)
     assert segments.count() == 40
+
+
+def test_events_of_merged_players_are_not_sorted(spark):
+    players = spark.createDataFrame([("a",), ("b",)], "user_id string")
+    rows = events_of(small_log(spark), players)
+    assert "ShuffledHashJoin" in plan(rows) and "Sort " not in plan(rows)
+    assert sorted(r.ingest_seq for r in rows.collect()) == [0, 1, 2, 3]

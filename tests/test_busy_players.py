@@ -28,6 +28,14 @@ def test_only_busy_players_are_split(spark):
     assert {r[BUCKET] for r in rows.where("user_id = 'calm'").collect()} == {WHOLE}
 
 
+def test_both_rule_sets_read_the_events_stored_once(spark):
+    coded = Telemetry(spark, two_players(spark), None, AS_CODED)
+    corrected = coded.under(CORRECTED)
+    assert corrected.cleaning.valid_bucketed.inputFiles() == coded.cleaning.valid_bucketed.inputFiles()
+    want = Telemetry(spark, two_players(spark)).game_level_stat
+    assert sorted(map(tuple, corrected.game_level_stat.collect())) == sorted(map(tuple, want.collect()))
+
+
 @pytest.mark.parametrize("rules", [CORRECTED, AS_CODED], ids=["corrected", "as-coded"])
 def test_facts_do_not_depend_on_the_split(spark, rules):
     log = two_players(spark)

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from questlog import storage
 from questlog.config import ensure_checkpoint_dir
+from questlog.operators.cleaning import Cleaning
 from questlog.operators.facts import USER_DAY_SCHEMA
 from questlog.plans import warehouse
 from questlog.plans.telemetry import Telemetry
@@ -86,9 +87,10 @@ def merge_deliveries(
         .distinct()
     )
     history = events_of(log, affected)
-    if deliveries is not None:
-        history = history.checkpoint()  # read again for the funnel
-    recomputed = Telemetry(spark, history, rates, rules).user_days_once
+    if deliveries is not None:  # read again for the funnel, which also counts rows without a player
+        history = history.unionByName(new_events.where(F.col("event_data.user_id").isNull())).checkpoint()
+    telemetry = Telemetry(spark, history, rates, rules)
+    recomputed = telemetry.user_days_once
     version = warehouse.published_version(spark, target)
     days_path = os.path.join(warehouse.current_path(spark, target), warehouse.INTERNAL_USER_DAY)
     stored = spark.read.schema(USER_DAY_SCHEMA).parquet(days_path)
@@ -100,18 +102,18 @@ def merge_deliveries(
     funnel = None
     recorded = os.path.join(warehouse.current_path(spark, target), warehouse.FUNNEL)
     if deliveries is not None and storage.exists(spark, recorded):
-        funnel = _later_funnel(spark.read.parquet(recorded), history, new_events, rules)
+        funnel = _later_funnel(spark.read.parquet(recorded), telemetry.cleaning, new_events)
     warehouse.write_version(spark, target, version + 1, new_days, rules, deliveries, funnel=funnel)
 
 
-def _later_funnel(recorded: DataFrame, history: DataFrame, new_events: DataFrame, rules: Rules) -> DataFrame:
+def _later_funnel(recorded: DataFrame, cleaning: Cleaning, new_events: DataFrame) -> DataFrame:
     """The funnel of the whole log after new events, from the one before and their players' history.
 
     The rules look at each player alone, so all other players' rows pass the same stages as before.
     """
-    nobody = new_events.where(F.col("event_data.user_id").isNull())
-    after = warehouse.log_funnel(history.unionByName(nobody), rules)
-    before = warehouse.log_funnel(history.join(new_events, "ingest_seq", "left_anti"), rules)
+    after = warehouse.log_funnel(cleaning)
+    earlier = cleaning.log.join(new_events.select("ingest_seq").hint("shuffle_hash"), "ingest_seq", "left_anti")
+    before = warehouse.log_funnel(Cleaning(earlier, cleaning.rules, materialize=True))
     changed = before.select("seq", "stage", (-F.col("rows")).alias("rows"), F.lit(None).alias("last_ingest_seq"))
     return (
         recorded.unionByName(after).unionByName(changed).groupBy("seq", "stage")
@@ -164,9 +166,10 @@ def nightly_update(
     known = spark.read.parquet(stored).first()["deliveries"] if storage.exists(spark, stored) else 0
     if not warehouse.is_built(spark, target):
         ensure_checkpoint_dir(spark)
-        days = Telemetry(spark, log, rates, rules).user_days_once.checkpoint(eager=True)
+        telemetry = Telemetry(spark, log, rates, rules)
+        days = telemetry.user_days_once.checkpoint(eager=True)
         version = warehouse.published_version(spark, target) + 1
-        funnel = warehouse.log_funnel(log, rules)
+        funnel = warehouse.log_funnel(telemetry.cleaning)
         warehouse.write_version(spark, target, version, days, rules, landed, funnel=funnel)
     elif known != landed or not storage.exists(spark, stored):
         new_events = appended_event_log(spark, events_dir, since=known)

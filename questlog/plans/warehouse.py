@@ -214,10 +214,10 @@ def read_version(spark: SparkSession, path: str) -> dict[str, DataFrame]:
     }
 
 
-def log_funnel(log: DataFrame, rules: Rules = CORRECTED) -> DataFrame:
+def log_funnel(cleaning: Cleaning) -> DataFrame:
     """The cleaning funnel of a log (seq, stage, rows) with the last position in it, last_ingest_seq."""
-    end = log.agg(F.max("ingest_seq").alias("last_ingest_seq"))  # one row
-    return Cleaning(log, rules, materialize=True).funnel(log.sparkSession).crossJoin(F.broadcast(end))
+    end = cleaning.log.agg(F.max("ingest_seq").alias("last_ingest_seq"))  # one row
+    return cleaning.funnel(cleaning.log.sparkSession).crossJoin(F.broadcast(end))
 
 
 def version_funnels(spark: SparkSession, target: str) -> DataFrame:
@@ -245,7 +245,7 @@ def build_warehouse(
     ensure_checkpoint_dir(spark)
     version = published_version(spark, target) + 1
     write_table(telemetry.cleaning.quarantined, os.path.join(version_path(target, version), QUARANTINE))
-    funnel = log_funnel(telemetry.log, telemetry.rules) if record_funnel else None
+    funnel = log_funnel(telemetry.cleaning) if record_funnel else None
     days = telemetry.user_days_once.checkpoint(eager=True)
     write_version(spark, target, version, days, telemetry.rules, funnel=funnel)
     return written_counts(spark, target)

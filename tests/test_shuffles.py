@@ -42,3 +42,8 @@ def test_events_of_merged_players_are_not_sorted(spark):
     rows = events_of(small_log(spark), players)
     assert "ShuffledHashJoin" in plan(rows) and "Sort " not in plan(rows)
     assert sorted(r.ingest_seq for r in rows.collect()) == [0, 1, 2, 3]
+
+
+def test_funnel_and_facts_read_the_events_stored_once(spark):
+    cleaning = Telemetry(spark, small_log(spark)).cleaning
+    assert set(cleaning.labelled.inputFiles()) == set(cleaning.valid_bucketed.inputFiles())

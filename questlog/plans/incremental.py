@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from questlog import storage
-from questlog.config import ensure_checkpoint_dir
+from questlog.config import ensure_checkpoint_dir, store_bucketed
 from questlog.operators.cleaning import Cleaning
 from questlog.operators.facts import USER_DAY_SCHEMA
 from questlog.plans import warehouse
@@ -94,11 +94,9 @@ def merge_deliveries(
     version = warehouse.published_version(spark, target)
     days_path = os.path.join(warehouse.current_path(spark, target), warehouse.INTERNAL_USER_DAY)
     stored = spark.read.schema(USER_DAY_SCHEMA).parquet(days_path)
-    new_days = (
-        stored.join(affected, "user_id", "left_anti")
-        .unionByName(recomputed.select(*stored.columns))
-        .checkpoint(eager=True)
-    )
+    new_days = stored.join(affected, "user_id", "left_anti").unionByName(recomputed.select(*stored.columns))
+    tasks = telemetry.cleaning.tasks
+    new_days = store_bucketed(new_days.repartition(tasks, "user_id"), ["user_id"], tasks)
     funnel = None
     recorded = os.path.join(warehouse.current_path(spark, target), warehouse.FUNNEL)
     if deliveries is not None and storage.exists(spark, recorded):

@@ -47,3 +47,11 @@ def test_events_of_merged_players_are_not_sorted(spark):
 def test_funnel_and_facts_read_the_events_stored_once(spark):
     cleaning = Telemetry(spark, small_log(spark)).cleaning
     assert set(cleaning.labelled.inputFiles()) == set(cleaning.valid_bucketed.inputFiles())
+
+
+def test_a_larger_log_is_dealt_to_more_tasks(spark, monkeypatch):
+    monkeypatch.setattr("questlog.operators.cleaning.ROWS_PER_TASK", 1)
+    rows = [(0, 1, "09:00", reg("a", "DE", "Ana", "iOS"))] + [(i, i, "10:00", ev("login", "a")) for i in range(1, 16)]
+    telemetry = Telemetry(spark, event_log(spark, rows))
+    assert "out of 16" in plan(telemetry.cleaning.valid_bucketed)
+    assert "out of 16" in plan(telemetry.user_days)

@@ -55,3 +55,10 @@ def test_a_larger_log_is_dealt_to_more_tasks(spark, monkeypatch):
     telemetry = Telemetry(spark, event_log(spark, rows))
     assert "out of 16" in plan(telemetry.cleaning.valid_bucketed)
     assert "out of 16" in plan(telemetry.user_days)
+
+
+def test_models_read_events_stored_once_and_unsorted(spark):
+    telemetry = Telemetry(spark, small_log(spark))
+    assert [(r.user_id, r.country) for r in telemetry.players.collect()] == [("a", "DE")]
+    assert telemetry.user_days.count() == 1
+    assert "clean_bucketed" not in vars(telemetry)

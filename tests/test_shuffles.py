@@ -1,7 +1,7 @@
 """Whole event rows are shuffled once, and what is read several times is computed once."""
 
 from questlog.operators import models
-from questlog.operators.cleaning import Cleaning
+from questlog.operators.cleaning import BUCKET, Cleaning
 from questlog.plans.incremental import events_of
 from questlog.plans.telemetry import Telemetry
 from tests.events import ev, event_log, reg
@@ -53,8 +53,9 @@ def test_a_larger_log_is_dealt_to_more_tasks(spark, monkeypatch):
     monkeypatch.setattr("questlog.operators.cleaning.ROWS_PER_TASK", 1)
     rows = [(0, 1, "09:00", reg("a", "DE", "Ana", "iOS"))] + [(i, i, "10:00", ev("login", "a")) for i in range(1, 16)]
     telemetry = Telemetry(spark, event_log(spark, rows))
-    assert "out of 16" in plan(telemetry.cleaning.valid_bucketed)
-    assert "out of 16" in plan(telemetry.user_days)
+    for rows, keys in ((telemetry.cleaning.valid_bucketed, ["user_id", BUCKET]), (telemetry.user_days, ["user_id"])):
+        counted = rows.groupBy(*keys).count()  # one task for each bucket, without a shuffle
+        assert "Exchange" not in plan(counted) and counted.rdd.getNumPartitions() == 16
 
 
 def test_models_read_events_stored_once_and_unsorted(spark):

@@ -11,8 +11,8 @@ merge that stops midway leaves no marker: run again, it starts from the same pub
 and writes the same new one. Older versions stay until their owner deletes them; a reset also drops
 the tables that the running process has written itself.
 
-The cleaned user-day table is checkpointed once (lineage cut in the cluster's checkpoint folder),
-so that checks and all writes reuse it and a lost executor does not send the job back to the raw
+The cleaned user-day table is stored once by player in the cluster's checkpoint folder, so that checks
+and all writes reuse it without shuffling it and a lost executor does not send the job back to the raw
 log.
 """
 
@@ -246,7 +246,7 @@ def build_warehouse(
     version = published_version(spark, target) + 1
     write_table(telemetry.cleaning.quarantined, os.path.join(version_path(target, version), QUARANTINE))
     funnel = log_funnel(telemetry.cleaning) if record_funnel else None
-    days = telemetry.user_days_once.checkpoint(eager=True)
+    days = telemetry.user_days  # stored by player, as the player fact, its dimension and the checks read it
     write_version(spark, target, version, days, telemetry.rules, funnel=funnel)
     return written_counts(spark, target)
 

@@ -4,6 +4,7 @@ from questlog.operators import models
 from questlog.operators.cleaning import BUCKET, Cleaning
 from questlog.plans.incremental import events_of
 from questlog.plans.telemetry import Telemetry
+from questlog.rules import AS_CODED
 from tests.events import ev, event_log, reg
 
 
@@ -63,3 +64,8 @@ def test_models_read_events_stored_once_and_unsorted(spark):
     assert [(r.user_id, r.country) for r in telemetry.players.collect()] == [("a", "DE")]
     assert telemetry.user_days.count() == 1
     assert "clean_bucketed" not in vars(telemetry)
+
+
+def test_legacy_rules_store_the_events_once(spark):
+    cleaning = Telemetry(spark, small_log(spark), rules=AS_CODED).cleaning
+    assert set(cleaning.clean_bucketed.inputFiles()) == set(cleaning.valid_bucketed.inputFiles())

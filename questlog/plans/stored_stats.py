@@ -100,13 +100,23 @@ class StoredStatistics:
         asked = requests.select(
             "request_id", statistic.alias("statistic"), *[F.col(k).alias(f"asked_{k}") for k in asks]
         )
+        answers = self.all_answers().withColumn("found", F.lit(True))
+        of_player = F.col("asked_user_id").isNotNull()
+        # The game's answers are one row for each country and day at most, and many requests ask for the same one:
+        # they are sent to the requests. Players' answers are hashed, so that requests are not sorted.
+        return self._matched(asked.filter(of_player), answers.filter(of_player).hint("shuffle_hash")).unionByName(
+            self._matched(asked.filter(~of_player), F.broadcast(answers.filter(~of_player)))
+        )
+
+    @staticmethod
+    def _matched(asked: DataFrame, answers: DataFrame) -> DataFrame:
         # Nulls stand for "any" on both sides, so they are joined as equal.
-        answers = self.all_answers().withColumn("found", F.lit(True)).alias("answer")
-        keys = ["statistic", *[f"asked_{k}" for k in asks]]
-        same = reduce(lambda a, b: a & b, [asked[k].eqNullSafe(F.col(f"answer.{k}")) for k in keys])
+        keys = ["statistic", "asked_user_id", "asked_country", "asked_date"]
+        asked, answers = asked.alias("asked"), answers.alias("answer")
+        same = [F.col(f"asked.{k}").eqNullSafe(F.col(f"answer.{k}")) for k in keys]
         return asked.join(answers, same, "left").select(
             "request_id",
-            asked["statistic"],
+            "asked.statistic",
             F.coalesce("found", F.lit(False)).alias("found"),
             *ANSWER_COLUMNS,
         )

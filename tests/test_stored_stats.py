@@ -47,6 +47,13 @@ def test_answers_match_single_questions(spark, target):
     assert {a.request_id for a in answers if not a.found} == {2, 4, 7, 11}
 
 
+def test_requests_are_not_sorted(spark, target):
+    requests = spark.createDataFrame(REQUESTS, "request_id long, user_id string, country string, date string")
+    answers = StoredStatistics(spark, target).answer(requests.withColumn("date", F.to_date("date")))
+    joins = answers._jdf.queryExecution().executedPlan().toString()
+    assert "ShuffledHashJoin" in joins and "BroadcastHashJoin" in joins
+
+
 def test_reset_leaves_empty_typed_tables(spark, target):
     before = {n: df.schema for n, df in warehouse.read_warehouse(spark, target).items()}
     held = {r.table_name: r.row_count for r in warehouse.written_counts(spark, target).collect()}
